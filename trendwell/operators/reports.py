@@ -17,9 +17,16 @@ from trendwell.functions.timecols import report_bounds, ts_literal
 
 
 def trailing_range(df: DataFrame, as_of: str | datetime, lookback: timedelta, tz: str = "UTC", col: str = "batch_ts") -> DataFrame:
-    """Rows with ``lower <= col <= upper`` for the trailing period ending at ``as_of``."""
+    """Rows with ``lower <= col <= upper`` for the trailing period ending at ``as_of``.
+
+    On a table partitioned by ``batch_date`` the matching dates are selected
+    too, so only their partitions are read.
+    """
     lower, upper = report_bounds(as_of, lookback, tz)
-    return df.where((F.col(col) >= ts_literal(lower)) & (F.col(col) <= ts_literal(upper)))
+    rows = df.where((F.col(col) >= ts_literal(lower)) & (F.col(col) <= ts_literal(upper)))
+    if "batch_date" in df.columns:
+        rows = rows.where(F.col("batch_date").between(F.lit(lower.date()), F.lit(upper.date())))
+    return rows
 
 
 def sum_totals(df: DataFrame, key: str) -> DataFrame:

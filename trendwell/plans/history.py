@@ -64,34 +64,58 @@ def stored_authors(spark: SparkSession, root: str) -> DataFrame:
 # Reports over stored history --------------------------------------------------------------
 
 
+def trending_report(summary: DataFrame, key: str, as_of=HISTORY_AS_OF, tz: str = "UTC", lookback: timedelta = HOUR,
+                    k: int | None = 10) -> DataFrame:
+    """The ``k`` keys with the largest summed per-batch totals over the trailing period.
+
+    ``summary`` has ``<key>, batch_ts, total`` with one row per key and batch.
+    """
+    rows = trailing_range(summary, as_of, lookback, tz)
+    return ranked_report(sum_totals(rows, key), key, k)
+
+
+def author_report(sample: DataFrame, as_of=HISTORY_AS_OF, tz: str = "UTC", lookback: timedelta = TWELVE_HOURS,
+                  k: int | None = 10) -> DataFrame:
+    """The ``k`` screen names with the most sampled posts over the trailing period."""
+    rows = trailing_range(sample, as_of, lookback, tz)
+    return ranked_report(count_rows(rows, "screen_name"), "screen_name", k)
+
+
+def watchlist_report(summary: DataFrame, as_of=HISTORY_AS_OF, tz: str = "UTC", lookback: timedelta = HOUR,
+                     measure: str = "batches") -> DataFrame:
+    """Every watched word of the trailing period, by batches containing it or by occurrences.
+
+    ``measure='batches'`` counts the batches in which a word occurred and
+    ignores the stored counts; ``measure='occurrences'`` sums them.
+    """
+    rows = trailing_range(summary, as_of, lookback, tz)
+    totals = count_distinct_batches(rows, "keyword") if measure == "batches" else sum_totals(rows, "keyword")
+    return ranked_report(totals, "keyword", None)
+
+
 def report_trending_hashtags(spark: SparkSession, root: str, as_of=HISTORY_AS_OF, tz: str = "UTC", k: int = 10) -> DataFrame:
     """Ten hashtags with the largest summed per-batch counts over the trailing hour."""
-    rows = trailing_range(stored_counts(spark, root, "stored_hashtag_counts"), as_of, HOUR, tz)
-    return ranked_report(sum_totals(rows, "hashtag"), "hashtag", k)
+    return trending_report(stored_counts(spark, root, "stored_hashtag_counts"), "hashtag", as_of, tz, HOUR, k)
 
 
 def report_trending_keywords(spark: SparkSession, root: str, as_of=HISTORY_AS_OF, tz: str = "UTC", k: int = 10) -> DataFrame:
     """Ten keywords with the largest summed per-batch counts over the trailing hour."""
-    rows = trailing_range(stored_counts(spark, root, "stored_keyword_counts"), as_of, HOUR, tz)
-    return ranked_report(sum_totals(rows, "keyword"), "keyword", k)
+    return trending_report(stored_counts(spark, root, "stored_keyword_counts"), "keyword", as_of, tz, HOUR, k)
 
 
 def report_top_authors(spark: SparkSession, root: str, as_of=HISTORY_AS_OF, tz: str = "UTC", k: int = 10) -> DataFrame:
     """Ten screen names with the most stored post rows over the trailing 12 hours."""
-    rows = trailing_range(stored_authors(spark, root), as_of, TWELVE_HOURS, tz)
-    return ranked_report(count_rows(rows, "screen_name"), "screen_name", k)
+    return author_report(stored_authors(spark, root), as_of, tz, TWELVE_HOURS, k)
 
 
 def report_watchlist(spark: SparkSession, root: str, as_of=HISTORY_AS_OF, tz: str = "UTC") -> DataFrame:
     """Per watched word, the number of batches of the trailing hour in which it occurred."""
-    rows = trailing_range(stored_counts(spark, root, "stored_watch_counts"), as_of, HOUR, tz)
-    return ranked_report(count_distinct_batches(rows, "keyword"), "keyword", None)
+    return watchlist_report(stored_counts(spark, root, "stored_watch_counts"), as_of, tz, HOUR, "batches")
 
 
 def report_watchlist_occurrences(spark: SparkSession, root: str, as_of=HISTORY_AS_OF, tz: str = "UTC") -> DataFrame:
     """Per watched word, its summed occurrences over the trailing hour."""
-    rows = trailing_range(stored_counts(spark, root, "stored_watch_counts"), as_of, HOUR, tz)
-    return ranked_report(sum_totals(rows, "keyword"), "keyword", None)
+    return watchlist_report(stored_counts(spark, root, "stored_watch_counts"), as_of, tz, HOUR, "occurrences")
 
 
 # Migration and merge ----------------------------------------------------------------------

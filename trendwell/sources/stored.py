@@ -39,6 +39,33 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def replace_batches(spark: SparkSession, path: str, new_rows: DataFrame, keys: tuple[str, ...] = ("batch_ts",)) -> None:
+    """Upsert whole batches into the stored table at ``path``, partitioned by ``batch_date``.
+
+    Every batch (rows sharing ``keys``) present in ``new_rows`` replaces the
+    stored rows of that batch; all other stored batches stay as they are.
+    Only the dates holding new batches are rewritten.  The merged rows are
+    checkpointed to the session's checkpoint folder first, since the job reads
+    the partitions it overwrites.
+    """
+    from trendwell.session import work_root
+
+    work_root(spark)
+    new_rows = new_rows if "batch_date" in new_rows.columns else with_batch_date(new_rows)
+    try:
+        stored = spark.read.parquet(path)
+    except Exception:
+        stored = None
+    if stored is None:
+        write_partitioned(new_rows, path, ["batch_date"])
+        return
+    dates = new_rows.select("batch_date").distinct()
+    touched = stored.join(dates, "batch_date", "left_semi")
+    kept = touched.join(new_rows.select(*keys).distinct(), list(keys), "left_anti")
+    merged = new_rows.unionByName(kept.select(*new_rows.columns)).checkpoint()
+    write_partitioned(merged, path, ["batch_date"])
+
+
 def read_summary(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     reader = spark.read
     if schema is not None:

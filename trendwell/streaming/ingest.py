@@ -73,7 +73,10 @@ class IngestFolders:
 
 
 def decoded_stream(stream: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Decoded message rows of a topic stream, one per ``seq`` within the watermark."""
+    """Decoded message rows of a topic stream, one per ``seq`` within the watermark.
+
+    A static DataFrame (a replayed micro-batch) is de-duplicated outright.
+    """
     decoded = M.decode(stream)
     m = M.msg()
     rows = decoded.select(
@@ -83,6 +86,8 @@ def decoded_stream(stream: DataFrame, lateness: str = LATENESS) -> DataFrame:
         P.post_text(m).alias("text"),
         P.screen_name(m).alias("screen_name"),
     )
+    if not stream.isStreaming:
+        return rows.dropDuplicates(["seq"])
     return rows.withWatermark("arrival_ts", lateness).dropDuplicatesWithinWatermark(["seq"])
 
 
@@ -234,14 +239,21 @@ def _people_epoch(folders: IngestFolders, n: int | None, terms: tuple[str, ...])
 
 
 def run_ingest(spark: SparkSession, topic: Topic, folders: IngestFolders, handler, finishers,
-               available_now: bool = True, trigger_seconds: int = 30):
-    """Start the ingest stream; with ``available_now`` run to the end of the topic and flush."""
-    stream = decoded_stream(read_topic_stream(spark, topic))
+               available_now: bool = True, trigger_seconds: int = 30, close_at_end: bool = True,
+               max_files_per_trigger: int | None = None):
+    """Start the ingest stream.
+
+    With ``available_now`` the stream runs to the end of the topic and, with
+    ``close_at_end``, closes the batches still open (a bounded replay);
+    otherwise it keeps consuming on a processing-time trigger.
+    """
+    stream = decoded_stream(read_topic_stream(spark, topic, max_files_per_trigger))
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", folders.checkpoint)
     if available_now:
         query = writer.trigger(availableNow=True).start()
         query.awaitTermination()
-        flush(spark, folders, finishers)
+        if close_at_end:
+            flush(spark, folders, finishers)
         return query
     return writer.trigger(processingTime=f"{trigger_seconds} seconds").start()
 
@@ -258,15 +270,17 @@ def _stored(spark: SparkSession, folders: IngestFolders, summary: str) -> DataFr
 
 
 def ingest_trend(spark: SparkSession, topic: Topic, folders: IngestFolders, k: int | None = 50,
-                 stop_words: Iterable[str] = STOP_WORDS, available_now: bool = True):
+                 stop_words: Iterable[str] = STOP_WORDS, **run_options):
+    """Consume ``topic`` into the hashtag and keyword summaries under ``folders``."""
     handler, finishers = _trend_epoch(folders, k, tuple(stop_words))
-    return run_ingest(spark, topic, folders, handler, finishers, available_now)
+    return run_ingest(spark, topic, folders, handler, finishers, **run_options)
 
 
 def ingest_people(spark: SparkSession, topic: Topic, folders: IngestFolders, n: int | None = 50,
-                  terms: Iterable[str] = WATCH_WORDS, available_now: bool = True):
+                  terms: Iterable[str] = WATCH_WORDS, **run_options):
+    """Consume ``topic`` into the author sample and watched-word summaries under ``folders``."""
     handler, finishers = _people_epoch(folders, n, tuple(terms))
-    return run_ingest(spark, topic, folders, handler, finishers, available_now)
+    return run_ingest(spark, topic, folders, handler, finishers, **run_options)
 
 
 def trend_tables(spark: SparkSession, folders: IngestFolders) -> DataFrame:
