@@ -44,6 +44,9 @@ JOBS = {
     "top_authors_uncapped": log_reports.top_authors_uncapped,
     "trending_hashtags_from_log": log_reports.trending_hashtags_from_log,
     "top_authors_from_log": log_reports.top_authors_from_log,
+    "trending_keywords_from_log": log_reports.trending_keywords_from_log,
+    "watchlist_report_from_log": log_reports.watchlist_report_from_log,
+    "keyword_hourly_counts": log_reports.keyword_hourly_counts,
     "hashtag_hourly_counts": log_reports.hashtag_hourly_counts,
     "watch_word_hourly_counts": log_reports.watch_word_hourly_counts,
     "author_activity_daily": log_reports.author_activity_daily,

@@ -98,6 +98,24 @@ def trending_hashtags_from_log(spark: SparkSession, root: str, as_of=LOG_AS_OF,
     return ranked_report(sum_totals(top_k_per_batch(counts, "hashtag", batch_k), "hashtag"), "hashtag", k)
 
 
+def trending_keywords_from_log(spark: SparkSession, root: str, as_of=LOG_AS_OF, tz: str = "UTC", k: int = 10,
+                               batch_k: int = 50, stop_words: Iterable[str] = STOP_WORDS) -> DataFrame:
+    """Report B end to end: capped per-batch keyword counts, then the trailing-hour top ten."""
+    messages, lower, upper = _period(read_messages(spark, root), as_of, HOUR, tz)
+    texts = _in_batches(M.text_posts(messages, M.TRENDS_TOPIC), lower, upper)
+    counts = count_per_batch(keyword_tokens(texts, ["batch_ts"], stop_words), "keyword")
+    return ranked_report(sum_totals(top_k_per_batch(counts, "keyword", batch_k), "keyword"), "keyword", k)
+
+
+def watchlist_report_from_log(spark: SparkSession, root: str, as_of=LOG_AS_OF, tz: str = "UTC",
+                              terms: Iterable[str] = WATCH_WORDS) -> DataFrame:
+    """Report 5 end to end: per watched word, the trailing hour's batches in which it occurred."""
+    messages, lower, upper = _period(read_messages(spark, root), as_of, HOUR, tz)
+    texts = _in_batches(M.text_posts(messages, M.PEOPLE_TOPIC), lower, upper)
+    batches = watch_tokens(texts, ["batch_ts"], terms).select("keyword", "batch_ts").distinct()
+    return ranked_report(batches.groupBy("keyword").agg(F.count(F.lit(1)).alias("total")), "keyword", None)
+
+
 def top_authors_from_log(spark: SparkSession, root: str, as_of=LOG_AS_OF, tz: str = "UTC", k: int = 10,
                          batch_n: int = 50) -> DataFrame:
     """Report C end to end: a 50-post sample per batch, then the trailing 12 hours' top ten."""
@@ -112,6 +130,14 @@ def hashtag_hourly_counts(spark: SparkSession, root: str) -> DataFrame:
     return tags.groupBy("hour_start", "hashtag").agg(F.count(F.lit(1)).alias("posts"))
 
 
+def keyword_hourly_counts(spark: SparkSession, root: str, stop_words: Iterable[str] = STOP_WORDS) -> DataFrame:
+    """``hour_start, keyword, occurrences``: exact hourly keyword counts of the trends topic."""
+    texts = M.text_posts(read_messages(spark, root), M.TRENDS_TOPIC, keep=("seq", "hour_start"))
+    return keyword_tokens(texts, ["hour_start"], stop_words).groupBy("hour_start", "keyword").agg(
+        F.count(F.lit(1)).alias("occurrences")
+    )
+
+
 def watch_word_hourly_counts(spark: SparkSession, root: str, terms: Iterable[str] = WATCH_WORDS) -> DataFrame:
     """``hour_start, keyword, occurrences, posts`` of the watched words on the people topic."""
     texts = M.text_posts(read_messages(spark, root), M.PEOPLE_TOPIC, keep=("seq", "hour_start"))
