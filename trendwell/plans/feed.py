@@ -123,9 +123,11 @@ def encode_delivery(feed: DataFrame) -> Column:
             "writeNonAsciiCharacterAsCodePoint": "true",
         },
     )
-    # widen the pretty printer's two-space indentation unit to six spaces
+    # widen each two-space indentation unit to six spaces: a unit matches at the
+    # start of a line or right after the previous unit (\G), so one linear pass
+    # rewrites the whole leading run and never touches spaces inside a line
     unit = " " * _PRETTY_INDENT
-    return F.regexp_replace(pretty, f"(?m)(?<=^(?:{unit}){{0,64}}){unit}", " " * JSON_INDENT)
+    return F.regexp_replace(pretty, f"(?m)(?:^|\\G){unit}", " " * JSON_INDENT)
 
 
 def relay_messages(feed: DataFrame, topic: str, tick_seconds: int, cap: int = TICK_CAP) -> DataFrame:

@@ -319,33 +319,53 @@ def hourly_watch_series(spark: SparkSession, root: str) -> DataFrame:
 # Rolling leaders ----------------------------------------------------------------------------
 
 
-def rolling_hashtag_leaders(spark: SparkSession, root: str, lookback: timedelta = HOUR) -> DataFrame:
-    """``batch_ts, hashtag, total, runner_up_total``: the trailing-hour leader at every batch time.
-
-    Each stored (hashtag, batch) count is joined to the batch times of the
-    following ``lookback`` through an equi-join on the hour bucket (the range
-    join is split into bucket pairs), summed per (batch time, hashtag), and
-    the two largest per batch time are kept before the shuffle.
+def rolling_leaders(counts: DataFrame, key: str = "hashtag", lookback: timedelta = HOUR, blocks: int = 12) -> DataFrame:
+    """``batch_ts, <key>, total, runner_up_total``: the trailing-period leader at every batch time.
+
+    ``counts`` has one ``<key>, batch_ts, total`` row per key and batch.  The
+    exact answer needs, for every batch time t, the sums of every key over
+    ``[t - lookback, t]``; enumerating all (t, key) pairs costs one row per
+    stored row and batch time of the following period.  Instead, time is cut
+    into ``blocks`` blocks per lookback and each key gets, per block B, an
+    upper bound of its sum at any t in B (its total over blocks B-n..B) and a
+    lower bound (its total over blocks B-n+1..B-1, which every such window
+    covers).  A key whose upper bound is below the second-largest lower bound
+    of the block can be neither leader nor runner-up there, so only the
+    remaining (key, block) pairs are summed exactly.  All steps are
+    aggregations, per-group top-2 limits and equi-joins on the block number.
     """
-    counts = stored_counts(spark, root, "stored_hashtag_counts")
-    bucket_us = lookback // timedelta(microseconds=1)
-    times = counts.select(F.col("batch_ts").alias("t")).distinct().withColumn(
-        "bucket", F.expr(f"unix_micros(t) div {bucket_us}")
+    lookback_us = lookback // timedelta(microseconds=1)
+    width = lookback_us // blocks
+    block = F.expr(f"unix_micros(batch_ts) div {width}")
+    rows = counts.select(key, "batch_ts", "total", block.alias("blk"))
+    times = counts.select("batch_ts").distinct().select(F.col("batch_ts").alias("t"), block.alias("B"))
+    # bounds per key and block, from per-block sums spread over the blocks they reach
+    spread = rows.groupBy(key, "blk").agg(F.sum("total").alias("s")).select(
+        key, "s", F.explode(F.sequence(F.lit(0), F.lit(blocks))).alias("o"), "blk"
     )
-    # a count at s reaches the times t in [s, s + lookback]: buckets of s and the next one
-    reach = counts.select(
-        "hashtag", "batch_ts", "total",
-        F.explode(F.array(F.expr(f"unix_micros(batch_ts) div {bucket_us}"), F.expr(f"unix_micros(batch_ts) div {bucket_us} + 1"))).alias("bucket"),
+    bounds = spread.groupBy(key, (F.col("blk") + F.col("o")).alias("B")).agg(
+        F.sum("s").alias("upper"),
+        F.sum(F.when(F.col("o").between(1, blocks - 1), F.col("s")).otherwise(0)).alias("core"),
     )
+    second = top_k_per_group(bounds, "B", [F.col("core").desc(), F.col(key).asc()], 2, rank_col="r").where(
+        F.col("r") == 2
+    ).select("B", F.col("core").alias("floor"))
+    candidates = bounds.join(second, "B", "left").where(F.coalesce(F.col("floor"), F.lit(0)) <= F.col("upper")).select(key, "B")
+    # exact sums of the candidates at every batch time of their blocks
+    reach = rows.select(key, "batch_ts", "total", F.explode(F.sequence(F.col("blk"), F.col("blk") + blocks)).alias("B"))
+    reach = reach.join(candidates, [key, "B"], "left_semi")
     span = F.expr(f"INTERVAL {int(lookback.total_seconds())} SECONDS")
-    pairs = reach.join(times, "bucket").where(
-        (F.col("t") >= F.col("batch_ts")) & (F.col("t") <= F.col("batch_ts") + span)
-    )
-    sums = pairs.groupBy("t", "hashtag").agg(F.sum("total").cast("bigint").alias("total"))
-    top2 = top_k_per_group(sums, "t", [F.col("total").desc(), F.col("hashtag").asc()], 2, rank_col="rank")
+    pairs = reach.join(times, "B").where((F.col("t") >= F.col("batch_ts")) & (F.col("t") <= F.col("batch_ts") + span))
+    sums = pairs.groupBy("t", key).agg(F.sum("total").cast("bigint").alias("total"))
+    top2 = top_k_per_group(sums, "t", [F.col("total").desc(), F.col(key).asc()], 2, rank_col="rank")
     leaders = top2.groupBy("t").agg(
-        F.max(F.when(F.col("rank") == 1, F.col("hashtag"))).alias("hashtag"),
+        F.max(F.when(F.col("rank") == 1, F.col(key))).alias(key),
         F.max(F.when(F.col("rank") == 1, F.col("total"))).alias("total"),
         F.max(F.when(F.col("rank") == 2, F.col("total"))).alias("runner_up_total"),
     )
-    return leaders.select(F.col("t").alias("batch_ts"), "hashtag", "total", "runner_up_total")
+    return leaders.select(F.col("t").alias("batch_ts"), key, "total", "runner_up_total")
+
+
+def rolling_hashtag_leaders(spark: SparkSession, root: str, lookback: timedelta = HOUR) -> DataFrame:
+    """For every stored batch time, the hashtag leading the trailing hour and the runner-up's total."""
+    return rolling_leaders(stored_counts(spark, root, "stored_hashtag_counts"), "hashtag", lookback)
