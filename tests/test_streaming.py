@@ -41,7 +41,7 @@ def test_micro_batches_and_restart_equal_batch(spark, odd_dir, scratch):
 
 def test_repeated_micro_batch_changes_nothing(spark, scratch):
     folders = ingest.IngestFolders(f"{scratch}/ingest")
-    handle, finishers = ingest._people_epoch(folders, 50, ("swamp", "drain", "trump", "impeach"))
+    handle, finishers = ingest.people_consumer(folders, 50, ("swamp", "drain", "trump", "impeach"))
     batch = ingest.decoded_stream(messages(spark, GOLDEN, topics=("people_in",)))
     handle(batch, 0)
     ingest.flush(spark, folders, finishers)

@@ -23,7 +23,10 @@ KAFKA_PARTITION_BITS = 12
 
 @dataclass(frozen=True)
 class Topic:
-    """Where a topic lives: ``kafka`` servers and topic name, or a ``path`` of landed messages."""
+    """Where a topic lives: ``kafka`` servers and topic name, or a ``path`` of landed messages.
+
+    ``name`` may list several topics separated by commas; one stream then reads them all.
+    """
 
     name: str
     path: str | None = None
@@ -57,7 +60,7 @@ def read_topic_stream(spark: SparkSession, topic: Topic, max_files_per_trigger:
         reader = reader.option("pathGlobFilter", os.path.basename(path))
         path = os.path.dirname(path)
     stream = reader.parquet(path)
-    return stream.where(F.col("topic") == topic.name)
+    return stream.where(F.col("topic").isin(topic.name.split(",")))
 
 
 def write_topic_batch(df: DataFrame, topic: Topic) -> None:

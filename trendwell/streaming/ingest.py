@@ -9,7 +9,7 @@ de-duplicated on ``seq`` within a lateness watermark.  Each micro-batch
    batch's first authors) under its epoch;
 3. closes every batch ending at least ``lateness`` before the newest batch
    seen: merges the staged partials of the batches closed by this epoch,
-   applies the per-batch cap and appends them to the stored summary tables;
+   applies the per-batch cap and appends them to the stored summaries;
 4. records how far it closed.
 
 Every write replaces the partitions of its own epoch (dynamic partition
@@ -18,6 +18,10 @@ same rows, and a restart from the checkpoint neither loses nor double counts.
 A batch is capped only once all its messages are staged, so the 50-row cap
 is exact even when a 30-second batch spans micro-batches.  ``flush`` closes
 the batches still open when a bounded replay ends.
+
+The summaries of one consumer share one table partitioned by
+``summary, batch_date, run``; ``<root>/summaries/summary=<name>`` is the stored
+table of one summary.  Staged partials are laid out the same way.
 """
 
 from __future__ import annotations
@@ -46,6 +50,12 @@ from trendwell.sources.topic import Topic, read_topic_stream
 LATENESS = "10 minutes"
 LATENESS_SECONDS = 600
 
+# Columns of staged partials and stored summaries (unused ones are null).
+ROW_COLUMNS = ["summary", "term", "batch_ts", "seq", "total"]
+PARTITIONS = ["summary", "batch_date", "run"]
+
+Finisher = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class IngestFolders:
@@ -65,11 +75,17 @@ class IngestFolders:
     def progress(self) -> str:
         return f"{self.root}/progress"
 
-    def staged(self, summary: str) -> str:
-        return f"{self.root}/staged_{summary}"
+    @property
+    def staged(self) -> str:
+        return f"{self.root}/staged"
+
+    @property
+    def summaries(self) -> str:
+        return f"{self.root}/summaries"
 
     def table(self, summary: str) -> str:
-        return f"{self.root}/{summary}_summary"
+        """The stored table of one summary."""
+        return f"{self.summaries}/summary={summary}"
 
 
 def decoded_stream(stream: DataFrame, lateness: str = LATENESS) -> DataFrame:
@@ -95,6 +111,11 @@ def _epoch_tag(epoch_id: int) -> str:
     return f"e{epoch_id:012d}"
 
 
+def _aware(value: datetime) -> datetime:
+    """An aware UTC datetime; naive values (as collected from Spark) are local times."""
+    return value.astimezone(timezone.utc)
+
+
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
@@ -102,13 +123,30 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def _rows(df: DataFrame, summary: str) -> DataFrame:
+    """``df`` in the shared row layout, labelled ``summary``."""
+    cols = {c: (F.col(c) if c in df.columns else F.lit(None)) for c in ROW_COLUMNS[1:]}
+    return df.select(
+        F.lit(summary).alias("summary"),
+        cols["term"].cast("string").alias("term"),
+        cols["batch_ts"].cast("timestamp").alias("batch_ts"),
+        cols["seq"].cast("bigint").alias("seq"),
+        cols["total"].cast("bigint").alias("total"),
+    )
+
+
+def _write(rows: DataFrame, path: str, tag: str) -> None:
+    tagged = rows.withColumn("batch_date", utc_date(F.col("batch_ts"))).withColumn("run", F.lit(tag))
+    write_partitioned(tagged, path, PARTITIONS)
+
+
 def _closed_before(spark: SparkSession, folders: IngestFolders, tag: str) -> datetime | None:
     """The newest batch time closed by any run other than ``tag``."""
     progress = _read_or_none(spark, folders.progress)
     if progress is None:
         return None
-    row = progress.where(F.col("run") != tag).agg(F.max("closed_upto")).first()
-    return row[0] if row else None
+    value = progress.where(F.col("run") != tag).agg(F.max("closed_upto")).first()[0]
+    return None if value is None else _aware(value)
 
 
 def _write_quarantine(batch: DataFrame, folders: IngestFolders, tag: str) -> None:
@@ -119,123 +157,101 @@ def _write_quarantine(batch: DataFrame, folders: IngestFolders, tag: str) -> Non
     write_partitioned(bad, folders.quarantine, ["run"])
 
 
-def _stage(rows: DataFrame, folders: IngestFolders, summary: str, tag: str) -> None:
-    staged = rows.withColumn("batch_date", utc_date(F.col("batch_ts"))).withColumn("run", F.lit(tag))
-    write_partitioned(staged, folders.staged(summary), ["batch_date", "run"])
-
-
-def _staged_range(spark: SparkSession, folders: IngestFolders, summary: str, after: datetime | None,
-                  upto: datetime | None) -> DataFrame | None:
-    staged = _read_or_none(spark, folders.staged(summary))
+def _close(spark: SparkSession, folders: IngestFolders, tag: str, upto: datetime | None,
+           finishers: dict[str, Finisher]) -> None:
+    """Cap and store the batches in (last closed, ``upto``], then record how far this run closed."""
+    after = _closed_before(spark, folders, tag)
+    staged = _read_or_none(spark, folders.staged)
     if staged is None:
-        return None
+        return
     if after is not None:
-        after = _aware(after)
         staged = staged.where((F.col("batch_date") >= F.lit(after.date())) & (F.col("batch_ts") > ts_literal(after)))
     if upto is not None:
-        staged = staged.where(F.col("batch_ts") <= ts_literal(_aware(upto)))
-    return staged
-
-
-def _aware(value: datetime) -> datetime:
-    """An aware UTC datetime; naive values (as collected from Spark) are local times."""
-    return value.astimezone(timezone.utc)
-
-
-def _close(spark: SparkSession, folders: IngestFolders, tag: str, upto: datetime | None,
-           finishers: dict[str, Callable[[DataFrame], DataFrame]]) -> None:
-    """Cap and store the batches in (last closed, ``upto``], then record progress."""
-    after = _closed_before(spark, folders, tag)
-    newest = None
-    for summary, finish in finishers.items():
-        staged = _staged_range(spark, folders, summary, after, upto)
-        if staged is None:
-            continue
-        final = finish(staged).withColumn("batch_date", utc_date(F.col("batch_ts"))).withColumn("run", F.lit(tag))
-        write_partitioned(final, folders.table(summary), ["batch_date", "run"])
-        if upto is None:
-            top = staged.agg(F.max("batch_ts")).first()[0]
-            newest = top if newest is None or (top is not None and top > newest) else newest
-    closed = upto if upto is not None else (newest or after)
-    if closed is None:
+        staged = staged.where(F.col("batch_ts") <= ts_literal(upto))
+    else:
+        newest = staged.agg(F.max("batch_ts")).first()[0]
+        upto = _aware(newest) if newest is not None else after
+    if upto is None:
         return
-    progress = spark.createDataFrame([(tag, _aware(closed))], "run string, closed_upto timestamp")
+    parts = [_rows(finish(staged.where(F.col("summary") == name)), name) for name, finish in finishers.items()]
+    final = parts[0]
+    for part in parts[1:]:
+        final = final.unionByName(part)
+    _write(final, folders.summaries, tag)
+    progress = spark.createDataFrame([(tag, upto)], "run string, closed_upto timestamp")
     write_partitioned(progress, folders.progress, ["run"])
 
 
-def _newest_batch(batch: DataFrame) -> datetime | None:
-    return batch.agg(F.max("batch_ts")).first()[0]
+def _epoch_handler(folders: IngestFolders, partials: Callable[[DataFrame], DataFrame], finishers: dict[str, Finisher]):
+    """The ``foreachBatch`` function: quarantine, stage partials, close what is complete."""
 
+    def handle(batch: DataFrame, epoch_id: int) -> None:
+        spark = batch.sparkSession
+        tag = _epoch_tag(epoch_id)
+        batch.persist()
+        try:
+            if batch.isEmpty():
+                # a no-data batch that only advances the watermark
+                return
+            _write_quarantine(batch, folders, tag)
+            _write(partials(batch), folders.staged, tag)
+            newest = batch.agg(F.max("batch_ts")).first()[0]
+            if newest is not None:
+                _close(spark, folders, tag, _aware(newest) - timedelta(seconds=LATENESS_SECONDS), finishers)
+        finally:
+            batch.unpersist()
 
-def _close_upto(newest: datetime | None) -> datetime | None:
-    if newest is None:
-        return None
-    return _aware(newest) - timedelta(seconds=LATENESS_SECONDS)
+    return handle
 
 
 # The two topics ---------------------------------------------------------------------------------
 
 
-def _sum_then_cap(key_order: Iterable[Column], k: int | None):
+def _sum_then_cap(order: Iterable[Column], k: int | None) -> Finisher:
     def finish(staged: DataFrame) -> DataFrame:
-        totals = staged.groupBy("term", "batch_ts").agg(F.sum("total").cast("bigint").alias("total"))
-        return top_k_per_group(totals, "batch_ts", list(key_order), k).select("term", "batch_ts", "total")
+        totals = staged.groupBy("term", "batch_ts").agg(F.sum("total").alias("total"))
+        return top_k_per_group(totals, "batch_ts", list(order), k)
     return finish
 
 
-def _first_authors(n: int | None):
+def _first_authors(n: int | None) -> Finisher:
     def finish(staged: DataFrame) -> DataFrame:
         rows = staged.select("seq", "term", "batch_ts").distinct()
-        return top_k_per_group(rows, "batch_ts", [F.col("seq").asc()], n).select("seq", "term", "batch_ts")
+        return top_k_per_group(rows, "batch_ts", [F.col("seq").asc()], n)
     return finish
 
 
-def _trend_epoch(folders: IngestFolders, k: int | None, stop_words: tuple[str, ...]):
-    order = [F.col("total").desc(), F.col("term").asc()]
-    finishers = {"hashtag": _sum_then_cap(order, k), "keyword": _sum_then_cap(order, k)}
+def trend_consumer(folders: IngestFolders, k: int | None = 50, stop_words: Iterable[str] = STOP_WORDS):
+    """``(foreachBatch handler, finishers)`` for topic trends_in: hashtag and keyword summaries."""
+    stop_words = tuple(stop_words)
 
-    def handle(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        tag = _epoch_tag(epoch_id)
-        batch.persist()
-        try:
-            _write_quarantine(batch, folders, tag)
-            tags = batch.where(F.col("hashtag").isNotNull())
-            _stage(count_per_batch(tags, "hashtag").withColumnRenamed("hashtag", "term"), folders, "hashtag", tag)
-            words = keyword_tokens(batch.where(F.col("text").isNotNull()), ["batch_ts"], stop_words)
-            _stage(count_per_batch(words, "keyword").withColumnRenamed("keyword", "term"), folders, "keyword", tag)
-            upto = _close_upto(_newest_batch(batch))
-            if upto is not None:
-                _close(spark, folders, tag, upto, finishers)
-        finally:
-            batch.unpersist()
+    def partials(batch: DataFrame) -> DataFrame:
+        tags = count_per_batch(batch.where(F.col("hashtag").isNotNull()), "hashtag").withColumnRenamed("hashtag", "term")
+        words = keyword_tokens(batch.where(F.col("text").isNotNull()), ["batch_ts"], stop_words)
+        words = count_per_batch(words, "keyword").withColumnRenamed("keyword", "term")
+        return _rows(tags, "hashtag").unionByName(_rows(words, "keyword"))
 
-    return handle, finishers
+    def capped(staged: DataFrame) -> DataFrame:
+        return _sum_then_cap([F.col("total").desc(), F.col("term").asc()], k)(staged)
 
+    finishers = {"hashtag": capped, "keyword": capped}
+    return _epoch_handler(folders, partials, finishers), finishers
 
-def _people_epoch(folders: IngestFolders, n: int | None, terms: tuple[str, ...]):
-    finishers = {"author": _first_authors(n), "watch": _sum_then_cap([], None)}
 
-    def handle(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        tag = _epoch_tag(epoch_id)
-        batch.persist()
-        try:
-            _write_quarantine(batch, folders, tag)
-            authors = batch.where(F.col("screen_name").isNotNull()).select(
-                "seq", F.col("screen_name").alias("term"), "batch_ts"
-            )
-            # a batch's first n authors are among the first n of each micro-batch
-            _stage(top_k_per_group(authors, "batch_ts", [F.col("seq").asc()], n), folders, "author", tag)
-            words = watch_tokens(batch.where(F.col("text").isNotNull()), ["batch_ts"], terms)
-            _stage(count_per_batch(words, "keyword").withColumnRenamed("keyword", "term"), folders, "watch", tag)
-            upto = _close_upto(_newest_batch(batch))
-            if upto is not None:
-                _close(spark, folders, tag, upto, finishers)
-        finally:
-            batch.unpersist()
+def people_consumer(folders: IngestFolders, n: int | None = 50, terms: Iterable[str] = WATCH_WORDS):
+    """``(foreachBatch handler, finishers)`` for topic people_in: author sample and watched words."""
+    terms = tuple(terms)
+
+    def partials(batch: DataFrame) -> DataFrame:
+        authors = batch.where(F.col("screen_name").isNotNull()).select("seq", F.col("screen_name").alias("term"), "batch_ts")
+        # a batch's first n authors are among the first n of each micro-batch
+        authors = top_k_per_group(authors, "batch_ts", [F.col("seq").asc()], n)
+        words = watch_tokens(batch.where(F.col("text").isNotNull()), ["batch_ts"], terms)
+        words = count_per_batch(words, "keyword").withColumnRenamed("keyword", "term")
+        return _rows(authors, "author").unionByName(_rows(words, "watch"))
 
-    return handle, finishers
+    finishers = {"author": _first_authors(n), "watch": _sum_then_cap([], None)}
+    return _epoch_handler(folders, partials, finishers), finishers
 
 
 def run_ingest(spark: SparkSession, topic: Topic, folders: IngestFolders, handler, finishers,
@@ -258,57 +274,44 @@ def run_ingest(spark: SparkSession, topic: Topic, folders: IngestFolders, handle
     return writer.trigger(processingTime=f"{trigger_seconds} seconds").start()
 
 
-def flush(spark: SparkSession, folders: IngestFolders, finishers) -> None:
+def flush(spark: SparkSession, folders: IngestFolders, finishers: dict[str, Finisher]) -> None:
     """Close every batch still open, as at the end of a bounded replay."""
     progress = _read_or_none(spark, folders.progress)
     runs = 0 if progress is None else progress.where(F.col("run").startswith("f")).select("run").distinct().count()
     _close(spark, folders, f"f{runs:012d}", None, finishers)
 
 
-def _stored(spark: SparkSession, folders: IngestFolders, summary: str) -> DataFrame | None:
-    return _read_or_none(spark, folders.table(summary))
-
-
 def ingest_trend(spark: SparkSession, topic: Topic, folders: IngestFolders, k: int | None = 50,
                  stop_words: Iterable[str] = STOP_WORDS, **run_options):
     """Consume ``topic`` into the hashtag and keyword summaries under ``folders``."""
-    handler, finishers = _trend_epoch(folders, k, tuple(stop_words))
+    handler, finishers = trend_consumer(folders, k, stop_words)
     return run_ingest(spark, topic, folders, handler, finishers, **run_options)
 
 
 def ingest_people(spark: SparkSession, topic: Topic, folders: IngestFolders, n: int | None = 50,
                   terms: Iterable[str] = WATCH_WORDS, **run_options):
     """Consume ``topic`` into the author sample and watched-word summaries under ``folders``."""
-    handler, finishers = _people_epoch(folders, n, tuple(terms))
+    handler, finishers = people_consumer(folders, n, terms)
     return run_ingest(spark, topic, folders, handler, finishers, **run_options)
 
 
+def stored_rows(spark: SparkSession, folders: IngestFolders, columns: list[str]) -> DataFrame:
+    """The stored summaries of a consumer: ``columns`` of the shared row layout."""
+    stored = _read_or_none(spark, folders.summaries)
+    if stored is None:
+        schema = "summary string, term string, batch_ts timestamp, seq bigint, total bigint"
+        return spark.createDataFrame([], schema).select(*columns)
+    return stored.select(*columns)
+
+
 def trend_tables(spark: SparkSession, folders: IngestFolders) -> DataFrame:
-    """``summary, term, batch_ts, total`` of the stored hashtag and keyword tables."""
-    parts = []
-    for summary in ("hashtag", "keyword"):
-        df = _stored(spark, folders, summary)
-        if df is not None:
-            parts.append(df.select(F.lit(summary).alias("summary"), "term", "batch_ts", "total"))
-    if not parts:
-        return spark.createDataFrame([], "summary string, term string, batch_ts timestamp, total bigint")
-    return parts[0].unionByName(parts[1]) if len(parts) == 2 else parts[0]
+    """``summary, term, batch_ts, total`` of the stored hashtag and keyword summaries."""
+    return stored_rows(spark, folders, ["summary", "term", "batch_ts", "total"])
 
 
 def people_tables(spark: SparkSession, folders: IngestFolders) -> DataFrame:
-    """``summary, term, batch_ts, seq, total`` of the stored author and watched-word tables."""
-    parts = []
-    authors = _stored(spark, folders, "author")
-    if authors is not None:
-        parts.append(authors.select(F.lit("author").alias("summary"), "term", "batch_ts", "seq",
-                                    F.lit(None).cast("bigint").alias("total")))
-    watch = _stored(spark, folders, "watch")
-    if watch is not None:
-        parts.append(watch.select(F.lit("watch").alias("summary"), "term", "batch_ts",
-                                  F.lit(None).cast("bigint").alias("seq"), "total"))
-    if not parts:
-        return spark.createDataFrame([], "summary string, term string, batch_ts timestamp, seq bigint, total bigint")
-    return parts[0].unionByName(parts[1]) if len(parts) == 2 else parts[0]
+    """``summary, term, batch_ts, seq, total`` of the stored author and watched-word summaries."""
+    return stored_rows(spark, folders, ["summary", "term", "batch_ts", "seq", "total"])
 
 
 def ingest_trend_topic(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:

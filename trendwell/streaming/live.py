@@ -47,19 +47,19 @@ def _summaries(batch: DataFrame, k: int | None, n: int | None, stop_words, terms
     )
 
 
-def live_summaries(spark: SparkSession, topics: list[Topic], out_dir: str, k: int | None = 50, n: int | None = 50,
+def live_summaries(spark: SparkSession, topic: Topic, out_dir: str, k: int | None = 50, n: int | None = 50,
                    stop_words: Iterable[str] = STOP_WORDS, terms: Iterable[str] = WATCH_WORDS,
                    trigger_seconds: int = 30, available_now: bool = False, lateness: str = LATENESS):
-    """Start the live consumer over ``topics``, writing all four summaries under ``out_dir``."""
+    """Start the live consumer over ``topic`` (both topics, comma-separated), writing all four summaries under ``out_dir``."""
     stop_words, terms = tuple(stop_words), tuple(terms)
-    streams = [read_topic_stream(spark, t) for t in topics]
-    stream = streams[0]
-    for other in streams[1:]:
-        stream = stream.unionByName(other)
+    stream = read_topic_stream(spark, topic)
     stamped = decoded_stream(stream, lateness).withColumn("batch_ts", F.current_timestamp())
     table = f"{out_dir.rstrip('/')}/summaries"
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
+        if batch.isEmpty():
+            # a no-data batch that only advances the watermark
+            return
         rows = _summaries(batch, k, n, stop_words, terms)
         rows = rows.withColumn("batch_date", utc_date(F.col("batch_ts"))).withColumn("run", F.lit(f"e{epoch_id:012d}"))
         write_partitioned(rows, table, ["batch_date", "run"])
@@ -79,7 +79,7 @@ def live_processing_time_summaries(spark: SparkSession, root: str, work_dir: str
     """
     out = work_dir or fresh_folder(spark, "live")
     path = table_path(root, "stream_messages")
-    live_summaries(spark, [Topic("trends_in", path=path), Topic("people_in", path=path)], out, available_now=True)
+    live_summaries(spark, Topic("trends_in,people_in", path=path), out, available_now=True)
     try:
         return spark.read.parquet(f"{out}/summaries").select("summary", "term", "batch_ts", "seq", "total")
     except Exception:
