@@ -18,8 +18,13 @@ WINDOW_GROUP_LIMIT = 20_000
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Enable adaptive execution and pre-shuffle rank limits up to the feed cap."""
+    """Enable adaptive execution and pre-shuffle rank limits up to the feed cap.
+
+    Results are independent of the session time zone (all bucketing works on
+    epoch microseconds); UTC is set so that displayed times read as UTC.
+    """
     conf = spark.conf
+    conf.set("spark.sql.session.timeZone", "UTC")
     conf.set("spark.sql.adaptive.enabled", "true")
     conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     current = int(conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000"))
