@@ -19,11 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendwell.functions.stopwords import STOP_WORDS
-from trendwell.functions.text import WATCH_WORDS
-from trendwell.operators.summaries import count_per_batch, first_n_per_batch, top_k_per_batch
+from trendwell.functions.text import WATCH_WORDS, token_array
+from trendwell.operators.summaries import count_per_batch, first_n_per_batch, top_k_per_batch, top_k_per_group
 from trendwell.operators.tokens import keyword_tokens, watch_tokens
 from trendwell.sources import messages as M
-from trendwell.sources.stored import write_summary
+from trendwell.sources.stored import with_batch_date, write_partitioned
 from trendwell.sources.tables import read_messages
 
 
@@ -73,21 +73,48 @@ def watchlist_batches(spark: SparkSession, root: str, terms: Iterable[str] = WAT
     return watch_summary(read_messages(spark, root), terms)
 
 
+def trend_summaries(messages: DataFrame, k: int | None = 50, stop_words: Iterable[str] = STOP_WORDS) -> DataFrame:
+    """``summary, term, batch_ts, total``: hashtag and keyword summaries in one pass over the log.
+
+    Each post emits its kept first hashtag and its tokens as (summary, term)
+    rows of one generator, so the log is parsed, de-duplicated, counted and
+    capped once for both summaries.
+    """
+    posts = M.decoded_posts(messages, M.TRENDS_TOPIC)
+    hashtag = F.array_compact(F.array(F.when(F.col("hashtag").isNotNull(),
+                                             F.struct(F.lit("hashtag").alias("summary"), F.col("hashtag").alias("term")))))
+    tokens = F.transform(F.coalesce(token_array(F.col("text")), F.array()),
+                         lambda t: F.struct(F.lit("keyword").alias("summary"), t.alias("term")))
+    terms = posts.select("batch_ts", F.inline(F.concat(hashtag, tokens)))
+    terms = terms.where((F.col("summary") == "hashtag") | ~F.col("term").isin(list(stop_words)))
+    counts = terms.groupBy("summary", "term", "batch_ts").agg(F.count(F.lit(1)).alias("total"))
+    capped = top_k_per_group(counts, ["summary", "batch_ts"], [F.col("total").desc(), F.col("term").asc()], k)
+    return capped.select("summary", "term", "batch_ts", "total")
+
+
+def people_summaries(messages: DataFrame, n: int | None = 50, terms: Iterable[str] = WATCH_WORDS) -> DataFrame:
+    """``summary, term, batch_ts, seq, total``: author sample and watched words from one parse."""
+    posts = M.decoded_posts(messages, M.PEOPLE_TOPIC)
+    authors = first_n_per_batch(posts.select("seq", "batch_ts", M.zero_or_one(F.col("screen_name")).alias("screen_name")), n)
+    watch = count_per_batch(watch_tokens(posts, ["batch_ts"], terms), "keyword")
+    none = F.lit(None).cast("bigint")
+    return authors.select(
+        F.lit("author").alias("summary"), F.col("screen_name").alias("term"), "batch_ts", "seq", none.alias("total")
+    ).unionByName(
+        watch.select(F.lit("watch").alias("summary"), F.col("keyword").alias("term"), "batch_ts", none.alias("seq"), "total")
+    )
+
+
 def backfill_summaries(spark: SparkSession, root: str, out_dir: str) -> dict[str, str]:
-    """Write all four summaries under ``out_dir``, partitioned by batch date.
+    """Write all four summaries of the log in ``root`` under ``out_dir``.
 
-    Returns the path of each written table.  Re-running replaces the same
-    partitions with the same rows.
+    Each topic's log is parsed once into one table partitioned by
+    ``summary, batch_date``; ``<table>/summary=<name>`` is one summary.
+    Re-running replaces the same partitions with the same rows.
     """
     out = out_dir.rstrip("/")
-    paths = {
-        "hashtag": f"{out}/hashtag_summary",
-        "keyword": f"{out}/keyword_summary",
-        "author": f"{out}/author_sample",
-        "watch": f"{out}/watch_summary",
-    }
-    write_summary(hashtag_batches(spark, root), paths["hashtag"])
-    write_summary(keyword_batches(spark, root), paths["keyword"])
-    write_summary(author_batches(spark, root), paths["author"])
-    write_summary(watchlist_batches(spark, root), paths["watch"])
+    messages = read_messages(spark, root)
+    paths = {"trends": f"{out}/trend_summaries", "people": f"{out}/people_summaries"}
+    for name, rows in (("trends", trend_summaries(messages)), ("people", people_summaries(messages))):
+        write_partitioned(with_batch_date(rows), paths[name], ["summary", "batch_date"])
     return paths

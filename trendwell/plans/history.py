@@ -22,9 +22,9 @@ from trendwell.operators.reports import (
     trailing_range,
 )
 from trendwell.operators.summaries import top_k_per_group
-from trendwell.plans.backfill import hashtag_batches, keyword_batches
+from trendwell.plans.backfill import trend_summaries
 from trendwell.sources.stored import write_partitioned
-from trendwell.sources.tables import read_old_summary
+from trendwell.sources.tables import read_messages, read_old_summary
 
 # Default end of the reporting period for stored history.
 HISTORY_AS_OF = "2026-02-26 14:00:00"
@@ -178,12 +178,7 @@ def merge_batches(history: DataFrame, new_rows: DataFrame) -> DataFrame:
 
 def merge_trend_history(spark: SparkSession, root: str, k: int = 50) -> DataFrame:
     """Stored hashtag and keyword batches upserted with batches recomputed from the log."""
-    new_rows = (
-        hashtag_batches(spark, root, k).select(F.lit("hashtag").alias("summary"), F.col("hashtag").alias("term"), "batch_ts", "total")
-        .unionByName(
-            keyword_batches(spark, root, k).select(F.lit("keyword").alias("summary"), F.col("keyword").alias("term"), "batch_ts", "total")
-        )
-    )
+    new_rows = trend_summaries(read_messages(spark, root), k)
     history = (
         stored_counts(spark, root, "stored_hashtag_counts").select(F.lit("hashtag").alias("summary"), F.col("hashtag").alias("term"), "batch_ts", "total")
         .unionByName(

@@ -100,6 +100,27 @@ def author_posts(messages: DataFrame, topic: str | None = PEOPLE_TOPIC, keep: It
     return once_per_seq(authors) if dedupe else authors
 
 
+def decoded_posts(messages: DataFrame, topic: str | None, batch_seconds: int = 30) -> DataFrame:
+    """One row per object message of ``topic``: ``seq, batch_ts, hour_start, hashtag, text, screen_name``.
+
+    ``hashtag`` is the kept first hashtag; each field is null when absent or
+    of another JSON type.  Jobs deriving several summaries from the same
+    posts share this one de-duplicated parse.
+    """
+    decoded = decode(messages, topic, batch_seconds)
+    m = msg()
+    posts = decoded.select(
+        "seq", "batch_ts", "hour_start",
+        rows_where(
+            m.isNotNull(),
+            hashtag=P.kept_hashtag(P.first_hashtag_text(m)),
+            text=P.post_text(m),
+            screen_name=P.screen_name(m),
+        ),
+    )
+    return once_per_seq(posts)
+
+
 def arrival_superset(messages: DataFrame, lower: datetime, upper: datetime, batch_seconds: int = 30) -> DataFrame:
     """Keep messages that can fall in batches with ``lower <= batch_ts <= upper``.
 
