@@ -54,3 +54,24 @@ def test_merge_twice_is_merge_once(spark, sf001):
     new_rows = merged.where(F.lit(False))
     again = history.merge_batches(merged, new_rows)
     assert _rows(again) == _rows(merged)
+
+
+def test_backfill_writes_each_summary_once_per_batch(spark, sf001, scratch):
+    paths = backfill.backfill_summaries(spark, sf001, f"{scratch}/out")
+    stored = read_summary(spark, f"{paths['trends']}/summary=hashtag").select("term", "batch_ts", "total")
+    direct = backfill.hashtag_batches(spark, sf001)
+    assert sorted(stored.collect()) == sorted(direct.collect())
+    authors = read_summary(spark, f"{paths['people']}/summary=author").select("seq", "term", "batch_ts")
+    assert sorted(authors.collect()) == sorted(backfill.author_batches(spark, sf001).collect())
+    watch = read_summary(spark, f"{paths['people']}/summary=watch").select("term", "batch_ts", "total")
+    assert sorted(watch.collect()) == sorted(backfill.watchlist_batches(spark, sf001).collect())
+
+
+def test_upsert_replaces_recomputed_batches_only(spark, sf001, scratch):
+    out = f"{scratch}/migrated"
+    history.write_migrated(spark, sf001, out)
+    history.upsert_trend_history(spark, sf001, out)
+    history.upsert_trend_history(spark, sf001, out)
+    stored = read_summary(spark, f"{out}/hashtag").select(F.lit("hashtag").alias("summary"), "term", "batch_ts", "total")
+    stored = stored.unionByName(read_summary(spark, f"{out}/keyword").select(F.lit("keyword").alias("summary"), "term", "batch_ts", "total"))
+    assert _rows(stored) == _rows(history.merge_trend_history(spark, sf001))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from trendwell.functions.timecols import window_end
 from trendwell.operators.summaries import top_k_per_group
+from trendwell.sources.stored import write_table
 from trendwell.sources.tables import read_feed
 
 TREND_TICK_SECONDS = 600
@@ -46,6 +47,11 @@ def deleted_status_matches(spark: SparkSession, root: str) -> DataFrame:
     return deleted_statuses(read_feed(spark, root))
 
 
+def write_status_purge(spark: SparkSession, root: str, path: str) -> None:
+    """Write the list of delivered statuses that a delete notice withdraws."""
+    write_table(deleted_status_matches(spark, root), path)
+
+
 def duplicate_statuses(feed: DataFrame) -> DataFrame:
     """Statuses delivered more than once, with the span of their deliveries."""
     per_status = feed.where((F.col("kind") == "status") & F.col("status_id").isNotNull()).groupBy("status_id").agg(

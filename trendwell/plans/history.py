@@ -23,7 +23,7 @@ from trendwell.operators.reports import (
 )
 from trendwell.operators.summaries import top_k_per_group
 from trendwell.plans.backfill import trend_summaries
-from trendwell.sources.stored import write_partitioned
+from trendwell.sources.stored import replace_batches, write_partitioned
 from trendwell.sources.tables import read_messages, read_old_summary
 
 # Default end of the reporting period for stored history.
@@ -188,6 +188,17 @@ def merge_trend_history(spark: SparkSession, root: str, k: int = 50) -> DataFram
     return merge_batches(history, new_rows)
 
 
+def upsert_trend_history(spark: SparkSession, root: str, migrated_dir: str, k: int = 50) -> None:
+    """Replace, in the migrated hashtag and keyword tables, every batch recomputed from the log.
+
+    Other stored batches stay as they are; running it twice gives the same tables.
+    """
+    new_rows = trend_summaries(read_messages(spark, root), k).checkpoint()
+    for summary in ("hashtag", "keyword"):
+        rows = new_rows.where(F.col("summary") == summary).select("term", "batch_ts", "total")
+        replace_batches(spark, f"{migrated_dir.rstrip('/')}/{summary}", rows)
+
+
 # Audits ------------------------------------------------------------------------------------
 
 
