@@ -169,11 +169,14 @@ def merge_batches(history: DataFrame, new_rows: DataFrame) -> DataFrame:
 
     Both inputs have ``summary, term, batch_ts, total``.  A batch present in
     both keeps only its new rows.  Merging the result again with the same new
-    rows returns it unchanged.
+    rows returns it unchanged.  Both sides meet in one shuffle on
+    ``(summary, batch_ts)``, whose groups hold one batch each (at most the
+    batch's capped rows from either side), so the new rows are computed once.
     """
-    new_batches = new_rows.select("summary", "batch_ts").distinct()
-    kept = history.join(new_batches, ["summary", "batch_ts"], "left_anti")
-    return new_rows.unionByName(kept.select(*new_rows.columns))
+    both = new_rows.withColumn("_new", F.lit(True)).unionByName(history.select(*new_rows.columns).withColumn("_new", F.lit(False)))
+    batch = Window.partitionBy("summary", "batch_ts")
+    marked = both.withColumn("_batch_is_new", F.max("_new").over(batch))
+    return marked.where(F.col("_new") | ~F.col("_batch_is_new")).select(*new_rows.columns)
 
 
 def merge_trend_history(spark: SparkSession, root: str, k: int = 50) -> DataFrame:
