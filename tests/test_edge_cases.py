@@ -75,6 +75,17 @@ def test_malformed_and_partial_values(spark):
     assert bad == {0: "unparsable", 4: "not_object", 5: "unparsable", 6: "null"}
 
 
+def test_json_values_that_are_not_objects(spark):
+    # made-up values: JSON scalars and arrays, an object with text after it, a byte-order mark
+    values = ["null", "true", '"x"', "5", " [1] ", '{"text": "swamp"} x', "\ufeff{}", "{'text': 'swamp'}"]
+    rows = [(i, "10:00:01", v) for i, v in enumerate(values)]
+    msgs = messages(spark, rows)
+    bad = {r["seq"]: r["reason"] for r in landing.bad_messages(msgs).collect()}
+    assert bad == {0: "not_object", 1: "not_object", 2: "not_object", 3: "not_object", 4: "not_object",
+                   5: "unparsable", 6: "unparsable", 7: "unparsable"}
+    assert backfill.watch_summary(msgs).count() == 0
+
+
 def test_whitespace_around_an_object_is_fine(spark):
     rows = [(1, "10:00:01", "  \n" + post("swamp", "a") + "\n ")]
     msgs = messages(spark, rows)

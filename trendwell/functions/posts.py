@@ -37,11 +37,29 @@ def parse_message(value: Column) -> Column:
     return F.from_json(value, MESSAGE_FIELDS, JSON_OPTIONS)
 
 
+# JSON's white space: what may surround a document.
+JSON_WHITESPACE = " \t\r\n"
+
+
 def is_object(parsed: Column) -> Column:
     """True when the value parsed as one JSON object."""
     return parsed.isNotNull() & parsed[CORRUPT].isNull()
 
 
+def ends_as_object(value: Column) -> Column:
+    """True when the value ends with ``}`` before any trailing white space.
+
+    The parser stops after the first complete document, so this rejects an
+    object followed by other text.
+    """
+    return F.endswith(F.rtrim(value, F.lit(JSON_WHITESPACE)), F.lit("}"))
+
+
+def object_of(value: Column, parsed: Column) -> Column:
+    """``parsed`` when ``value`` is exactly one JSON object, else null."""
+    return F.when(is_object(parsed) & ends_as_object(value), parsed)
+
+
 def json_type(v: Column) -> Column:
     return F.schema_of_variant(v)
 
@@ -76,10 +94,14 @@ def is_post(parsed: Column) -> Column:
 
 
 def reason_not_object(value: Column) -> Column:
-    """Why a value known not to be a JSON object is bad: 'null', 'unparsable' or 'not_object'."""
+    """Why a value known not to be a JSON object is bad: 'null', 'unparsable' or 'not_object'.
+
+    A value starting like an object that still is not one has text after it.
+    """
+    starts_as_object = F.startswith(F.ltrim(value, F.lit(JSON_WHITESPACE)), F.lit("{"))
     return (
         F.when(value.isNull(), F.lit("null"))
-        .when(F.try_parse_json(value).isNull(), F.lit("unparsable"))
+        .when(F.try_parse_json(value).isNull() | starts_as_object, F.lit("unparsable"))
         .otherwise(F.lit("not_object"))
     )
 

@@ -45,7 +45,7 @@ def decode(messages: DataFrame, topic: str | None = None, batch_seconds: int = 3
         batch_end(F.col("arrival_ts"), batch_seconds).alias("batch_ts"),
         hour_start(F.col("arrival_ts")).alias("hour_start"),
         "value",
-        F.when(P.is_object(parsed), parsed).alias("msg"),
+        P.object_of(F.col("value"), parsed).alias("msg"),
     )
 
 
