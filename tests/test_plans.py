@@ -36,10 +36,14 @@ def test_per_batch_cap_is_limited_before_the_shuffle(spark, sf001, job):
 def test_each_value_is_parsed_once(spark, sf001, job):
     """The parse sits in one projection (shared there by subexpression elimination), never in a filter."""
     assert spark.conf.get("spark.sql.subexpressionElimination.enabled") == "true"
-    lines = plan_of(job(spark, sf001)).splitlines()
-    parsing = [line.strip().split(" ")[1] for line in lines if "from_json(" in line]
-    assert parsing and all(node == "Project" for node in parsing)
-    assert len(parsing) == 1
+    parsing = []
+    stack = [job(spark, sf001)._jdf.queryExecution().sparkPlan()]
+    while stack:
+        node = stack.pop()
+        if "from_json(" in node.verboseStringWithOperatorId() and "Scan" not in node.nodeName():
+            parsing.append(node.nodeName())
+        stack.extend(node.children().apply(i) for i in range(node.children().size()))
+    assert parsing == ["Project"]
 
 
 def test_topic_filter_reaches_the_scan(spark, sf001):
