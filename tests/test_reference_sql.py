@@ -47,6 +47,7 @@ JOBS = {
     "trending_keywords_from_log": log_reports.trending_keywords_from_log,
     "watchlist_report_from_log": log_reports.watchlist_report_from_log,
     "keyword_hourly_counts": log_reports.keyword_hourly_counts,
+    "hashtag_bursts": log_reports.hashtag_bursts,
     "hashtag_hourly_counts": log_reports.hashtag_hourly_counts,
     "watch_word_hourly_counts": log_reports.watch_word_hourly_counts,
     "author_activity_daily": log_reports.author_activity_daily,

@@ -138,6 +138,30 @@ def keyword_hourly_counts(spark: SparkSession, root: str, stop_words: Iterable[s
     )
 
 
+def hashtag_bursts(spark: SparkSession, root: str, baseline_hours: int = 24, min_posts: int = 5,
+                   min_ratio: float = 3.0) -> DataFrame:
+    """``hour_start, hashtag, posts, baseline, ratio``: hours in which a hashtag bursts.
+
+    ``baseline`` is the hashtag's mean hourly count over the ``baseline_hours``
+    hours before (hours without posts count as zero); an hour bursts when it
+    has at least ``min_posts`` posts and ``ratio`` = posts / baseline reaches
+    ``min_ratio`` (a hashtag unseen before has an infinite ratio, reported as
+    null with a zero baseline).  The trailing sum is a range window per
+    hashtag over its hourly counts, one row per hour with posts.
+    """
+    hourly = hashtag_hourly_counts(spark, root)
+    hour_s = F.unix_seconds("hour_start")
+    before = Window.partitionBy("hashtag").orderBy(hour_s).rangeBetween(-baseline_hours * 3600, -3600)
+    with_base = hourly.withColumn(
+        "baseline", F.coalesce(F.sum("posts").over(before), F.lit(0)) / F.lit(float(baseline_hours))
+    )
+    ratio = F.when(F.col("baseline") > 0, F.col("posts") / F.col("baseline"))
+    bursts = with_base.withColumn("ratio", ratio).where(
+        (F.col("posts") >= min_posts) & (F.col("ratio").isNull() | (F.col("ratio") >= min_ratio))
+    )
+    return bursts.select("hour_start", "hashtag", "posts", "baseline", "ratio")
+
+
 def watch_word_hourly_counts(spark: SparkSession, root: str, terms: Iterable[str] = WATCH_WORDS) -> DataFrame:
     """``hour_start, keyword, occurrences, posts`` of the watched words on the people topic."""
     texts = M.text_posts(read_messages(spark, root), M.PEOPLE_TOPIC, keep=("seq", "hour_start"))
