@@ -75,3 +75,15 @@ def test_upsert_replaces_recomputed_batches_only(spark, sf001, scratch):
     stored = read_summary(spark, f"{out}/hashtag").select(F.lit("hashtag").alias("summary"), "term", "batch_ts", "total")
     stored = stored.unionByName(read_summary(spark, f"{out}/keyword").select(F.lit("keyword").alias("summary"), "term", "batch_ts", "total"))
     assert _rows(stored) == _rows(history.merge_trend_history(spark, sf001))
+
+
+def test_summaries_from_the_landed_post_table(spark, sf001, scratch):
+    from trendwell.plans import landing
+
+    landing.land_log(spark, sf001, f"{scratch}/posts", f"{scratch}/quarantine")
+    from_posts = backfill.backfill_summaries(spark, sf001, f"{scratch}/a", posts_path=f"{scratch}/posts")
+    from_log = backfill.backfill_summaries(spark, sf001, f"{scratch}/b")
+    for name in ("trends", "people"):
+        assert _rows(read_summary(spark, from_posts[name])) == _rows(read_summary(spark, from_log[name]))
+    quarantined = read_summary(spark, f"{scratch}/quarantine")
+    assert quarantined.count() == landing.quarantine_bad_messages(spark, sf001).count()

@@ -73,14 +73,12 @@ def watchlist_batches(spark: SparkSession, root: str, terms: Iterable[str] = WAT
     return watch_summary(read_messages(spark, root), terms)
 
 
-def trend_summaries(messages: DataFrame, k: int | None = 50, stop_words: Iterable[str] = STOP_WORDS) -> DataFrame:
-    """``summary, term, batch_ts, total``: hashtag and keyword summaries in one pass over the log.
+def trend_summaries_of(posts: DataFrame, k: int | None = 50, stop_words: Iterable[str] = STOP_WORDS) -> DataFrame:
+    """``summary, term, batch_ts, total`` from decoded trends posts (``batch_ts, hashtag, text``).
 
     Each post emits its kept first hashtag and its tokens as (summary, term)
-    rows of one generator, so the log is parsed, de-duplicated, counted and
-    capped once for both summaries.
+    rows of one generator, so both summaries are counted and capped together.
     """
-    posts = M.decoded_posts(messages, M.TRENDS_TOPIC)
     hashtag = F.array_compact(F.array(F.when(F.col("hashtag").isNotNull(),
                                              F.struct(F.lit("hashtag").alias("summary"), F.col("hashtag").alias("term")))))
     tokens = F.transform(F.coalesce(token_array(F.col("text")), F.array()),
@@ -92,9 +90,8 @@ def trend_summaries(messages: DataFrame, k: int | None = 50, stop_words: Iterabl
     return capped.select("summary", "term", "batch_ts", "total")
 
 
-def people_summaries(messages: DataFrame, n: int | None = 50, terms: Iterable[str] = WATCH_WORDS) -> DataFrame:
-    """``summary, term, batch_ts, seq, total``: author sample and watched words from one parse."""
-    posts = M.decoded_posts(messages, M.PEOPLE_TOPIC)
+def people_summaries_of(posts: DataFrame, n: int | None = 50, terms: Iterable[str] = WATCH_WORDS) -> DataFrame:
+    """``summary, term, batch_ts, seq, total`` from decoded people posts (``seq, batch_ts, screen_name, text``)."""
     authors = first_n_per_batch(posts.select("seq", "batch_ts", M.zero_or_one(F.col("screen_name")).alias("screen_name")), n)
     watch = count_per_batch(watch_tokens(posts, ["batch_ts"], terms), "keyword")
     none = F.lit(None).cast("bigint")
@@ -105,16 +102,46 @@ def people_summaries(messages: DataFrame, n: int | None = 50, terms: Iterable[st
     )
 
 
-def backfill_summaries(spark: SparkSession, root: str, out_dir: str) -> dict[str, str]:
-    """Write all four summaries of the log in ``root`` under ``out_dir``.
+def trend_summaries(messages: DataFrame, k: int | None = 50, stop_words: Iterable[str] = STOP_WORDS) -> DataFrame:
+    """Hashtag and keyword summaries from one parse of the raw log."""
+    return trend_summaries_of(M.decoded_posts(messages, M.TRENDS_TOPIC), k, stop_words)
+
+
+def people_summaries(messages: DataFrame, n: int | None = 50, terms: Iterable[str] = WATCH_WORDS) -> DataFrame:
+    """Author sample and watched-word counts from one parse of the raw log."""
+    return people_summaries_of(M.decoded_posts(messages, M.PEOPLE_TOPIC), n, terms)
+
+
+def landed_posts(posts: DataFrame, topic: str, min_chars: int = 4) -> DataFrame:
+    """Rows of the typed post table (written by the landing job) in the decoded-posts layout.
+
+    The post table already holds one row per ``seq`` and the decoded fields,
+    so summaries built from it read no JSON.
+    """
+    first = F.get(F.col("hashtags"), 0)
+    return posts.where(F.col("topic") == topic).select(
+        "seq", "batch_ts", F.when(F.length(first) >= min_chars, first).alias("hashtag"), "text", "screen_name"
+    )
+
+
+def backfill_summaries(spark: SparkSession, root: str, out_dir: str, posts_path: str | None = None) -> dict[str, str]:
+    """Write all four summaries under ``out_dir``.
 
-    Each topic's log is parsed once into one table partitioned by
+    The summaries come from the typed post table at ``posts_path`` when
+    given (no JSON is read again), else from one parse of each topic's raw
+    log in ``root``.  Each topic gives one table partitioned by
     ``summary, batch_date``; ``<table>/summary=<name>`` is one summary.
     Re-running replaces the same partitions with the same rows.
     """
     out = out_dir.rstrip("/")
-    messages = read_messages(spark, root)
+    if posts_path is not None:
+        posts = spark.read.parquet(posts_path)
+        trends = trend_summaries_of(landed_posts(posts, M.TRENDS_TOPIC))
+        people = people_summaries_of(landed_posts(posts, M.PEOPLE_TOPIC))
+    else:
+        messages = read_messages(spark, root)
+        trends, people = trend_summaries(messages), people_summaries(messages)
     paths = {"trends": f"{out}/trend_summaries", "people": f"{out}/people_summaries"}
-    for name, rows in (("trends", trend_summaries(messages)), ("people", people_summaries(messages))):
+    for name, rows in (("trends", trends), ("people", people)):
         write_partitioned(with_batch_date(rows), paths[name], ["summary", "batch_date"])
     return paths
