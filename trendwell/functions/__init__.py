@@ -1,0 +1 @@
+"""Column expressions: message decoding, tokens and word lists, time buckets."""
