@@ -50,3 +50,20 @@ def test_repeated_micro_batch_changes_nothing(spark, scratch):
     ingest.flush(spark, folders, finishers)
     assert sorted(ingest.people_tables(spark, folders).collect()) == first
     assert len([r for r in first if r["summary"] == "author"]) == 8
+
+
+def test_messages_later_than_the_lateness_are_dropped(spark, scratch):
+    from fixtures import post
+
+    landed = f"{scratch}/topic"
+    first = [(1, "10:00:01", post("swamp", "a")), (2, "10:20:01", post("swamp", "b"))]
+    late = [(3, "10:00:02", post("swamp drain", "c")), (4, "10:20:02", post("drain", "d"))]
+    messages(spark, first, topics=("people_in",)).coalesce(1).write.mode("append").parquet(landed)
+    messages(spark, late, topics=("people_in",)).coalesce(1).write.mode("append").parquet(landed)
+    folders = ingest.IngestFolders(f"{scratch}/ingest")
+    ingest.ingest_people(spark, Topic("people_in", path=landed), folders, lateness_seconds=300, max_files_per_trigger=1)
+    watch = sorted((r["term"], str(r["batch_ts"]), r["total"]) for r in ingest.people_tables(spark, folders).collect()
+                   if r["summary"] == "watch")
+    # the 10:00 batch closed when the 10:20 message arrived; the late 10:00 message misses it
+    assert watch == [("drain", "2017-05-12 10:20:30", 1), ("swamp", "2017-05-12 10:00:30", 1),
+                     ("swamp", "2017-05-12 10:20:30", 1)]

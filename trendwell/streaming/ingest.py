@@ -47,8 +47,8 @@ from trendwell.sources.tables import table_path
 from trendwell.sources.topic import Topic, read_topic_stream
 
 # How late a message may arrive, relative to the newest batch seen, and still count.
-LATENESS = "10 minutes"
 LATENESS_SECONDS = 600
+LATENESS = f"{LATENESS_SECONDS} seconds"
 
 # Columns of staged partials and stored summaries (unused ones are null).
 ROW_COLUMNS = ["summary", "term", "batch_ts", "seq", "total"]
@@ -182,7 +182,8 @@ def _close(spark: SparkSession, folders: IngestFolders, tag: str, upto: datetime
     write_partitioned(progress, folders.progress, ["run"])
 
 
-def _epoch_handler(folders: IngestFolders, partials: Callable[[DataFrame], DataFrame], finishers: dict[str, Finisher]):
+def _epoch_handler(folders: IngestFolders, partials: Callable[[DataFrame], DataFrame], finishers: dict[str, Finisher],
+                   lateness_seconds: int = LATENESS_SECONDS):
     """The ``foreachBatch`` function: quarantine, stage partials, close what is complete."""
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
@@ -197,7 +198,7 @@ def _epoch_handler(folders: IngestFolders, partials: Callable[[DataFrame], DataF
             _write(partials(batch), folders.staged, tag)
             newest = batch.agg(F.max("batch_ts")).first()[0]
             if newest is not None:
-                _close(spark, folders, tag, _aware(newest) - timedelta(seconds=LATENESS_SECONDS), finishers)
+                _close(spark, folders, tag, _aware(newest) - timedelta(seconds=lateness_seconds), finishers)
         finally:
             batch.unpersist()
 
@@ -221,7 +222,8 @@ def _first_authors(n: int | None) -> Finisher:
     return finish
 
 
-def trend_consumer(folders: IngestFolders, k: int | None = 50, stop_words: Iterable[str] = STOP_WORDS):
+def trend_consumer(folders: IngestFolders, k: int | None = 50, stop_words: Iterable[str] = STOP_WORDS,
+                   lateness_seconds: int = LATENESS_SECONDS):
     """``(foreachBatch handler, finishers)`` for topic trends_in: hashtag and keyword summaries."""
     stop_words = tuple(stop_words)
 
@@ -235,10 +237,11 @@ def trend_consumer(folders: IngestFolders, k: int | None = 50, stop_words: Itera
         return _sum_then_cap([F.col("total").desc(), F.col("term").asc()], k)(staged)
 
     finishers = {"hashtag": capped, "keyword": capped}
-    return _epoch_handler(folders, partials, finishers), finishers
+    return _epoch_handler(folders, partials, finishers, lateness_seconds), finishers
 
 
-def people_consumer(folders: IngestFolders, n: int | None = 50, terms: Iterable[str] = WATCH_WORDS):
+def people_consumer(folders: IngestFolders, n: int | None = 50, terms: Iterable[str] = WATCH_WORDS,
+                    lateness_seconds: int = LATENESS_SECONDS):
     """``(foreachBatch handler, finishers)`` for topic people_in: author sample and watched words."""
     terms = tuple(terms)
 
@@ -251,19 +254,19 @@ def people_consumer(folders: IngestFolders, n: int | None = 50, terms: Iterable[
         return _rows(authors, "author").unionByName(_rows(words, "watch"))
 
     finishers = {"author": _first_authors(n), "watch": _sum_then_cap([], None)}
-    return _epoch_handler(folders, partials, finishers), finishers
+    return _epoch_handler(folders, partials, finishers, lateness_seconds), finishers
 
 
 def run_ingest(spark: SparkSession, topic: Topic, folders: IngestFolders, handler, finishers,
                available_now: bool = True, trigger_seconds: int = 30, close_at_end: bool = True,
-               max_files_per_trigger: int | None = None):
+               max_files_per_trigger: int | None = None, lateness_seconds: int = LATENESS_SECONDS):
     """Start the ingest stream.
 
     With ``available_now`` the stream runs to the end of the topic and, with
     ``close_at_end``, closes the batches still open (a bounded replay);
     otherwise it keeps consuming on a processing-time trigger.
     """
-    stream = decoded_stream(read_topic_stream(spark, topic, max_files_per_trigger))
+    stream = decoded_stream(read_topic_stream(spark, topic, max_files_per_trigger), f"{lateness_seconds} seconds")
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", folders.checkpoint)
     if available_now:
         query = writer.trigger(availableNow=True).start()
@@ -282,17 +285,21 @@ def flush(spark: SparkSession, folders: IngestFolders, finishers: dict[str, Fini
 
 
 def ingest_trend(spark: SparkSession, topic: Topic, folders: IngestFolders, k: int | None = 50,
-                 stop_words: Iterable[str] = STOP_WORDS, **run_options):
-    """Consume ``topic`` into the hashtag and keyword summaries under ``folders``."""
-    handler, finishers = trend_consumer(folders, k, stop_words)
-    return run_ingest(spark, topic, folders, handler, finishers, **run_options)
+                 stop_words: Iterable[str] = STOP_WORDS, lateness_seconds: int = LATENESS_SECONDS, **run_options):
+    """Consume ``topic`` into the hashtag and keyword summaries under ``folders``.
+
+    Messages arriving more than ``lateness_seconds`` after the newest batch
+    seen are too late: their batch is already closed and they are dropped.
+    """
+    handler, finishers = trend_consumer(folders, k, stop_words, lateness_seconds)
+    return run_ingest(spark, topic, folders, handler, finishers, lateness_seconds=lateness_seconds, **run_options)
 
 
 def ingest_people(spark: SparkSession, topic: Topic, folders: IngestFolders, n: int | None = 50,
-                  terms: Iterable[str] = WATCH_WORDS, **run_options):
+                  terms: Iterable[str] = WATCH_WORDS, lateness_seconds: int = LATENESS_SECONDS, **run_options):
     """Consume ``topic`` into the author sample and watched-word summaries under ``folders``."""
-    handler, finishers = people_consumer(folders, n, terms)
-    return run_ingest(spark, topic, folders, handler, finishers, **run_options)
+    handler, finishers = people_consumer(folders, n, terms, lateness_seconds)
+    return run_ingest(spark, topic, folders, handler, finishers, lateness_seconds=lateness_seconds, **run_options)
 
 
 def stored_rows(spark: SparkSession, folders: IngestFolders, columns: list[str]) -> DataFrame:
