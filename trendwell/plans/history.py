@@ -23,6 +23,7 @@ from trendwell.operators.reports import (
 )
 from trendwell.operators.summaries import top_k_per_group
 from trendwell.plans.backfill import trend_summaries
+from trendwell.session import work_root
 from trendwell.sources.stored import replace_batches, write_partitioned
 from trendwell.sources.tables import read_messages, read_old_summary
 
@@ -196,6 +197,7 @@ def upsert_trend_history(spark: SparkSession, root: str, migrated_dir: str, k: i
 
     Other stored batches stay as they are; running it twice gives the same tables.
     """
+    work_root(spark)
     new_rows = trend_summaries(read_messages(spark, root), k).checkpoint()
     for summary in ("hashtag", "keyword"):
         rows = new_rows.where(F.col("summary") == summary).select("term", "batch_ts", "total")
