@@ -87,3 +87,16 @@ def test_summaries_from_the_landed_post_table(spark, sf001, scratch):
         assert _rows(read_summary(spark, from_posts[name])) == _rows(read_summary(spark, from_log[name]))
     quarantined = read_summary(spark, f"{scratch}/quarantine")
     assert quarantined.count() == landing.quarantine_bad_messages(spark, sf001).count()
+
+
+def test_purge_removes_withdrawn_posts(spark, sf001, scratch):
+    from trendwell.plans import landing
+
+    landing.land_log(spark, sf001, f"{scratch}/posts", f"{scratch}/quarantine")
+    landing.write_purge(spark, sf001, f"{scratch}/posts", f"{scratch}/purge", f"{scratch}/purged")
+    posts = read_summary(spark, f"{scratch}/posts")
+    purge = read_summary(spark, f"{scratch}/purge")
+    purged = read_summary(spark, f"{scratch}/purged")
+    assert purge.count() > 0
+    assert purged.count() == posts.count() - purge.count()
+    assert purged.join(purge, "seq").count() == 0
