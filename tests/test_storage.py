@@ -86,7 +86,9 @@ def test_summaries_from_the_landed_post_table(spark, sf001, scratch):
     for name in ("trends", "people"):
         assert _rows(read_summary(spark, from_posts[name])) == _rows(read_summary(spark, from_log[name]))
     quarantined = read_summary(spark, f"{scratch}/quarantine")
-    assert quarantined.count() == landing.quarantine_bad_messages(spark, sf001).count()
+    assert _rows(quarantined) == _rows(landing.quarantine_bad_messages(spark, sf001))
+    landed = read_summary(spark, f"{scratch}/posts").select(*landing.POSTS_COLUMNS)
+    assert _rows(landed) == _rows(landing.land_parsed_posts(spark, sf001))
 
 
 def test_purge_removes_withdrawn_posts(spark, sf001, scratch):

@@ -8,7 +8,8 @@ also work straight from the raw log.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendwell.functions import posts as P
@@ -77,10 +78,34 @@ def quarantine_bad_messages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def land_log(spark: SparkSession, root: str, posts_path: str, quarantine_path: str) -> None:
-    """Parse the log once: write the post table by batch date and the quarantine table."""
-    messages = read_messages(spark, root)
-    write_summary(parsed_posts(messages), posts_path)
-    write_table(bad_messages(messages), quarantine_path)
+    """Parse the log once: write the post table by batch date and the quarantine table.
+
+    The decoded rows are kept (memory, spilling to disk) between the two
+    writes, so each value is parsed once; raw values are kept only for the
+    rows set aside.
+    """
+    decoded = M.decode(read_messages(spark, root))
+    m = M.msg()
+    rows = decoded.select(
+        "seq", "topic", "arrival_ts", "batch_ts",
+        m.isNull().alias("bad"),
+        P.is_post(m).alias("is_post"),
+        F.when(m.isNull(), F.col("value")).alias("value"),
+        P.post_id(m).alias("status_id"),
+        P.created_at(m).alias("created_at"),
+        P.post_text(m).alias("text"),
+        P.screen_name(m).alias("screen_name"),
+        P.hashtag_texts(m).alias("hashtags"),
+        P.post_lang(m).alias("lang"),
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_summary(M.once_per_seq(rows.where(F.col("is_post")).select(*POSTS_COLUMNS)), posts_path)
+        bad = rows.where(F.col("bad")).select(
+            "seq", "topic", "arrival_ts", P.reason_not_object(F.col("value")).alias("reason"), "value"
+        )
+        write_table(M.once_per_seq(bad), quarantine_path)
+    finally:
+        rows.unpersist()
 
 
 def message_kinds(messages: DataFrame) -> DataFrame:
@@ -147,20 +172,26 @@ def posts_per_batch(spark: SparkSession, root: str) -> DataFrame:
 def delete_matches(messages: DataFrame) -> DataFrame:
     """``seq, status_id, delete_seq``: posts withdrawn by a delete notice in the log.
 
-    Notices are reduced to the smallest notice ``seq`` per deleted id before
-    the join, so each side holds at most one row per id and no id is hot.
+    One pass over the log emits, per message, its post id or the id its
+    notice deletes; one shuffle on the id then brings each status's posts and
+    notices together, and the smallest notice ``seq`` is attached to its posts.
     """
     decoded = M.decode(messages)
     m = M.msg()
-    posts = M.once_per_seq(
-        decoded.select("seq", M.zero_or_one(F.when(P.is_post(m), P.post_id(m))).alias("status_id"))
+    ids = decoded.select(
+        "seq",
+        F.inline(F.array_compact(F.array(
+            F.when(P.is_post(m) & P.post_id(m).isNotNull(),
+                   F.struct(P.post_id(m).alias("status_id"), F.lit(True).alias("is_post"))),
+            F.when(P.deleted_status_id(m).isNotNull(),
+                   F.struct(P.deleted_status_id(m).alias("status_id"), F.lit(False).alias("is_post"))),
+        ))),
     )
-    notices = (
-        decoded.select("seq", M.zero_or_one(P.deleted_status_id(m)).alias("status_id"))
-        .groupBy("status_id")
-        .agg(F.min("seq").alias("delete_seq"))
+    per_status = Window.partitionBy("status_id")
+    marked = M.once_per_seq(ids).withColumn(
+        "delete_seq", F.min(F.when(~F.col("is_post"), F.col("seq"))).over(per_status)
     )
-    return posts.join(notices, "status_id").select("seq", "status_id", "delete_seq")
+    return marked.where(F.col("is_post") & F.col("delete_seq").isNotNull()).select("seq", "status_id", "delete_seq")
 
 
 def apply_delete_notices(spark: SparkSession, root: str) -> DataFrame:

@@ -44,17 +44,18 @@ def cap_loss(counts: DataFrame, key: str, k: int = 50) -> DataFrame:
     """``key, capped_total, uncapped_total, lost`` for keys the per-batch cap understates.
 
     The capped side keeps each batch's ``k`` largest counts (a per-batch
-    top-k, limited before the shuffle); both sides are reduced to one row per
-    key before they are joined.
+    top-k, limited before the shuffle).  Both sides are stacked and summed per
+    key in one aggregation; they read the same per-batch counts, whose
+    shuffle Spark computes once and reuses.
     """
-    uncapped = counts.groupBy(key).agg(F.sum("total").alias("uncapped_total"))
-    capped = top_k_per_batch(counts, key, k).groupBy(key).agg(F.sum("total").alias("capped_total"))
-    joined = uncapped.join(capped, key, "left").select(
-        key,
-        F.coalesce(F.col("capped_total"), F.lit(0)).cast("bigint").alias("capped_total"),
-        F.col("uncapped_total").cast("bigint").alias("uncapped_total"),
+    zero = F.lit(0).cast("bigint")
+    uncapped = counts.select(key, F.col("total").alias("uncapped"), zero.alias("capped"))
+    capped = top_k_per_batch(counts, key, k).select(key, zero.alias("uncapped"), F.col("total").alias("capped"))
+    totals = uncapped.unionByName(capped).groupBy(key).agg(
+        F.sum("capped").cast("bigint").alias("capped_total"),
+        F.sum("uncapped").cast("bigint").alias("uncapped_total"),
     )
-    return joined.withColumn("lost", F.col("uncapped_total") - F.col("capped_total")).where(F.col("lost") > 0)
+    return totals.withColumn("lost", F.col("uncapped_total") - F.col("capped_total")).where(F.col("lost") > 0)
 
 
 def hashtag_cap_loss(spark: SparkSession, root: str, k: int = 50) -> DataFrame:
