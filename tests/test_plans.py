@@ -63,3 +63,10 @@ def test_scans_read_only_needed_columns(spark, sf001):
     assert "ReadSchema: struct<screenname:string,hora:timestamp>" in plan
     plan = plan_of(log_reports.hashtag_hourly_counts(spark, sf001))
     assert "ReadSchema: struct<seq:bigint,topic:string,arrival_ts:timestamp,value:string>" in plan
+
+
+def test_relay_cap_is_limited_before_the_shuffle(spark, sf001):
+    from trendwell.plans import feed
+
+    plan = plan_of(feed.relay_trend_feed(spark, sf001))
+    assert plan.count("WindowGroupLimit") >= 2

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from trendwell.functions.timecols import window_end
 from trendwell.operators.summaries import top_k_per_group
+from trendwell.session import allow_rank_limit
 from trendwell.sources.stored import write_table
 from trendwell.sources.tables import read_feed
 
@@ -93,6 +94,7 @@ def tick_overflow(feed: DataFrame, tick_seconds: int = TREND_TICK_SECONDS, cap:
     The last kept ``seq`` is the ``cap``-th smallest of the tick (the largest
     when the tick holds fewer); a per-tick top-``cap`` finds it.
     """
+    allow_rank_limit(feed.sparkSession, cap)
     ticks = feed.select("seq", tick_end(F.col("received_ts"), tick_seconds).alias("tick_end"))
     counts = ticks.groupBy("tick_end").agg(F.count(F.lit(1)).alias("deliveries"))
     kept = top_k_per_group(ticks, "tick_end", [F.col("seq").asc()], cap).groupBy("tick_end").agg(
@@ -138,6 +140,7 @@ def encode_delivery(feed: DataFrame) -> Column:
 
 def relay_messages(feed: DataFrame, topic: str, tick_seconds: int, cap: int = TICK_CAP) -> DataFrame:
     """``seq, tick_end, topic, value``: each tick's first ``cap`` deliveries by ``seq``, encoded."""
+    allow_rank_limit(feed.sparkSession, cap)
     ticks = feed.withColumn("tick_end", tick_end(F.col("received_ts"), tick_seconds))
     kept = top_k_per_group(ticks, "tick_end", [F.col("seq").asc()], cap)
     return kept.select("seq", "tick_end", F.lit(topic).alias("topic"), encode_delivery(feed).alias("value"))

@@ -9,7 +9,7 @@ also work straight from the raw log.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendwell.functions import posts as P
@@ -173,12 +173,16 @@ def delete_matches(messages: DataFrame) -> DataFrame:
     """``seq, status_id, delete_seq``: posts withdrawn by a delete notice in the log.
 
     One pass over the log emits, per message, its post id or the id its
-    notice deletes; one shuffle on the id then brings each status's posts and
-    notices together, and the smallest notice ``seq`` is attached to its posts.
+    notice deletes, de-duplicated once.  Notices are reduced to the smallest
+    notice ``seq`` per id (partial aggregation, so a much-deleted id stays
+    one row) and joined to the posts on the id; adaptive execution splits a
+    hot id on the post side.  Both sides select from the shared
+    de-duplicated rows through generators, so Spark reuses that shuffle and
+    parses every value once.
     """
     decoded = M.decode(messages)
     m = M.msg()
-    ids = decoded.select(
+    ids = M.once_per_seq(decoded.select(
         "seq",
         F.inline(F.array_compact(F.array(
             F.when(P.is_post(m) & P.post_id(m).isNotNull(),
@@ -186,12 +190,11 @@ def delete_matches(messages: DataFrame) -> DataFrame:
             F.when(P.deleted_status_id(m).isNotNull(),
                    F.struct(P.deleted_status_id(m).alias("status_id"), F.lit(False).alias("is_post"))),
         ))),
-    )
-    per_status = Window.partitionBy("status_id")
-    marked = M.once_per_seq(ids).withColumn(
-        "delete_seq", F.min(F.when(~F.col("is_post"), F.col("seq"))).over(per_status)
-    )
-    return marked.where(F.col("is_post") & F.col("delete_seq").isNotNull()).select("seq", "status_id", "delete_seq")
+    ))
+    posts = ids.select(M.rows_where(F.col("is_post"), seq=F.col("seq"), status_id=F.col("status_id")))
+    notices = ids.select(M.rows_where(~F.col("is_post"), delete_seq=F.col("seq"), deleted_id=F.col("status_id")))
+    first_notice = notices.groupBy("deleted_id").agg(F.min("delete_seq").alias("delete_seq"))
+    return posts.join(first_notice, posts["status_id"] == first_notice["deleted_id"]).select("seq", "status_id", "delete_seq")
 
 
 def apply_delete_notices(spark: SparkSession, root: str) -> DataFrame:

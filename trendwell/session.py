@@ -17,6 +17,20 @@ from pyspark.sql import SparkSession
 WINDOW_GROUP_LIMIT = 20_000
 
 
+def allow_rank_limit(spark: SparkSession, limit: int) -> None:
+    """Let Spark apply a per-group rank limit of ``limit`` rows before the shuffle.
+
+    Spark plans ``row_number() <= limit`` as a ``WindowGroupLimit`` on both
+    sides of the shuffle only up to ``spark.sql.optimizer.windowGroupLimitThreshold``;
+    this raises the threshold when it is lower, so a hot group is cut to
+    ``limit`` rows in every task.  Results do not change.
+    """
+    conf = spark.conf
+    current = int(conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000"))
+    if 0 <= current < limit:
+        conf.set("spark.sql.optimizer.windowGroupLimitThreshold", str(limit))
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Enable adaptive execution and pre-shuffle rank limits up to the feed cap.
 
@@ -27,9 +41,7 @@ def configure(spark: SparkSession) -> SparkSession:
     conf.set("spark.sql.session.timeZone", "UTC")
     conf.set("spark.sql.adaptive.enabled", "true")
     conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
-    current = int(conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000"))
-    if current >= 0 and current < WINDOW_GROUP_LIMIT:
-        conf.set("spark.sql.optimizer.windowGroupLimitThreshold", str(WINDOW_GROUP_LIMIT))
+    allow_rank_limit(spark, WINDOW_GROUP_LIMIT)
     return spark
 
 
