@@ -57,12 +57,17 @@ def live_summaries(spark: SparkSession, topic: Topic, out_dir: str, k: int | Non
     table = f"{out_dir.rstrip('/')}/summaries"
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        if batch.isEmpty():
-            # a no-data batch that only advances the watermark
-            return
-        rows = _summaries(batch, k, n, stop_words, terms)
-        rows = rows.withColumn("batch_date", utc_date(F.col("batch_ts"))).withColumn("run", F.lit(f"e{epoch_id:012d}"))
-        write_partitioned(rows, table, ["batch_date", "run"])
+        # the four summaries read the decoded micro-batch once
+        batch.persist()
+        try:
+            if batch.isEmpty():
+                # a no-data batch that only advances the watermark
+                return
+            rows = _summaries(batch, k, n, stop_words, terms)
+            rows = rows.withColumn("batch_date", utc_date(F.col("batch_ts"))).withColumn("run", F.lit(f"e{epoch_id:012d}"))
+            write_partitioned(rows, table, ["batch_date", "run"])
+        finally:
+            batch.unpersist()
 
     writer = stamped.writeStream.foreachBatch(handle).option("checkpointLocation", f"{out_dir.rstrip('/')}/checkpoint")
     if available_now:
