@@ -67,3 +67,29 @@ def test_messages_later_than_the_lateness_are_dropped(spark, scratch):
     # the 10:00 batch closed when the 10:20 message arrived; the late 10:00 message misses it
     assert watch == [("drain", "2017-05-12 10:20:30", 1), ("swamp", "2017-05-12 10:00:30", 1),
                      ("swamp", "2017-05-12 10:20:30", 1)]
+
+
+def test_live_batches_are_the_micro_batches(spark, scratch):
+    from fixtures import post
+
+    from trendwell.streaming import live
+
+    landed = f"{scratch}/topic"
+    trends = [(1, "10:00:01", post("x", "a", ["Spark"])), (2, "10:07:00", post("x", "b", ["Spark"]))]
+    people = [(11, "10:00:01", post("swamp", "a")), (12, "10:07:00", post("x", "b"))]
+    later_trends = [(3, "10:00:02", post("x", "a", ["Kafka"]))]
+    later_people = [(13, "10:00:02", post("drain swamp", "c"))]
+    (messages(spark, trends, topics=("trends_in",)).unionByName(messages(spark, people, topics=("people_in",)))
+     .coalesce(1).write.mode("append").parquet(landed))
+    (messages(spark, later_trends, topics=("trends_in",)).unionByName(messages(spark, later_people, topics=("people_in",)))
+     .coalesce(1).write.mode("append").parquet(landed))
+    out = f"{scratch}/live"
+    live.live_summaries(spark, Topic("trends_in,people_in", path=landed), out, available_now=True, max_files_per_trigger=1)
+    rows = spark.read.parquet(f"{out}/summaries").collect()
+    stamps = sorted({r["batch_ts"] for r in rows})
+    assert len(stamps) == 2
+    totals = {(r["summary"], r["term"], r["batch_ts"]): r["total"] for r in rows if r["summary"] in ("hashtag", "watch")}
+    assert totals == {("hashtag", "Spark", stamps[0]): 2, ("hashtag", "Kafka", stamps[1]): 1,
+                      ("watch", "swamp", stamps[0]): 1, ("watch", "swamp", stamps[1]): 1, ("watch", "drain", stamps[1]): 1}
+    authors = sorted((r["batch_ts"], r["seq"]) for r in rows if r["summary"] == "author")
+    assert authors == [(stamps[0], 11), (stamps[0], 12), (stamps[1], 13)]

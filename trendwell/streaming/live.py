@@ -49,10 +49,11 @@ def _summaries(batch: DataFrame, k: int | None, n: int | None, stop_words, terms
 
 def live_summaries(spark: SparkSession, topic: Topic, out_dir: str, k: int | None = 50, n: int | None = 50,
                    stop_words: Iterable[str] = STOP_WORDS, terms: Iterable[str] = WATCH_WORDS,
-                   trigger_seconds: int = 30, available_now: bool = False, lateness: str = LATENESS):
+                   trigger_seconds: int = 30, available_now: bool = False, lateness: str = LATENESS,
+                   max_files_per_trigger: int | None = None):
     """Start the live consumer over ``topic`` (both topics, comma-separated), writing all four summaries under ``out_dir``."""
     stop_words, terms = tuple(stop_words), tuple(terms)
-    stream = read_topic_stream(spark, topic)
+    stream = read_topic_stream(spark, topic, max_files_per_trigger)
     stamped = decoded_stream(stream, lateness).withColumn("batch_ts", F.current_timestamp())
     table = f"{out_dir.rstrip('/')}/summaries"
 
