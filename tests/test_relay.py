@@ -40,7 +40,7 @@ def test_values_round_trip(spark, sf001):
     for row in rows:
         value = relayed[row["seq"]]
         assert value.isascii()
-        assert all((len(line) - len(line.lstrip(" "))) % 6 == 0 for line in value.splitlines())
+        assert json.dumps(json.loads(value), indent=6, ensure_ascii=True) == value
         expected = {k: _plain(v) for k, v in row.asDict().items() if v is not None}
         for key in ("received_ts", "created_at"):
             if key in expected:

@@ -7,6 +7,10 @@ deliveries, deletions, renamed accounts and what the per-tick cap drops.
 
 from __future__ import annotations
 
+import functools
+import json
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,8 +26,6 @@ TICK_CAP = 20_000
 
 # Indentation of relayed JSON: six spaces per nesting level.
 JSON_INDENT = 6
-# Spark's pretty printer indents two spaces per level.
-_PRETTY_INDENT = 2
 # Timestamps in relayed JSON: ISO-8601 with microseconds and offset.
 JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -113,29 +115,30 @@ def feed_tick_overflow(spark: SparkSession, root: str, tick_seconds: int = TREND
     return tick_overflow(read_feed(spark, root), tick_seconds, cap)
 
 
+def _lay_out_json(docs: pd.Series) -> pd.Series:
+    """Compact JSON documents laid out with six-space indentation and ASCII-only escapes."""
+    return docs.map(lambda doc: None if doc is None else json.dumps(json.loads(doc), indent=JSON_INDENT, ensure_ascii=True))
+
+
+@functools.cache
+def _lay_out_json_udf():
+    return F.pandas_udf(_lay_out_json, "string")
+
+
 def encode_delivery(feed: DataFrame) -> Column:
     """The delivery row as one JSON object: non-null columns under their own names.
 
-    Structs become objects and arrays arrays; timestamps are ISO-8601 text
-    with microseconds and offset.  Every code point above U+007F is written as
-    a ``\\u`` escape (surrogate pairs above U+FFFF) and each nesting level is
-    indented by six spaces.
+    Spark writes the row as compact JSON (structs as objects, arrays as
+    arrays, timestamps as ISO-8601 text with microseconds and offset, null
+    fields left out); an Arrow-batched Python step only lays the text out:
+    six spaces per nesting level, one member or element per line, and every
+    code point above U+007F as a ``\\u`` escape (surrogate pairs above
+    U+FFFF).  The relay forwards at most 20,000 deliveries per tick, so this
+    step is far from any bottleneck.
     """
     payload = F.struct(*[F.col(c) for c in feed.columns if c not in ("tick_end",)])
-    pretty = F.to_json(
-        payload,
-        {
-            "pretty": "true",
-            "ignoreNullFields": "true",
-            "timestampFormat": JSON_TIMESTAMP_FORMAT,
-            "writeNonAsciiCharacterAsCodePoint": "true",
-        },
-    )
-    # widen each two-space indentation unit to six spaces: a unit matches at the
-    # start of a line or right after the previous unit (\G), so one linear pass
-    # rewrites the whole leading run and never touches spaces inside a line
-    unit = " " * _PRETTY_INDENT
-    return F.regexp_replace(pretty, f"(?m)(?:^|\\G){unit}", " " * JSON_INDENT)
+    compact = F.to_json(payload, {"ignoreNullFields": "true", "timestampFormat": JSON_TIMESTAMP_FORMAT})
+    return _lay_out_json_udf()(compact)
 
 
 def relay_messages(feed: DataFrame, topic: str, tick_seconds: int, cap: int = TICK_CAP) -> DataFrame:
