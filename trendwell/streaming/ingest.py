@@ -21,7 +21,8 @@ the batches still open when a bounded replay ends.
 
 The summaries of one consumer share one table partitioned by
 ``summary, batch_date, run``; ``<root>/summaries/summary=<name>`` is the stored
-table of one summary.  Staged partials are laid out the same way.
+table of one summary.  Staged partials are partitioned by the batch's hour
+first, so closing lists and reads only the hours it closes.
 """
 
 from __future__ import annotations
@@ -157,22 +158,52 @@ def _write_quarantine(batch: DataFrame, folders: IngestFolders, tag: str) -> Non
     write_partitioned(bad, folders.quarantine, ["run"])
 
 
+def _hour_of(value: datetime) -> int:
+    return int(value.timestamp()) // 3600
+
+
+def _stage(rows: DataFrame, folders: IngestFolders, tag: str) -> None:
+    """Stage a micro-batch's partials under its run, by batch hour, so closing reads only recent hours."""
+    staged = rows.withColumn("batch_hour", F.expr(f"unix_micros(batch_ts) div {3600 * 1_000_000}")).withColumn(
+        "run", F.lit(tag)
+    )
+    write_partitioned(staged, folders.staged, ["batch_hour", "summary", "run"])
+
+
+def _read_staged(spark: SparkSession, folders: IngestFolders, after: datetime | None,
+                 upto: datetime | None) -> DataFrame | None:
+    """Staged partials of the batches in (``after``, ``upto``]; only those hours' folders are listed."""
+    if after is None or upto is None:
+        staged = _read_or_none(spark, folders.staged)
+    else:
+        hours = ",".join(str(h) for h in range(_hour_of(after), _hour_of(upto) + 1))
+        try:
+            staged = spark.read.option("basePath", folders.staged).parquet(f"{folders.staged}/batch_hour={{{hours}}}")
+        except AnalysisException:
+            staged = None
+    if staged is None:
+        return None
+    if after is not None:
+        staged = staged.where(F.col("batch_ts") > ts_literal(after))
+    if upto is not None:
+        staged = staged.where(F.col("batch_ts") <= ts_literal(upto))
+    return staged
+
+
 def _close(spark: SparkSession, folders: IngestFolders, tag: str, upto: datetime | None,
            finishers: dict[str, Finisher]) -> None:
     """Cap and store the batches in (last closed, ``upto``], then record how far this run closed."""
     after = _closed_before(spark, folders, tag)
-    staged = _read_or_none(spark, folders.staged)
+    if after is not None and upto is not None and upto <= after:
+        return
+    staged = _read_staged(spark, folders, after, upto)
     if staged is None:
         return
-    if after is not None:
-        staged = staged.where((F.col("batch_date") >= F.lit(after.date())) & (F.col("batch_ts") > ts_literal(after)))
-    if upto is not None:
-        staged = staged.where(F.col("batch_ts") <= ts_literal(upto))
-    else:
-        newest = staged.agg(F.max("batch_ts")).first()[0]
-        upto = _aware(newest) if newest is not None else after
     if upto is None:
-        return
+        newest = staged.agg(F.max("batch_ts")).first()[0]
+        if newest is None:
+            return
+        upto = _aware(newest)
     parts = [_rows(finish(staged.where(F.col("summary") == name)), name) for name, finish in finishers.items()]
     final = parts[0]
     for part in parts[1:]:
@@ -195,7 +226,7 @@ def _epoch_handler(folders: IngestFolders, partials: Callable[[DataFrame], DataF
                 # a no-data batch that only advances the watermark
                 return
             _write_quarantine(batch, folders, tag)
-            _write(partials(batch), folders.staged, tag)
+            _stage(partials(batch), folders, tag)
             newest = batch.agg(F.max("batch_ts")).first()[0]
             if newest is not None:
                 _close(spark, folders, tag, _aware(newest) - timedelta(seconds=lateness_seconds), finishers)
