@@ -9,6 +9,7 @@ and staged rows: the session's ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -69,6 +70,4 @@ def work_root(spark: SparkSession) -> str:
 
 def fresh_folder(spark: SparkSession, name: str) -> str:
     """A new, unused folder for one run under the work root."""
-    import uuid
-
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
