@@ -8,8 +8,9 @@ de-duplicated on ``seq`` within a lateness watermark.  Each micro-batch
 2. stages its partial per-batch results (counts per term and batch, or the
    batch's first authors) under its epoch;
 3. closes every batch ending at least ``lateness`` before the newest batch
-   seen: merges the staged partials of the batches closed by this epoch,
-   applies the per-batch cap and appends them to the stored summaries;
+   seen: merges its own partials with those earlier epochs staged for these
+   batches, applies the per-batch cap and appends them to the stored
+   summaries, and stages only the partials of batches still open;
 4. records how far it closed.
 
 Every write replaces the partitions of its own epoch (dynamic partition
@@ -167,7 +168,8 @@ def _stage(rows: DataFrame, folders: IngestFolders, tag: str) -> None:
     staged = rows.withColumn("batch_hour", F.expr(f"unix_micros(batch_ts) div {3600 * 1_000_000}")).withColumn(
         "run", F.lit(tag)
     )
-    write_partitioned(staged, folders.staged, ["batch_hour", "summary", "run"])
+    # one file per hour and summary of the micro-batch
+    write_partitioned(staged.repartition("batch_hour", "summary"), folders.staged, ["batch_hour", "summary", "run"])
 
 
 def _read_staged(spark: SparkSession, folders: IngestFolders, after: datetime | None,
@@ -190,21 +192,28 @@ def _read_staged(spark: SparkSession, folders: IngestFolders, after: datetime |
     return staged
 
 
-def _close(spark: SparkSession, folders: IngestFolders, tag: str, upto: datetime | None,
-           finishers: dict[str, Finisher]) -> None:
-    """Cap and store the batches in (last closed, ``upto``], then record how far this run closed."""
-    after = _closed_before(spark, folders, tag)
-    if after is not None and upto is not None and upto <= after:
-        return
-    staged = _read_staged(spark, folders, after, upto)
-    if staged is None:
+def _close(spark: SparkSession, folders: IngestFolders, tag: str, after: datetime | None, upto: datetime | None,
+           finishers: dict[str, Finisher], fresh: DataFrame | None = None) -> None:
+    """Cap and store the batches in (``after``, ``upto``], then record how far this run closed.
+
+    A batch's partials are the ``fresh`` ones of the current micro-batch plus
+    those earlier runs staged; ``upto=None`` closes everything staged.
+    """
+    sources = []
+    if fresh is not None:
+        sources.append(fresh.select(*ROW_COLUMNS))
+    prior = _read_staged(spark, folders, after, upto)
+    if prior is not None:
+        sources.append(prior.select(*ROW_COLUMNS))
+    if not sources:
         return
+    partials = sources[0] if len(sources) == 1 else sources[0].unionByName(sources[1])
     if upto is None:
-        newest = staged.agg(F.max("batch_ts")).first()[0]
+        newest = partials.agg(F.max("batch_ts")).first()[0]
         if newest is None:
             return
         upto = _aware(newest)
-    parts = [_rows(finish(staged.where(F.col("summary") == name)), name) for name, finish in finishers.items()]
+    parts = [_rows(finish(partials.where(F.col("summary") == name)), name) for name, finish in finishers.items()]
     final = parts[0]
     for part in parts[1:]:
         final = final.unionByName(part)
@@ -215,7 +224,13 @@ def _close(spark: SparkSession, folders: IngestFolders, tag: str, upto: datetime
 
 def _epoch_handler(folders: IngestFolders, partials: Callable[[DataFrame], DataFrame], finishers: dict[str, Finisher],
                    lateness_seconds: int = LATENESS_SECONDS):
-    """The ``foreachBatch`` function: quarantine, stage partials, close what is complete."""
+    """The ``foreachBatch`` function: quarantine, close what is complete, stage the rest.
+
+    Batches ending at least the lateness before the newest batch of the
+    micro-batch are closed from this micro-batch's partials plus the partials
+    earlier runs staged for them; only the partials of batches still open
+    are staged.  Partials of batches closed before are too late and dropped.
+    """
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
@@ -226,10 +241,18 @@ def _epoch_handler(folders: IngestFolders, partials: Callable[[DataFrame], DataF
                 # a no-data batch that only advances the watermark
                 return
             _write_quarantine(batch, folders, tag)
-            _stage(partials(batch), folders, tag)
-            newest = batch.agg(F.max("batch_ts")).first()[0]
-            if newest is not None:
-                _close(spark, folders, tag, _aware(newest) - timedelta(seconds=lateness_seconds), finishers)
+            upto = _aware(batch.agg(F.max("batch_ts")).first()[0]) - timedelta(seconds=lateness_seconds)
+            after = _closed_before(spark, folders, tag)
+            fresh = partials(batch).persist()
+            try:
+                _stage(fresh.where(F.col("batch_ts") > ts_literal(upto)), folders, tag)
+                if after is None or upto > after:
+                    closing = fresh.where(F.col("batch_ts") <= ts_literal(upto))
+                    if after is not None:
+                        closing = closing.where(F.col("batch_ts") > ts_literal(after))
+                    _close(spark, folders, tag, after, upto, finishers, closing)
+            finally:
+                fresh.unpersist()
         finally:
             batch.unpersist()
 
@@ -312,7 +335,8 @@ def flush(spark: SparkSession, folders: IngestFolders, finishers: dict[str, Fini
     """Close every batch still open, as at the end of a bounded replay."""
     progress = _read_or_none(spark, folders.progress)
     runs = 0 if progress is None else progress.where(F.col("run").startswith("f")).select("run").distinct().count()
-    _close(spark, folders, f"f{runs:012d}", None, finishers)
+    tag = f"f{runs:012d}"
+    _close(spark, folders, tag, _closed_before(spark, folders, tag), None, finishers)
 
 
 def ingest_trend(spark: SparkSession, topic: Topic, folders: IngestFolders, k: int | None = 50,
