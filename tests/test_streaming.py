@@ -93,3 +93,23 @@ def test_live_batches_are_the_micro_batches(spark, scratch):
                       ("watch", "swamp", stamps[0]): 1, ("watch", "swamp", stamps[1]): 1, ("watch", "drain", stamps[1]): 1}
     authors = sorted((r["batch_ts"], r["seq"]) for r in rows if r["summary"] == "author")
     assert authors == [(stamps[0], 11), (stamps[0], 12), (stamps[1], 13)]
+
+
+def test_restart_after_a_closed_replay_continues(spark, odd_dir, scratch):
+    """A replay closed at its end, then more messages: later batches are added, closed ones kept."""
+    from trendwell.sources.tables import read_messages
+
+    log = read_messages(spark, odd_dir).where(F.col("topic") == "trends_in")
+    cut = "2026-03-03 12:00:00"
+    landed = f"{scratch}/topic"
+    log.where(F.col("arrival_ts") < F.lit(cut).cast("timestamp")).coalesce(1).write.mode("append").parquet(landed)
+    folders = ingest.IngestFolders(f"{scratch}/ingest")
+    topic = Topic("trends_in", path=landed)
+    ingest.ingest_trend(spark, topic, folders, max_files_per_trigger=1)
+    first = ingest.trend_tables(spark, folders).count()
+    log.where(F.col("arrival_ts") >= F.lit(cut).cast("timestamp")).coalesce(1).write.mode("append").parquet(landed)
+    ingest.ingest_trend(spark, topic, folders, max_files_per_trigger=1)
+    rows = ingest.trend_tables(spark, folders)
+    assert rows.count() > first
+    # the cut lies on a batch boundary, so every batch is complete in one of the two runs
+    assert sorted(rows.collect()) == _batch_trend_rows(spark, odd_dir)

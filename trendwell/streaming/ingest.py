@@ -142,9 +142,42 @@ def _write(rows: DataFrame, path: str, tag: str) -> None:
     write_partitioned(tagged, path, PARTITIONS)
 
 
+# Micro-batches whose progress rows share one folder of the progress table.
+PROGRESS_GROUP = 100
+
+
+def _progress_group(tag: str) -> str:
+    """The progress folder of a run: a block of epochs, or the folder of end-of-replay closes."""
+    return "flush" if tag.startswith("f") else f"{int(tag[1:]) // PROGRESS_GROUP:012d}"
+
+
 def _closed_before(spark: SparkSession, folders: IngestFolders, tag: str) -> datetime | None:
-    """The newest batch time closed by any run other than ``tag``."""
-    progress = _read_or_none(spark, folders.progress)
+    """The newest batch time closed by any run other than ``tag``.
+
+    Closed times only grow, so the newest is in the current or previous
+    block of epochs whenever either holds a close (or among end-of-replay
+    closes); only those folders are read then, and the whole table otherwise.
+    """
+    progress = None
+    if not tag.startswith("f"):
+        block = int(tag[1:]) // PROGRESS_GROUP
+        recent = ",".join(f"{b:012d}" for b in (block - 1, block) if b >= 0)
+        try:
+            progress = spark.read.option("basePath", folders.progress).parquet(
+                f"{folders.progress}/group={{{recent}}}"
+            ).select("run", "closed_upto")
+        except AnalysisException:
+            progress = None
+        if progress is not None and progress.where(F.col("run") != tag).isEmpty():
+            progress = None
+        if progress is not None:
+            try:
+                flushes = spark.read.option("basePath", folders.progress).parquet(f"{folders.progress}/group=flush")
+                progress = progress.unionByName(flushes.select("run", "closed_upto"))
+            except AnalysisException:
+                pass
+    if progress is None:
+        progress = _read_or_none(spark, folders.progress)
     if progress is None:
         return None
     value = progress.where(F.col("run") != tag).agg(F.max("closed_upto")).first()[0]
@@ -218,8 +251,8 @@ def _close(spark: SparkSession, folders: IngestFolders, tag: str, after: datetim
     for part in parts[1:]:
         final = final.unionByName(part)
     _write(final, folders.summaries, tag)
-    progress = spark.createDataFrame([(tag, upto)], "run string, closed_upto timestamp")
-    write_partitioned(progress, folders.progress, ["run"])
+    progress = spark.createDataFrame([(_progress_group(tag), tag, upto)], "group string, run string, closed_upto timestamp")
+    write_partitioned(progress, folders.progress, ["group", "run"])
 
 
 def _epoch_handler(folders: IngestFolders, partials: Callable[[DataFrame], DataFrame], finishers: dict[str, Finisher],
