@@ -4,12 +4,12 @@ hourly AS (
 ),
 based AS (
     SELECT h.hour_start, h.hashtag, h.posts,
-           coalesce((SELECT sum(p.posts) FROM hourly p
-                     WHERE p.hashtag = h.hashtag
-                       AND p.hour_start BETWEEN h.hour_start - INTERVAL 24 HOUR AND h.hour_start - INTERVAL 1 HOUR), 0) / 24.0
-               AS baseline
+           CAST(coalesce((SELECT sum(p.posts) FROM hourly p
+                          WHERE p.hashtag = h.hashtag
+                            AND p.hour_start BETWEEN h.hour_start - INTERVAL 24 HOUR AND h.hour_start - INTERVAL 1 HOUR), 0)
+                AS DOUBLE) / 24.0 AS baseline
     FROM hourly h
 )
-SELECT hour_start, hashtag, posts, baseline, CASE WHEN baseline > 0 THEN posts / baseline END AS ratio
+SELECT hour_start, hashtag, posts, baseline, CASE WHEN baseline > 0 THEN CAST(posts AS DOUBLE) / baseline END AS ratio
 FROM based
 WHERE posts >= 5 AND (baseline = 0 OR posts / baseline >= 3.0)

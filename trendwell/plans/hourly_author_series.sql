@@ -16,5 +16,5 @@ ranked AS (
 top AS (
     SELECT * FROM ranked WHERE rank <= 10
 )
-SELECT as_of, rank, screen_name, total, total * 100.0 / sum(total) OVER (PARTITION BY as_of) AS pct
+SELECT as_of, rank, screen_name, total, CAST(total AS DOUBLE) * 100.0 / CAST(sum(total) OVER (PARTITION BY as_of) AS DOUBLE) AS pct
 FROM top

@@ -6,6 +6,6 @@ WITH totals AS (
     ORDER BY total DESC, screen_name
     LIMIT 10
 )
-SELECT screen_name, total, total * 100.0 / sum(total) OVER () AS pct, screen_name || ':  ' || total AS legend
+SELECT screen_name, total, CAST(total AS DOUBLE) * 100.0 / CAST(sum(total) OVER () AS DOUBLE) AS pct, screen_name || ':  ' || total AS legend
 FROM totals
 ORDER BY total DESC, screen_name

@@ -8,6 +8,6 @@ totals AS (
     ORDER BY total DESC, hashtag
     LIMIT 10
 )
-SELECT hashtag, total, total * 100.0 / sum(total) OVER () AS pct, hashtag || ':  ' || total AS legend
+SELECT hashtag, total, CAST(total AS DOUBLE) * 100.0 / CAST(sum(total) OVER () AS DOUBLE) AS pct, hashtag || ':  ' || total AS legend
 FROM totals
 ORDER BY total DESC, hashtag

@@ -8,6 +8,6 @@ totals AS (
     ORDER BY total DESC, keyword
     LIMIT 10
 )
-SELECT keyword, total, total * 100.0 / sum(total) OVER () AS pct, keyword || ':  ' || total AS legend
+SELECT keyword, total, CAST(total AS DOUBLE) * 100.0 / CAST(sum(total) OVER () AS DOUBLE) AS pct, keyword || ':  ' || total AS legend
 FROM totals
 ORDER BY total DESC, keyword
