@@ -113,3 +113,29 @@ def test_restart_after_a_closed_replay_continues(spark, odd_dir, scratch):
     assert rows.count() > first
     # the cut lies on a batch boundary, so every batch is complete in one of the two runs
     assert sorted(rows.collect()) == _batch_trend_rows(spark, odd_dir)
+
+
+def test_event_time_windows_close_behind_the_watermark(spark, scratch):
+    import json
+
+    from trendwell.streaming import event_time
+
+    def tweet(seq, created, tag):
+        # made-up post with the endpoint's created_at format
+        doc = {"created_at": f"Fri May 12 {created} +0000 2017", "text": "x", "entities": {"hashtags": [{"text": tag}]}}
+        return (seq, "10:50:00", json.dumps(doc, indent=6))
+
+    landed = f"{scratch}/topic"
+    parts = [
+        [tweet(1, "10:01:00", "Alpha"), tweet(2, "10:09:59", "Alpha"), tweet(3, "10:15:00", "Bravo"), tweet(4, "10:25:00", "Alpha")],
+        [tweet(5, "10:41:00", "Bravo")],
+        [tweet(6, "10:05:00", "Alpha"), tweet(7, "10:42:00", "Alpha")],
+    ]
+    for rows in parts:
+        messages(spark, rows, topics=("trends_in",)).coalesce(1).write.mode("append").parquet(landed)
+    out = f"{scratch}/event"
+    event_time.run_event_time_counts(spark, Topic("trends_in", path=landed), out, max_files_per_trigger=1)
+    got = sorted((str(r["window_start"])[11:16], r["hashtag"], r["posts"]) for r in spark.read.parquet(f"{out}/counts").collect())
+    # the 10:41 post moves the watermark to 10:31: windows up to 10:30 close, the late 10:05 post is dropped,
+    # and the 10:40 window stays open when the input ends
+    assert got == [("10:00", "Alpha", 2), ("10:10", "Bravo", 1), ("10:20", "Alpha", 1)]

@@ -35,9 +35,9 @@ def event_time_counts(stream: DataFrame, window: str = WINDOW, lateness: str = L
 
 
 def run_event_time_counts(spark: SparkSession, topic: Topic, out_dir: str, available_now: bool = True,
-                          window: str = WINDOW, lateness: str = LATENESS):
+                          window: str = WINDOW, lateness: str = LATENESS, max_files_per_trigger: int | None = None):
     """Append closed windows to a Parquet table under ``out_dir``."""
-    counts = event_time_counts(read_topic_stream(spark, topic), window, lateness)
+    counts = event_time_counts(read_topic_stream(spark, topic, max_files_per_trigger), window, lateness)
     writer = (
         counts.writeStream.format("parquet").outputMode("append")
         .option("path", f"{out_dir.rstrip('/')}/counts")
