@@ -106,6 +106,7 @@ def _session(name: str) -> SparkSession:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Run one command given on the command line."""
     args = _parser().parse_args(argv)
     spark = _session(f"trendwell-{args.command}")
     if args.command == "report":

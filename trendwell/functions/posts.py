@@ -61,6 +61,7 @@ def object_of(value: Column, parsed: Column) -> Column:
 
 
 def json_type(v: Column) -> Column:
+    """The JSON type of a variant, as Spark names it ('STRING', 'BIGINT', 'OBJECT<...>', ...)."""
     return F.schema_of_variant(v)
 
 
@@ -90,6 +91,7 @@ def message_kind(parsed: Column) -> Column:
 
 
 def is_post(parsed: Column) -> Column:
+    """True for an object with neither a 'delete' nor a 'limit' key."""
     return is_object(parsed) & ~has_key(parsed, "delete") & ~has_key(parsed, "limit")
 
 
@@ -120,6 +122,7 @@ def post_text(parsed: Column) -> Column:
 
 
 def post_lang(parsed: Column) -> Column:
+    """Top-level ``lang`` when it is a JSON string."""
     return as_string(parsed["lang"])
 
 

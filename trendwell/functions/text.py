@@ -39,4 +39,5 @@ def is_stop_word(token: Column, stop_words: Iterable[str] = STOP_WORDS) -> Colum
 
 
 def not_stop_word(token: Column, stop_words: Iterable[str] = STOP_WORDS) -> Column:
+    """True where ``token`` is not a stop word."""
     return ~is_stop_word(token, stop_words)

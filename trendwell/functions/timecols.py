@@ -28,6 +28,7 @@ def window_end(ts: Column, seconds: int = BATCH_SECONDS) -> Column:
 
 
 def window_start(ts: Column, seconds: int) -> Column:
+    """Start of the epoch-aligned window of ``seconds`` holding ``ts``."""
     return F.timestamp_micros(_floor_micros(ts, seconds * MICROS_PER_SECOND))
 
 

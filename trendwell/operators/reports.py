@@ -30,10 +30,12 @@ def trailing_range(df: DataFrame, as_of: str | datetime, lookback: timedelta, tz
 
 
 def sum_totals(df: DataFrame, key: str) -> DataFrame:
+    """``key, total``: stored per-batch totals summed per key."""
     return df.groupBy(key).agg(F.sum("total").cast("bigint").alias("total"))
 
 
 def count_rows(df: DataFrame, key: str) -> DataFrame:
+    """``key, total``: rows per non-null key."""
     return df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("total"))
 
 

@@ -44,6 +44,7 @@ def distinct_authors_hourly(messages: DataFrame, rsd: float = DISTINCT_RSD) -> D
 
 
 def approx_distinct_authors_hourly(spark: SparkSession, root: str, rsd: float = DISTINCT_RSD) -> DataFrame:
+    """Estimated distinct authors per topic and arrival hour of the log in ``root``."""
     return distinct_authors_hourly(read_messages(spark, root), rsd)
 
 
@@ -109,4 +110,5 @@ def text_length_quantiles(messages: DataFrame, accuracy: int = QUANTILE_ACCURACY
 
 
 def approx_text_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Post-length count and quantiles per language of the log in ``root``."""
     return text_length_quantiles(read_messages(spark, root))

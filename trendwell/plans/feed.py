@@ -47,6 +47,7 @@ def deleted_statuses(feed: DataFrame) -> DataFrame:
 
 
 def deleted_status_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered statuses that a delete delivery withdraws, from the feed in ``root``."""
     return deleted_statuses(read_feed(spark, root))
 
 
@@ -68,6 +69,7 @@ def duplicate_statuses(feed: DataFrame) -> DataFrame:
 
 
 def duplicate_status_report(spark: SparkSession, root: str) -> DataFrame:
+    """Statuses the feed in ``root`` delivered more than once."""
     return duplicate_statuses(read_feed(spark, root))
 
 
@@ -83,10 +85,12 @@ def renamed_accounts(feed: DataFrame) -> DataFrame:
 
 
 def author_name_case_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts of the feed in ``root`` seen under several screen names."""
     return renamed_accounts(read_feed(spark, root))
 
 
 def tick_end(ts: Column, tick_seconds: int) -> Column:
+    """End of the epoch-aligned relay tick holding ``ts``."""
     return window_end(ts, tick_seconds)
 
 
@@ -112,6 +116,7 @@ def tick_overflow(feed: DataFrame, tick_seconds: int = TREND_TICK_SECONDS, cap:
 
 
 def feed_tick_overflow(spark: SparkSession, root: str, tick_seconds: int = TREND_TICK_SECONDS, cap: int = TICK_CAP) -> DataFrame:
+    """What the per-tick cap forwards and drops, per tick of the feed in ``root``."""
     return tick_overflow(read_feed(spark, root), tick_seconds, cap)
 
 
@@ -150,9 +155,11 @@ def relay_messages(feed: DataFrame, topic: str, tick_seconds: int, cap: int = TI
 
 
 def relay_trend_feed(spark: SparkSession, root: str, cap: int = TICK_CAP) -> DataFrame:
+    """The messages relayed to topic trends_in: each 600-second tick's first deliveries, encoded."""
     return relay_messages(read_feed(spark, root), "trends_in", TREND_TICK_SECONDS, cap)
 
 
 def relay_people_feed(spark: SparkSession, root: str, cap: int = TICK_CAP) -> DataFrame:
+    """The messages relayed to topic people_in: each 300-second tick's first deliveries, encoded."""
     return relay_messages(read_feed(spark, root), "people_in", PEOPLE_TICK_SECONDS, cap)
 

@@ -146,6 +146,7 @@ def migrated_summaries(spark: SparkSession, root: str) -> DataFrame:
 
 
 def migrate_stored_summaries(spark: SparkSession, root: str) -> DataFrame:
+    """The four old summary tables of ``root`` in the new layout, retry copies removed."""
     return migrated_summaries(spark, root)
 
 
@@ -246,6 +247,7 @@ def batch_gaps(times: DataFrame, step_seconds: int = 30) -> DataFrame:
 
 
 def batch_gap_report(spark: SparkSession, root: str) -> DataFrame:
+    """Spans without any stored batch in each old summary table of ``root``."""
     return batch_gaps(_table_batches(spark, root))
 
 
@@ -312,18 +314,22 @@ def hourly_series(totals_per_batch: DataFrame, key: str, lookback: timedelta, k:
 
 
 def hourly_hashtag_series(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The trending-hashtag report for every whole hour of stored history."""
     return hourly_series(stored_counts(spark, root, "stored_hashtag_counts"), "hashtag", HOUR, k)
 
 
 def hourly_keyword_series(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The trending-keyword report for every whole hour of stored history."""
     return hourly_series(stored_counts(spark, root, "stored_keyword_counts"), "keyword", HOUR, k)
 
 
 def hourly_author_series(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The top-author report (12-hour lookback) for every whole hour of stored history."""
     return hourly_series(stored_authors(spark, root), "screen_name", TWELVE_HOURS, k, measure="rows")
 
 
 def hourly_watch_series(spark: SparkSession, root: str) -> DataFrame:
+    """The watched-word report (batches containing each word) for every whole hour of stored history."""
     return hourly_series(stored_counts(spark, root, "stored_watch_counts"), "keyword", HOUR, None, measure="batches")
 
 

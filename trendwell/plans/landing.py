@@ -121,6 +121,7 @@ def message_kinds(messages: DataFrame) -> DataFrame:
 
 
 def message_kind_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Messages and redeliveries per arrival hour, topic and kind for the log in ``root``."""
     return message_kinds(read_messages(spark, root))
 
 
@@ -131,6 +132,7 @@ def redeliveries(messages: DataFrame) -> DataFrame:
 
 
 def redelivered_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Messages of the log in ``root`` landed more than once."""
     return redeliveries(read_messages(spark, root))
 
 
@@ -143,6 +145,7 @@ def tokens_of_posts(messages: DataFrame) -> DataFrame:
 
 
 def post_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Every token occurrence of every post text of the log in ``root``."""
     return tokens_of_posts(read_messages(spark, root))
 
 
@@ -166,6 +169,7 @@ def batch_load(messages: DataFrame) -> DataFrame:
 
 
 def posts_per_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Messages and usable posts per batch and topic of the log in ``root``."""
     return batch_load(read_messages(spark, root))
 
 
@@ -198,6 +202,7 @@ def delete_matches(messages: DataFrame) -> DataFrame:
 
 
 def apply_delete_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Posts of the log in ``root`` that a delete notice withdraws."""
     return delete_matches(read_messages(spark, root))
 
 
@@ -238,4 +243,5 @@ def lateness(messages: DataFrame) -> DataFrame:
 
 
 def late_post_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Post lateness per arrival hour for the log in ``root``."""
     return lateness(read_messages(spark, root))

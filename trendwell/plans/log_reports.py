@@ -59,11 +59,13 @@ def cap_loss(counts: DataFrame, key: str, k: int = 50) -> DataFrame:
 
 
 def hashtag_cap_loss(spark: SparkSession, root: str, k: int = 50) -> DataFrame:
+    """Hashtags whose total the 50-per-batch cap understates, over the whole log in ``root``."""
     counts = count_per_batch(M.hashtag_posts(read_messages(spark, root)), "hashtag")
     return cap_loss(counts, "hashtag", k)
 
 
 def keyword_cap_loss(spark: SparkSession, root: str, k: int = 50, stop_words: Iterable[str] = STOP_WORDS) -> DataFrame:
+    """Keywords whose total the 50-per-batch cap understates, over the whole log in ``root``."""
     texts = M.text_posts(read_messages(spark, root), M.TRENDS_TOPIC)
     counts = count_per_batch(keyword_tokens(texts, ["batch_ts"], stop_words), "keyword")
     return cap_loss(counts, "keyword", k)

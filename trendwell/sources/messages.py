@@ -66,6 +66,7 @@ def rows_where(condition: Column, **fields: Column) -> Column:
 
 
 def msg() -> Column:
+    """The decoded message column added by ``decode``."""
     return F.col("msg")
 
 

@@ -16,6 +16,7 @@ from trendwell.session import work_root
 
 
 def with_batch_date(df: DataFrame, ts: str = "batch_ts") -> DataFrame:
+    """Add ``batch_date``, the UTC date of ``ts``."""
     return df.withColumn("batch_date", utc_date(F.col(ts)))
 
 
@@ -67,6 +68,7 @@ def replace_batches(spark: SparkSession, path: str, new_rows: DataFrame, keys: t
 
 
 def read_summary(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """A stored table, with partition columns read from its folder names."""
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)

@@ -33,10 +33,12 @@ OLD_SUMMARY_SCHEMAS = {
 
 
 def table_path(root: str, name: str) -> str:
+    """The dataset of table ``name`` in data folder ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, root: str, name: str, schema: str | None = None) -> DataFrame:
+    """Table ``name`` of data folder ``root``, with a declared schema when given."""
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
@@ -44,12 +46,15 @@ def read_table(spark: SparkSession, root: str, name: str, schema: str | None = N
 
 
 def read_messages(spark: SparkSession, root: str) -> DataFrame:
+    """The landed topic log."""
     return read_table(spark, root, "stream_messages", MESSAGES_SCHEMA)
 
 
 def read_feed(spark: SparkSession, root: str) -> DataFrame:
+    """The landed deliveries of the sample endpoint."""
     return read_table(spark, root, "feed_statuses", FEED_SCHEMA)
 
 
 def read_old_summary(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """One of the summary tables written by the earlier consumers."""
     return read_table(spark, root, name, OLD_SUMMARY_SCHEMAS[name])

@@ -48,8 +48,10 @@ def relay_feed(spark: SparkSession, feed: DataFrame, topic: Topic, tick_seconds:
 
 
 def relay_trend(spark: SparkSession, root: str, topic: Topic, include_last_tick: bool = False) -> None:
+    """Relay the feed in ``root`` to topic trends_in, 600-second ticks."""
     relay_feed(spark, read_feed(spark, root), topic, TREND_TICK_SECONDS, include_last_tick=include_last_tick)
 
 
 def relay_people(spark: SparkSession, root: str, topic: Topic, include_last_tick: bool = False) -> None:
+    """Relay the feed in ``root`` to topic people_in, 300-second ticks."""
     relay_feed(spark, read_feed(spark, root), topic, PEOPLE_TICK_SECONDS, include_last_tick=include_last_tick)
