@@ -75,3 +75,24 @@ def test_relay_resumes_without_repeats(spark, sf001, scratch):
     relay_feed(spark, all_feed, topic, 300, include_last_tick=True)
     published = [r["seq"] for r in spark.read.parquet(topic.path).select("seq").collect()]
     assert len(published) == len(set(published)) == all_feed.count()
+
+
+def test_relay_job_publishes_complete_ticks_once(spark, sf001, scratch):
+    from trendwell.streaming.relay import relay_trend
+
+    topic = Topic("trends_in", path=f"{scratch}/trends_in")
+    relay_trend(spark, sf001, topic)
+    relay_trend(spark, sf001, topic)
+    published = spark.read.parquet(topic.path)
+    seqs = [r["seq"] for r in published.select("seq").collect()]
+    assert len(seqs) == len(set(seqs))
+    newest = read_feed(spark, sf001).agg(F.max("received_ts")).first()[0]
+    assert published.where(F.col("tick_end") > F.lit(newest)).count() == 0
+    assert published.count() + feed.relay_trend_feed(spark, sf001).where(F.col("tick_end") > F.lit(newest)).count() == \
+        read_feed(spark, sf001).count()
+
+
+def test_status_purge_list_is_written(spark, sf001, scratch):
+    feed.write_status_purge(spark, sf001, f"{scratch}/purge")
+    written = spark.read.parquet(f"{scratch}/purge")
+    assert sorted(written.collect()) == sorted(feed.deleted_status_matches(spark, sf001).collect())

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendwell.functions.stopwords import STOP_WORDS
-from trendwell.functions.text import WATCH_WORDS, token_array
+from trendwell.functions.text import WATCH_WORDS, not_stop_word, token_array
 
 
 def explode_tokens(texts: DataFrame, keep: Iterable[str] = (), with_position: bool = False) -> DataFrame:
@@ -25,7 +25,7 @@ def explode_tokens(texts: DataFrame, keep: Iterable[str] = (), with_position: bo
 def keyword_tokens(texts: DataFrame, keep: Iterable[str] = (), stop_words: Iterable[str] = STOP_WORDS) -> DataFrame:
     """Tokens that are not stop words, as column ``keyword``."""
     tokens = explode_tokens(texts, keep)
-    return tokens.where(~F.col("token").isin(list(stop_words))).withColumnRenamed("token", "keyword")
+    return tokens.where(not_stop_word(F.col("token"), stop_words)).withColumnRenamed("token", "keyword")
 
 
 def watch_tokens(texts: DataFrame, keep: Iterable[str] = (), terms: Iterable[str] = WATCH_WORDS) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendwell.functions.stopwords import STOP_WORDS
-from trendwell.functions.text import WATCH_WORDS, token_array
+from trendwell.functions.text import WATCH_WORDS, not_stop_word, token_array
 from trendwell.operators.summaries import count_per_batch, first_n_per_batch, top_k_per_batch, top_k_per_group
 from trendwell.operators.tokens import keyword_tokens, watch_tokens
 from trendwell.sources import messages as M
@@ -84,7 +84,7 @@ def trend_summaries_of(posts: DataFrame, k: int | None = 50, stop_words: Iterabl
     tokens = F.transform(F.coalesce(token_array(F.col("text")), F.array()),
                          lambda t: F.struct(F.lit("keyword").alias("summary"), t.alias("term")))
     terms = posts.select("batch_ts", F.inline(F.concat(hashtag, tokens)))
-    terms = terms.where((F.col("summary") == "hashtag") | ~F.col("term").isin(list(stop_words)))
+    terms = terms.where((F.col("summary") == "hashtag") | not_stop_word(F.col("term"), stop_words))
     counts = terms.groupBy("summary", "term", "batch_ts").agg(F.count(F.lit(1)).alias("total"))
     capped = top_k_per_group(counts, ["summary", "batch_ts"], [F.col("total").desc(), F.col("term").asc()], k)
     return capped.select("summary", "term", "batch_ts", "total")
