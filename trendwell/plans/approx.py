@@ -8,15 +8,18 @@ shuffle, so memory per task stays bounded whatever the data size or skew.
 * heavy hitters: the frequent-items sketch of ``approx_top_k``, whose count
   error is at most 3.5 / (map size) of the stream length, the map size being
   the power of two at or above ``max_items / 0.75``;
-* length quantiles: the Greenwald-Khanna summary of ``percentile_approx``,
-  whose rank error is at most n / accuracy.
+* length quantiles: KLL sketches (``kll_sketch_agg_bigint``), merged per
+  language.
+
+Sketches are built per hash bucket of the item, so the final merge of a
+large group is spread over many tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendwell.functions import posts as P
@@ -28,8 +31,27 @@ from trendwell.sources.tables import read_messages
 
 # Relative standard deviation of the distinct-count sketches.
 DISTINCT_RSD = 0.01
-# Accuracy of the quantile summary: rank error at most n / accuracy.
-QUANTILE_ACCURACY = 10_000
+# Accuracy parameter of the quantile sketches (KLL); rank error about 1.65 / k ** 0.9.
+KLL_K = 1000
+# Sketches are built per hash bucket of the item (or post), so each group's
+# final merge is spread over this many tasks instead of one.
+BUCKETS = 64
+
+
+def _bucket(col: str, buckets: int = BUCKETS):
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).alias("bucket")
+
+
+def distinct_per_group(items: DataFrame, groups: list[str], item: str, rsd: float = DISTINCT_RSD,
+                       buckets: int = BUCKETS) -> DataFrame:
+    """``groups..., est``: estimated distinct ``item`` values per group.
+
+    Items are split by hash into ``buckets`` disjoint sets; a HyperLogLog++
+    sketch counts each set and the group's estimate is the sum, so no single
+    task merges the sketches of a whole group.
+    """
+    per_bucket = items.groupBy(*groups, _bucket(item, buckets)).agg(F.approx_count_distinct(item, rsd).alias("d"))
+    return per_bucket.groupBy(*groups).agg(F.sum("d").cast("double").alias("est"))
 
 
 def distinct_authors_hourly(messages: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -38,9 +60,7 @@ def distinct_authors_hourly(messages: DataFrame, rsd: float = DISTINCT_RSD) -> D
     A repeated message adds no new name, so copies need no removal.
     """
     authors = M.author_posts(messages, None, keep=("topic", "hour_start"), dedupe=False)
-    return authors.groupBy("topic", "hour_start").agg(
-        F.approx_count_distinct("screen_name", rsd).cast("double").alias("est_authors")
-    )
+    return distinct_per_group(authors, ["topic", "hour_start"], "screen_name", rsd).withColumnRenamed("est", "est_authors")
 
 
 def approx_distinct_authors_hourly(spark: SparkSession, root: str, rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -51,26 +71,31 @@ def approx_distinct_authors_hourly(spark: SparkSession, root: str, rsd: float =
 def approx_distinct_hashtags_daily(spark: SparkSession, root: str, rsd: float = DISTINCT_RSD) -> DataFrame:
     """``day, est_hashtags``: estimated distinct first hashtags per UTC day on the trends topic."""
     tags = M.hashtag_posts(read_messages(spark, root), keep=("arrival_ts",), dedupe=False)
-    return tags.groupBy(utc_date(F.col("arrival_ts")).alias("day")).agg(
-        F.approx_count_distinct("hashtag", rsd).cast("double").alias("est_hashtags")
-    )
+    tags = tags.select(utc_date(F.col("arrival_ts")).alias("day"), "hashtag")
+    return distinct_per_group(tags, ["day"], "hashtag", rsd).withColumnRenamed("est", "est_hashtags")
 
 
-def heavy_hitters(items: DataFrame, item: str, support: float, max_items: int, name: str) -> DataFrame:
+def heavy_hitters(items: DataFrame, item: str, support: float, max_items: int, name: str,
+                  buckets: int = BUCKETS) -> DataFrame:
     """``<item>, <name>``: items whose estimated count reaches ``support`` of the stream length.
 
-    One pass builds a frequent-items sketch of at most ``max_items`` entries
-    per task and counts the stream length.  With the sketch's error bound e,
-    every item of true share >= ``support`` + e is reported and none of true
-    share < ``support`` - e.
+    Items are split by hash into ``buckets`` disjoint streams; one pass builds,
+    per bucket, a frequent-items sketch of at most ``max_items`` entries per
+    task and counts the bucket's length.  A bucket's count errors are bounded
+    by its own length, at most the whole stream's, so with the sketch's error
+    bound e every item of true share >= ``support`` + e is reported and none
+    of true share < ``support`` - e.  At most 1 / ``support`` items of a
+    bucket can reach the threshold, so each bucket keeps that many.
     """
     k = int(1.0 / support) + 1
-    sketch = items.agg(
+    sketches = items.groupBy(_bucket(item, buckets)).agg(
         F.count(F.lit(1)).alias("n"),
         F.expr(f"approx_top_k({item}, {k}, {max_items})").alias("top"),
     )
-    return sketch.select("n", F.explode("top").alias("e")).where(
-        F.col("e.count") >= F.col("n") * F.lit(support)
+    # one row per bucket: the stream length is their sum
+    with_total = sketches.withColumn("total", F.sum("n").over(Window.partitionBy()))
+    return with_total.select("total", F.explode("top").alias("e")).where(
+        F.col("e.count") >= F.col("total") * F.lit(support)
     ).select(F.col("e.item").alias(item), F.col("e.count").cast("double").alias(name))
 
 
@@ -95,17 +120,28 @@ def approx_heavy_keywords(spark: SparkSession, root: str, stop_words: Iterable[s
     return heavy_hitters(tokens, "keyword", 0.0015, 49_152, "est_occurrences")
 
 
-def text_length_quantiles(messages: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
-    """``lang, posts, p50, p90, p99``: text length in code points per language (null is a group)."""
+def text_length_quantiles(messages: DataFrame, k: int = KLL_K, buckets: int = BUCKETS) -> DataFrame:
+    """``lang, posts, p50, p90, p99``: text length in code points per language (null is a group).
+
+    KLL sketches are built per language and hash bucket of the post, then
+    merged per language (at most ``buckets`` sketches each); a KLL quantile
+    is always one of the lengths seen.
+    """
     decoded = M.decode(messages)
     m = M.msg()
     texts = M.once_per_seq(
         decoded.select("seq", M.rows_where(P.post_text(m).isNotNull(), length=F.length(P.post_text(m)), lang=P.post_lang(m)))
     )
-    q = F.percentile_approx("length", [0.5, 0.9, 0.99], accuracy)
-    return texts.groupBy("lang").agg(F.count(F.lit(1)).alias("posts"), q.alias("q")).select(
+    per_bucket = texts.groupBy("lang", _bucket("seq", buckets)).agg(
+        F.count(F.lit(1)).alias("n"), F.kll_sketch_agg_bigint(F.col("length").cast("bigint"), k).alias("sketch")
+    )
+    merged = per_bucket.groupBy("lang").agg(
+        F.sum("n").cast("bigint").alias("posts"), F.kll_merge_agg_bigint("sketch").alias("sketch")
+    )
+    q = F.kll_sketch_get_quantile_bigint("sketch", F.array(F.lit(0.5), F.lit(0.9), F.lit(0.99)))
+    return merged.select(
         "lang", "posts",
-        F.col("q")[0].cast("int").alias("p50"), F.col("q")[1].cast("int").alias("p90"), F.col("q")[2].cast("int").alias("p99"),
+        q[0].cast("int").alias("p50"), q[1].cast("int").alias("p90"), q[2].cast("int").alias("p99"),
     )
 
 
