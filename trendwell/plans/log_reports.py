@@ -95,7 +95,7 @@ def top_authors_uncapped(spark: SparkSession, root: str, as_of=LOG_AS_OF, tz: st
 
 def trending_hashtags_from_log(spark: SparkSession, root: str, as_of=LOG_AS_OF, tz: str = "UTC", k: int = 10,
                                batch_k: int = 50) -> DataFrame:
-    """Report A end to end: capped per-batch hashtag counts, then the trailing-hour top ten."""
+    """The trending-hashtag report end to end: capped per-batch hashtag counts, then the trailing-hour top ten."""
     messages, lower, upper = _period(read_messages(spark, root), as_of, HOUR, tz)
     counts = count_per_batch(_in_batches(M.hashtag_posts(messages), lower, upper), "hashtag")
     return ranked_report(sum_totals(top_k_per_batch(counts, "hashtag", batch_k), "hashtag"), "hashtag", k)
@@ -103,7 +103,7 @@ def trending_hashtags_from_log(spark: SparkSession, root: str, as_of=LOG_AS_OF,
 
 def trending_keywords_from_log(spark: SparkSession, root: str, as_of=LOG_AS_OF, tz: str = "UTC", k: int = 10,
                                batch_k: int = 50, stop_words: Iterable[str] = STOP_WORDS) -> DataFrame:
-    """Report B end to end: capped per-batch keyword counts, then the trailing-hour top ten."""
+    """The trending-keyword report end to end: capped per-batch keyword counts, then the trailing-hour top ten."""
     messages, lower, upper = _period(read_messages(spark, root), as_of, HOUR, tz)
     texts = _in_batches(M.text_posts(messages, M.TRENDS_TOPIC), lower, upper)
     counts = count_per_batch(keyword_tokens(texts, ["batch_ts"], stop_words), "keyword")
@@ -112,7 +112,7 @@ def trending_keywords_from_log(spark: SparkSession, root: str, as_of=LOG_AS_OF,
 
 def watchlist_report_from_log(spark: SparkSession, root: str, as_of=LOG_AS_OF, tz: str = "UTC",
                               terms: Iterable[str] = WATCH_WORDS) -> DataFrame:
-    """Report 5 end to end: per watched word, the trailing hour's batches in which it occurred."""
+    """The watched-word report end to end: per watched word, the trailing hour's batches in which it occurred."""
     messages, lower, upper = _period(read_messages(spark, root), as_of, HOUR, tz)
     texts = _in_batches(M.text_posts(messages, M.PEOPLE_TOPIC), lower, upper)
     batches = watch_tokens(texts, ["batch_ts"], terms).select("keyword", "batch_ts").distinct()
@@ -121,7 +121,7 @@ def watchlist_report_from_log(spark: SparkSession, root: str, as_of=LOG_AS_OF, t
 
 def top_authors_from_log(spark: SparkSession, root: str, as_of=LOG_AS_OF, tz: str = "UTC", k: int = 10,
                          batch_n: int = 50) -> DataFrame:
-    """Report C end to end: a 50-post sample per batch, then the trailing 12 hours' top ten."""
+    """The top-author report end to end: a 50-post sample per batch, then the trailing 12 hours' top ten."""
     messages, lower, upper = _period(read_messages(spark, root), as_of, TWELVE_HOURS, tz)
     sample = first_n_per_batch(_in_batches(M.author_posts(messages), lower, upper), batch_n)
     return ranked_report(count_rows(sample, "screen_name"), "screen_name", k)
