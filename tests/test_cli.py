@@ -19,3 +19,11 @@ def test_report_prints(spark, sf001, capsys):
 
 def test_every_job_is_known():
     assert {"hashtag_batches", "hashtag_bursts", "rolling_hashtag_leaders", "relay_trend_feed"} <= set(cli.JOBS)
+
+
+def test_relay_command_publishes_the_feed(spark, sf001, scratch):
+    cli.main(["relay", "people_in", "--data", sf001, "--out", f"{scratch}/people_in", "--include-last-tick"])
+    from trendwell.plans import feed
+
+    published = sorted(r["seq"] for r in spark.read.parquet(f"{scratch}/people_in").select("seq").collect())
+    assert published == sorted(r["seq"] for r in feed.relay_people_feed(spark, sf001).select("seq").collect())

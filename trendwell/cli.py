@@ -6,6 +6,7 @@ Examples::
     spark-submit trendwell/cli.py query hashtag_hourly_counts --data s3://bucket/landed --out s3://bucket/hourly
     spark-submit trendwell/cli.py land --data s3://bucket/landed --out s3://bucket/landing
     spark-submit trendwell/cli.py backfill --data s3://bucket/landed --out s3://bucket/summaries
+    spark-submit trendwell/cli.py relay trends_in --data s3://bucket/landed --out s3://bucket/topics/trends_in
     spark-submit trendwell/cli.py ingest trends_in --path s3://bucket/topic --out s3://bucket/ingest/trends
 
 ``report`` prints a report; ``query`` writes any job's result as Parquet.
@@ -28,6 +29,7 @@ from trendwell.session import configure
 from trendwell.sources.stored import write_table
 from trendwell.sources.topic import Topic
 from trendwell.streaming import ingest
+from trendwell.streaming import relay as relay_jobs
 
 REPORTS = {
     "trending_hashtags": history.report_trending_hashtags,
@@ -88,6 +90,13 @@ def _parser() -> argparse.ArgumentParser:
     fill.add_argument("--out", required=True)
     fill.add_argument("--posts", help="typed post table written by 'land'; skips parsing the log again")
 
+    relay = sub.add_parser("relay", help="relay the landed feed to a topic, resuming after the last published tick")
+    relay.add_argument("topic", choices=["trends_in", "people_in"])
+    relay.add_argument("--data", required=True)
+    relay.add_argument("--out", help="folder destination (offline)")
+    relay.add_argument("--servers", help="Kafka bootstrap servers")
+    relay.add_argument("--include-last-tick", action="store_true", help="also publish the tick still being received")
+
     consume = sub.add_parser("ingest", help="consume a topic into stored summaries")
     consume.add_argument("topic", choices=["trends_in", "people_in"])
     consume.add_argument("--out", required=True, help="folder for checkpoint, staging and tables")
@@ -117,6 +126,10 @@ def main(argv: list[str] | None = None) -> None:
         landing.land_log(spark, args.data, f"{args.out}/posts", f"{args.out}/quarantine")
     elif args.command == "backfill":
         backfill.backfill_summaries(spark, args.data, args.out, posts_path=args.posts)
+    elif args.command == "relay":
+        topic = Topic(args.topic, path=args.out, bootstrap_servers=args.servers)
+        run = relay_jobs.relay_trend if args.topic == "trends_in" else relay_jobs.relay_people
+        run(spark, args.data, topic, include_last_tick=args.include_last_tick)
     elif args.command == "ingest":
         topic = Topic(args.topic, path=args.path, bootstrap_servers=args.servers)
         run = ingest.ingest_trend if args.topic == "trends_in" else ingest.ingest_people
