@@ -68,3 +68,26 @@ def test_zone_moves_the_period(golden):
     lower, upper = report_bounds(GOLDEN_AS_OF, timedelta(hours=1), "America/Los_Angeles")
     assert (lower.hour, upper.hour) == (6, 7)
     assert history.trending_report(golden["hashtag"], "hashtag", GOLDEN_AS_OF, tz="America/Los_Angeles").count() == 0
+
+
+def test_hourly_series_boundaries(spark):
+    from datetime import datetime, timedelta
+
+    from pyspark.sql import functions as F
+
+    # made-up stored counts: one on the hour, one inside an hour
+    rows = [("Edge", "2017-05-12 14:00:00", 2), ("Mid", "2017-05-12 13:30:00", 1)]
+    counts = spark.createDataFrame(rows, "hashtag string, batch_ts string, total bigint").withColumn(
+        "batch_ts", F.col("batch_ts").cast("timestamp"))
+    series = history.hourly_series(counts, "hashtag", timedelta(hours=1), 10).collect()
+    got = sorted((r["as_of"], r["hashtag"], r["total"]) for r in series)
+
+    def at(hour):
+        return datetime(2017, 5, 12, hour)
+
+    assert got == [(at(14), "Edge", 2), (at(14), "Mid", 1), (at(15), "Edge", 2)]
+    twelve = history.hourly_series(counts, "hashtag", timedelta(hours=12), 10).collect()
+    edge_hours = sorted(r["as_of"] for r in twelve if r["hashtag"] == "Edge")
+    mid_hours = sorted(r["as_of"] for r in twelve if r["hashtag"] == "Mid")
+    assert edge_hours == [at(14) + timedelta(hours=i) for i in range(13)]
+    assert mid_hours == [at(14) + timedelta(hours=i) for i in range(12)]
