@@ -91,3 +91,28 @@ def test_hourly_series_boundaries(spark):
     mid_hours = sorted(r["as_of"] for r in twelve if r["hashtag"] == "Mid")
     assert edge_hours == [at(14) + timedelta(hours=i) for i in range(13)]
     assert mid_hours == [at(14) + timedelta(hours=i) for i in range(12)]
+
+
+def test_rolling_leaders_match_brute_force(spark):
+    import random
+    from datetime import datetime, timedelta
+
+    # made-up stored counts on a 30-second grid with gaps, ties and a lone first batch
+    rng = random.Random(7)
+    start = datetime(2017, 5, 12, 10, 0)
+    rows = []
+    for i in range(0, 400, 3):
+        t = start + timedelta(seconds=30 * i)
+        for tag in rng.sample(["Alpha", "Bravo", "Charlie", "Delta", "Echo"], rng.randint(1, 3)):
+            rows.append((tag, t, rng.randint(1, 4)))
+    counts = spark.createDataFrame(rows, "hashtag string, batch_ts timestamp, total bigint")
+    got = {r["batch_ts"]: (r["hashtag"], r["total"], r["runner_up_total"]) for r in history.rolling_leaders(counts).collect()}
+    expected = {}
+    for t in sorted({r[1] for r in rows}):
+        sums = {}
+        for tag, s, total in rows:
+            if t - timedelta(hours=1) <= s <= t:
+                sums[tag] = sums.get(tag, 0) + total
+        ranked = sorted(sums.items(), key=lambda kv: (-kv[1], kv[0]))
+        expected[t] = (ranked[0][0], ranked[0][1], ranked[1][1] if len(ranked) > 1 else None)
+    assert got == expected
