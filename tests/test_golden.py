@@ -116,3 +116,23 @@ def test_rolling_leaders_match_brute_force(spark):
         ranked = sorted(sums.items(), key=lambda kv: (-kv[1], kv[0]))
         expected[t] = (ranked[0][0], ranked[0][1], ranked[1][1] if len(ranked) > 1 else None)
     assert got == expected
+
+
+def test_batch_gaps_across_midnight(spark):
+    from datetime import datetime
+
+    # made-up batch times: a gap across midnight, a regular step, a lone batch in another table
+    rows = [
+        ("stored_hashtag_counts", datetime(2017, 5, 12, 23, 59, 0)),
+        ("stored_hashtag_counts", datetime(2017, 5, 12, 23, 59, 30)),
+        ("stored_hashtag_counts", datetime(2017, 5, 12, 23, 59, 30)),
+        ("stored_hashtag_counts", datetime(2017, 5, 13, 0, 2, 0)),
+        ("stored_hashtag_counts", datetime(2017, 5, 13, 0, 2, 43)),
+        ("stored_watch_counts", datetime(2017, 5, 12, 8, 0, 0)),
+    ]
+    times = spark.createDataFrame(rows, "table_name string, hora timestamp")
+    got = sorted(tuple(r) for r in history.batch_gaps(times).collect())
+    assert got == [
+        ("stored_hashtag_counts", datetime(2017, 5, 12, 23, 59, 30), datetime(2017, 5, 13, 0, 2, 0), 120),
+        ("stored_hashtag_counts", datetime(2017, 5, 13, 0, 2, 0), datetime(2017, 5, 13, 0, 2, 43), 13),
+    ]
