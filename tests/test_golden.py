@@ -136,3 +136,19 @@ def test_batch_gaps_across_midnight(spark):
         ("stored_hashtag_counts", datetime(2017, 5, 12, 23, 59, 30), datetime(2017, 5, 13, 0, 2, 0), 120),
         ("stored_hashtag_counts", datetime(2017, 5, 13, 0, 2, 0), datetime(2017, 5, 13, 0, 2, 43), 13),
     ]
+
+
+def test_merge_replaces_whole_batches(spark):
+    from datetime import datetime
+
+    t1, t2, t3 = datetime(2017, 5, 12, 10, 0, 30), datetime(2017, 5, 12, 10, 1, 0), datetime(2017, 5, 12, 10, 1, 30)
+    schema = "summary string, term string, batch_ts timestamp, total bigint"
+    # made-up stored history and recomputed batches
+    old = spark.createDataFrame([("hashtag", "Alpha", t1, 5), ("hashtag", "Bravo", t1, 4), ("hashtag", "Alpha", t2, 3),
+                                 ("keyword", "alpha", t1, 9)], schema)
+    new = spark.createDataFrame([("hashtag", "Charlie", t1, 7), ("hashtag", "Alpha", t3, 1)], schema)
+    merged = history.merge_batches(old, new)
+    expected = [("hashtag", "Alpha", t2, 3), ("hashtag", "Alpha", t3, 1), ("hashtag", "Charlie", t1, 7),
+                ("keyword", "alpha", t1, 9)]
+    assert sorted(tuple(r) for r in merged.collect()) == expected
+    assert sorted(tuple(r) for r in history.merge_batches(merged, new).collect()) == expected
