@@ -12,14 +12,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendwell.llm.work import broadcast_if_small, read_table, staged
+from trendwell.llm.work import broadcast_if_small, list_column, read_table, runs_by_length, staged
 
 ORDER = 4
 CODE_BITS = 15
-CHUNK_CHARS = 1 << 22
+CHUNK_CHARS = 1 << 20
 QUANTILES = (0.005, 0.995)
 MAX_BROADCAST_IDS = 2_000_000
 MAX_BROADCAST_NGRAMS = 4_000_000
@@ -92,10 +93,13 @@ def ngram_probabilities(counts: DataFrame, order: int = ORDER) -> DataFrame:
     return table.select("lang", "key", F.coalesce(p, "lower").alias("p"))
 
 
-@F.pandas_udf("keys array<long>, times array<int>")
-def _document_ngrams(texts: pd.Series) -> pd.DataFrame:
-    found = [np.unique(ngram_keys(t), return_counts=True) for t in texts]
-    return pd.DataFrame({"keys": [k for k, _ in found], "times": [n.astype(np.int32) for _, n in found]})
+def _ngram_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each document's different n-grams and how often they occur."""
+    for batch in batches:
+        for rows in runs_by_length(batch, "text", CHUNK_CHARS):
+            found = [np.unique(ngram_keys(t), return_counts=True) for t in rows.column("text").to_pylist()]
+            lists = list_column([k for k, _ in found], pa.int64()), list_column([n for _, n in found], pa.int32())
+            yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in ("doc_id", "lang", "trusted")), *lists], ["doc_id", "lang", "trusted", "keys", "times"])
 
 
 def judge_perplexity(docs: DataFrame, trusted_ids: DataFrame, quantiles: tuple[float, float] = QUANTILES) -> DataFrame:
@@ -111,7 +115,9 @@ def judge_perplexity(docs: DataFrame, trusted_ids: DataFrame, quantiles: tuple[f
     docs = docs.select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("lang")).join(broadcast_if_small(known, MAX_BROADCAST_IDS), "doc_id", "left")
     docs = docs.withColumn("trusted", F.coalesce("t", F.lit(False)))
     model = staged(ngram_probabilities(count_ngrams(docs)).select("lang", "key", F.log("p").alias("log_p")), "model")
-    parts = docs.select("doc_id", "lang", "trusted", _document_ngrams("text").alias("g")).select("doc_id", "lang", "trusted", F.inline(F.arrays_zip("g.keys", "g.times")))
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    parts = docs.select("doc_id", "lang", "trusted", "text").mapInArrow(_ngram_batches, f"doc_id {kind}, lang string, trusted boolean, keys array<long>, times array<int>")
+    parts = parts.select("doc_id", "lang", "trusted", F.inline(F.arrays_zip("keys", "times")))
     parts = parts.toDF("doc_id", "lang", "trusted", "key", "times").join(broadcast_if_small(model, MAX_BROADCAST_NGRAMS), ["lang", "key"])
     scored = parts.groupBy("doc_id", "lang", "trusted").agg(F.exp(-F.sum(F.col("times") * F.col("log_p")) / F.sum("times")).alias("perplexity"))
     empty = docs.where(F.coalesce(F.length("text"), F.lit(0)) == 0).select("doc_id", "lang", "trusted", F.lit(None).cast("double").alias("perplexity"))

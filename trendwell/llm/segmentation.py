@@ -17,12 +17,12 @@ from dataclasses import dataclass, field
 from math import exp, expm1, inf, log
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from trendwell.llm.work import read_table
+from trendwell.llm.work import list_column, read_table, runs_by_length
 
 SAMPLES = 2
 MAX_UNIT = 48
@@ -340,19 +340,25 @@ def sample_segmentations(docs: DataFrame, vocabulary: Vocabulary, k: int = SAMPL
     do not cross line ends, the start of a word, or ``MAX_UNIT`` characters without a space.
     """
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattices = Lattices(vocabulary)
         for batch in batches:
-            chunks = batch.text.str.len().cumsum() // CHUNK_CHARS
-            for _, rows in batch.groupby(chunks):
+            for rows in runs_by_length(batch, "text", CHUNK_CHARS):
                 if len(lattices) > MAX_CACHED_EDGES:
                     lattices = Lattices(vocabulary)
-                found = segment(lattices, rows.text.tolist(), rows.key.tolist(), k)
-                flat = [(i, n, ids.astype(np.int32), p, q) for i, own in zip(rows.doc_id, found) for n, (ids, p, q) in enumerate(own, 1)]
-                yield pd.DataFrame(flat, columns=["doc_id", "sample", "pieces", "log_p", "log_included"])
+                found = segment(lattices, rows.column("text").to_pylist(), rows.column("key").to_pylist(), k)
+                flat = [x for own in found for x in own]
+                sizes = [len(own) for own in found]
+                yield pa.RecordBatch.from_pydict({
+                    "doc_id": rows.column("doc_id").take(pa.array(np.repeat(np.arange(len(found)), sizes))),
+                    "sample": pa.array([n for size in sizes for n in range(1, size + 1)], pa.int32()),
+                    "pieces": list_column([x[0] for x in flat], pa.int32()),
+                    "log_p": pa.array([x[1] for x in flat], pa.float64()),
+                    "log_included": pa.array([x[2] for x in flat], pa.float64()),
+                })
 
     texts = docs.select("doc_id", F.coalesce("doc_id", F.lit(0)).cast("long").alias("key"), F.coalesce("text", F.lit("")).alias("text"))
-    return texts.mapInPandas(run, "doc_id long, sample int, pieces array<int>, log_p double, log_included double")
+    return texts.mapInArrow(run, "doc_id long, sample int, pieces array<int>, log_p double, log_included double")
 
 
 def document_segmentations(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
