@@ -12,6 +12,7 @@ from collections import Counter
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from trendwell.llm.work import read_table, staged
 
@@ -52,7 +53,7 @@ def measure(text: str | None) -> tuple[int, int, int, int, int]:
     )
 
 
-@F.pandas_udf(", ".join(f"{m} long" for m in MEASURES))
+@F.pandas_udf(T.StructType([T.StructField(m, T.LongType()) for m in MEASURES]))
 def _measures(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame([measure(t) for t in texts], columns=MEASURES, dtype="int64")
 

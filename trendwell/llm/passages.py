@@ -18,6 +18,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from trendwell.llm.work import broadcast_if_small, read_table, staged
 
@@ -61,7 +62,7 @@ def seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return found, at[first]
 
 
-@F.pandas_udf("seed array<long>, pos array<int>")
+@F.pandas_udf(T.StructType().add("seed", T.ArrayType(T.LongType())).add("pos", T.ArrayType(T.IntegerType())))
 def _text_seeds(texts: pd.Series) -> pd.DataFrame:
     found = [seeds(word_hashes(t)) for t in texts]
     return pd.DataFrame({"seed": [s.view(np.int64) for s, _ in found], "pos": [p.astype(np.int32) for _, p in found]})
@@ -148,12 +149,12 @@ def align(a: np.ndarray, b: np.ndarray, left: tuple[int, int], right: tuple[int,
     return more[0], more[1], share
 
 
-@F.pandas_udf("array<long>")
+@F.pandas_udf(T.ArrayType(T.LongType()))
 def _cut_words(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
     return pd.Series([word_hashes(t)[max(0, s - MARGIN) : e + MARGIN].view(np.int64) for t, s, e in zip(texts, starts, ends)])
 
 
-@F.pandas_udf("more_left int, more_right int, similarity double")
+@F.pandas_udf(T.StructType().add("more_left", T.IntegerType()).add("more_right", T.IntegerType()).add("similarity", T.DoubleType()))
 def _align(a: pd.Series, b: pd.Series, x0: pd.Series, x1: pd.Series, y0: pd.Series, y1: pd.Series) -> pd.DataFrame:
     out = []
     for u, v, s, e, t, f in zip(a, b, x0, x1, y0, y1):
@@ -217,7 +218,7 @@ def cut(text: str | None, starts: list[int] | None, ends: list[int] | None) -> s
     return "".join([*kept, text[done:]])
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _cut(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
     return pd.Series(list(map(cut, texts, starts, ends)), dtype=object)
 
