@@ -32,27 +32,25 @@ def test_micro_batches_and_restart_equal_batch(spark, odd_dir, scratch):
     _split_log(spark, odd_dir, landed, 3)
     folders = ingest.IngestFolders(f"{scratch}/ingest")
     topic = Topic("trends_in", path=landed)
-    # first run stops with batches still open; the restart resumes from the checkpoint
-    ingest.ingest_trend(spark, topic, folders, close_at_end=False, max_files_per_trigger=1)
-    _split_log(spark, odd_dir, f"{scratch}/more", 1)
+    ingest.ingest_trend(spark, topic, folders, max_files_per_trigger=1)
+    # the whole log again: every message is a redelivery
+    _split_log(spark, odd_dir, landed, 1)
     ingest.ingest_trend(spark, topic, folders, max_files_per_trigger=1)
     assert sorted(ingest.trend_tables(spark, folders).collect()) == _batch_trend_rows(spark, odd_dir)
 
 
 def test_repeated_micro_batch_changes_nothing(spark, scratch):
     folders = ingest.IngestFolders(f"{scratch}/ingest")
-    handle, finishers = ingest.people_consumer(folders, 50, ("swamp", "drain", "trump", "impeach"))
+    handle = ingest.people_consumer(folders, 50, ("swamp", "drain", "trump", "impeach"))
     batch = ingest.decoded_stream(messages(spark, GOLDEN, topics=("people_in",)))
     handle(batch, 0)
-    ingest.flush(spark, folders, finishers)
     first = sorted(ingest.people_tables(spark, folders).collect())
     handle(batch, 0)
-    ingest.flush(spark, folders, finishers)
     assert sorted(ingest.people_tables(spark, folders).collect()) == first
     assert len([r for r in first if r["summary"] == "author"]) == 8
 
 
-def test_messages_later_than_the_lateness_are_dropped(spark, scratch):
+def test_messages_may_arrive_at_any_time(spark, scratch):
     from fixtures import post
 
     landed = f"{scratch}/topic"
@@ -61,12 +59,11 @@ def test_messages_later_than_the_lateness_are_dropped(spark, scratch):
     messages(spark, first, topics=("people_in",)).coalesce(1).write.mode("append").parquet(landed)
     messages(spark, late, topics=("people_in",)).coalesce(1).write.mode("append").parquet(landed)
     folders = ingest.IngestFolders(f"{scratch}/ingest")
-    ingest.ingest_people(spark, Topic("people_in", path=landed), folders, lateness_seconds=300, max_files_per_trigger=1)
+    ingest.ingest_people(spark, Topic("people_in", path=landed), folders, max_files_per_trigger=1)
     watch = sorted((r["term"], str(r["batch_ts"]), r["total"]) for r in ingest.people_tables(spark, folders).collect()
                    if r["summary"] == "watch")
-    # the 10:00 batch closed when the 10:20 message arrived; the late 10:00 message misses it
-    assert watch == [("drain", "2017-05-12 10:20:30", 1), ("swamp", "2017-05-12 10:00:30", 1),
-                     ("swamp", "2017-05-12 10:20:30", 1)]
+    assert watch == [("drain", "2017-05-12 10:00:30", 1), ("drain", "2017-05-12 10:20:30", 1),
+                     ("swamp", "2017-05-12 10:00:30", 2), ("swamp", "2017-05-12 10:20:30", 1)]
 
 
 def test_live_batches_are_the_micro_batches(spark, scratch):
@@ -95,23 +92,22 @@ def test_live_batches_are_the_micro_batches(spark, scratch):
     assert authors == [(stamps[0], 11), (stamps[0], 12), (stamps[1], 13)]
 
 
-def test_restart_after_a_closed_replay_continues(spark, odd_dir, scratch):
-    """A replay closed at its end, then more messages: later batches are added, closed ones kept."""
+def test_restart_inside_a_batch_continues(spark, odd_dir, scratch):
+    """A replay that ends inside a 30-second batch, then the older half of the log: every batch is complete."""
     from trendwell.sources.tables import read_messages
 
     log = read_messages(spark, odd_dir).where(F.col("topic") == "trends_in")
-    cut = "2026-03-03 12:00:00"
+    cut = "2026-03-03 18:10:13"
     landed = f"{scratch}/topic"
-    log.where(F.col("arrival_ts") < F.lit(cut).cast("timestamp")).coalesce(1).write.mode("append").parquet(landed)
+    log.where(F.col("arrival_ts") >= F.lit(cut).cast("timestamp")).coalesce(1).write.mode("append").parquet(landed)
     folders = ingest.IngestFolders(f"{scratch}/ingest")
     topic = Topic("trends_in", path=landed)
     ingest.ingest_trend(spark, topic, folders, max_files_per_trigger=1)
     first = ingest.trend_tables(spark, folders).count()
-    log.where(F.col("arrival_ts") >= F.lit(cut).cast("timestamp")).coalesce(1).write.mode("append").parquet(landed)
+    log.where(F.col("arrival_ts") < F.lit(cut).cast("timestamp")).coalesce(1).write.mode("append").parquet(landed)
     ingest.ingest_trend(spark, topic, folders, max_files_per_trigger=1)
     rows = ingest.trend_tables(spark, folders)
     assert rows.count() > first
-    # the cut lies on a batch boundary, so every batch is complete in one of the two runs
     assert sorted(rows.collect()) == _batch_trend_rows(spark, odd_dir)
 
 

@@ -29,13 +29,16 @@ from trendwell.operators.tokens import keyword_tokens
 from trendwell.sources import messages as M
 from trendwell.sources.tables import read_messages
 
-# Relative standard deviation of the distinct-count sketches.
-DISTINCT_RSD = 0.01
+# Relative standard deviation of one bucket's distinct-count sketch; the sum over
+# all buckets errs by about an eighth of it.
+DISTINCT_RSD = 0.08
 # Accuracy parameter of the quantile sketches (KLL); rank error about 1.65 / k ** 0.9.
 KLL_K = 1000
 # Sketches are built per hash bucket of the item (or post), so each group's
 # final merge is spread over this many tasks instead of one.
 BUCKETS = 64
+# Quantile sketches: few enough per language for a hash aggregate.
+QUANTILE_BUCKETS = 8
 
 
 def _bucket(col: str, buckets: int = BUCKETS):
@@ -120,7 +123,7 @@ def approx_heavy_keywords(spark: SparkSession, root: str, stop_words: Iterable[s
     return heavy_hitters(tokens, "keyword", 0.0015, 49_152, "est_occurrences")
 
 
-def text_length_quantiles(messages: DataFrame, k: int = KLL_K, buckets: int = BUCKETS) -> DataFrame:
+def text_length_quantiles(messages: DataFrame, k: int = KLL_K, buckets: int = QUANTILE_BUCKETS) -> DataFrame:
     """``lang, posts, p50, p90, p99``: text length in code points per language (null is a group).
 
     KLL sketches are built per language and hash bucket of the post, then

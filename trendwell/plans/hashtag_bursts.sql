@@ -13,3 +13,4 @@ based AS (
 SELECT hour_start, hashtag, posts, baseline, CASE WHEN baseline > 0 THEN CAST(posts AS DOUBLE) / baseline END AS ratio
 FROM based
 WHERE posts >= 5 AND (baseline = 0 OR posts / baseline >= 3.0)
+  AND hour_start >= (SELECT date_trunc('hour', min(arrival_ts)) FROM stream_messages WHERE topic = 'trends_in') + INTERVAL 24 HOUR

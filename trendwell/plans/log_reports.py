@@ -146,13 +146,17 @@ def hashtag_bursts(spark: SparkSession, root: str, baseline_hours: int = 24, min
     """``hour_start, hashtag, posts, baseline, ratio``: hours in which a hashtag bursts.
 
     ``baseline`` is the hashtag's mean hourly count over the ``baseline_hours``
-    hours before (hours without posts count as zero); an hour bursts when it
+    hours before (hours without posts count as zero); hours with less history than
+    that are not judged.  An hour bursts when it
     has at least ``min_posts`` posts and ``ratio`` = posts / baseline reaches
     ``min_ratio`` (a hashtag unseen before has an infinite ratio, reported as
     null with a zero baseline).  The trailing sum is a range window per
     hashtag over its hourly counts, one row per hour with posts.
     """
-    hourly = hashtag_hourly_counts(spark, root)
+    messages = read_messages(spark, root)
+    start = messages.where(F.col("topic") == M.TRENDS_TOPIC).agg(F.min("arrival_ts").alias("t"))
+    first = start.select(F.date_trunc("hour", "t").alias("first_hour"))
+    hourly = hashtag_hourly_counts(spark, root).join(F.broadcast(first), F.col("hour_start") >= F.col("first_hour") + F.make_dt_interval(hours=F.lit(baseline_hours)), "left")
     hour_s = F.unix_seconds("hour_start")
     before = Window.partitionBy("hashtag").orderBy(hour_s).rangeBetween(-baseline_hours * 3600, -3600)
     with_base = hourly.withColumn(
@@ -160,7 +164,7 @@ def hashtag_bursts(spark: SparkSession, root: str, baseline_hours: int = 24, min
     )
     ratio = F.when(F.col("baseline") > 0, F.col("posts") / F.col("baseline"))
     bursts = with_base.withColumn("ratio", ratio).where(
-        (F.col("posts") >= min_posts) & (F.col("ratio").isNull() | (F.col("ratio") >= min_ratio))
+        F.col("first_hour").isNotNull() & (F.col("posts") >= min_posts) & (F.col("ratio").isNull() | (F.col("ratio") >= min_ratio))
     )
     return bursts.select("hour_start", "hashtag", "posts", "baseline", "ratio")
 

@@ -1,36 +1,29 @@
 """Consume a topic as a stream into the per-30-second summaries.
 
-The stream is decoded with the same column functions as the batch jobs and
-de-duplicated on ``seq`` within a lateness watermark.  Each micro-batch
-(``foreachBatch``) then
+The stream is decoded with the same column functions as the batch jobs.  Each
+micro-batch (``foreachBatch``) then
 
-1. sets aside values that are not JSON objects (quarantine table);
-2. stages its partial per-batch results (counts per term and batch, or the
+1. leaves out messages that an earlier micro-batch counted;
+2. sets aside values that are not JSON objects (quarantine table);
+3. stages its partial per-batch results (counts per term and batch, or the
    batch's first authors) under its epoch;
-3. closes every batch ending at least ``lateness`` before the newest batch
-   seen: merges its own partials with those earlier epochs staged for these
-   batches, applies the per-batch cap and appends them to the stored
-   summaries, and stages only the partials of batches still open;
-4. records how far it closed.
-
-Every write replaces the partitions of its own epoch (dynamic partition
-overwrite), so a micro-batch delivered again after a failure rewrites the
-same rows, and a restart from the checkpoint neither loses nor double counts.
-A batch is capped only once all its messages are staged, so the 50-row cap
-is exact even when a 30-second batch spans micro-batches.  ``flush`` closes
-the batches still open when a bounded replay ends.
+4. makes every 30-second batch it touched anew from all partials staged for it,
+   applies the per-batch cap and stores it under its epoch.
+
+Readers take each batch's newest epoch, so batches are exact whenever their
+messages arrive.  Every write replaces the partitions of its own epoch (dynamic
+partition overwrite): a micro-batch repeated after a failure leaves the same rows.
 
 The summaries of one consumer share one table partitioned by
-``summary, batch_date, run``; ``<root>/summaries/summary=<name>`` is the stored
-table of one summary.  Staged partials are partitioned by the batch's hour
-first, so closing lists and reads only the hours it closes.
+``summary, batch_date, run``; staged partials are partitioned by the batch's hour
+first, so a micro-batch lists and reads only the hours it touches.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from datetime import datetime, timedelta, timezone
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,7 +32,7 @@ from pyspark.sql.utils import AnalysisException
 from trendwell.functions import posts as P
 from trendwell.functions.stopwords import STOP_WORDS
 from trendwell.functions.text import WATCH_WORDS
-from trendwell.functions.timecols import ts_literal, utc_date
+from trendwell.functions.timecols import utc_date
 from trendwell.operators.summaries import count_per_batch, top_k_per_group
 from trendwell.operators.tokens import keyword_tokens, watch_tokens
 from trendwell.session import fresh_folder
@@ -48,10 +41,6 @@ from trendwell.sources.stored import write_partitioned
 from trendwell.sources.tables import table_path
 from trendwell.sources.topic import Topic, read_topic_stream
 
-# How late a message may arrive, relative to the newest batch seen, and still count.
-LATENESS_SECONDS = 600
-LATENESS = f"{LATENESS_SECONDS} seconds"
-
 # Columns of staged partials and stored summaries (unused ones are null).
 ROW_COLUMNS = ["summary", "term", "batch_ts", "seq", "total"]
 PARTITIONS = ["summary", "batch_date", "run"]
@@ -73,10 +62,6 @@ class IngestFolders:
     def quarantine(self) -> str:
         return f"{self.root}/quarantine"
 
-    @property
-    def progress(self) -> str:
-        return f"{self.root}/progress"
-
     @property
     def staged(self) -> str:
         return f"{self.root}/staged"
@@ -90,34 +75,24 @@ class IngestFolders:
         return f"{self.summaries}/summary={summary}"
 
 
-def decoded_stream(stream: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Decoded message rows of a topic stream, one per ``seq`` within the watermark.
-
-    A static DataFrame (a replayed micro-batch) is de-duplicated outright.
-    """
+def decoded_stream(stream: DataFrame) -> DataFrame:
+    """Decoded message rows of a topic stream; redelivered messages are still repeated."""
     decoded = M.decode(stream)
     m = M.msg()
-    rows = decoded.select(
-        "seq", "topic", "arrival_ts", "batch_ts", "value",
+    return decoded.select(
+        "seq", "topic", "arrival_ts", "batch_ts",
+        F.when(m.isNull(), F.col("value")).alias("value"),
         m.isNull().alias("bad"),
         P.kept_hashtag(P.first_hashtag_text(m)).alias("hashtag"),
         P.post_text(m).alias("text"),
         P.screen_name(m).alias("screen_name"),
     )
-    if not stream.isStreaming:
-        return rows.dropDuplicates(["seq"])
-    return rows.withWatermark("arrival_ts", lateness).dropDuplicatesWithinWatermark(["seq"])
 
 
 def _epoch_tag(epoch_id: int) -> str:
     return f"e{epoch_id:012d}"
 
 
-def _aware(value: datetime) -> datetime:
-    """An aware UTC datetime; naive values (as collected from Spark) are local times."""
-    return value.astimezone(timezone.utc)
-
-
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
@@ -142,48 +117,6 @@ def _write(rows: DataFrame, path: str, tag: str) -> None:
     write_partitioned(tagged, path, PARTITIONS)
 
 
-# Micro-batches whose progress rows share one folder of the progress table.
-PROGRESS_GROUP = 100
-
-
-def _progress_group(tag: str) -> str:
-    """The progress folder of a run: a block of epochs, or the folder of end-of-replay closes."""
-    return "flush" if tag.startswith("f") else f"{int(tag[1:]) // PROGRESS_GROUP:012d}"
-
-
-def _closed_before(spark: SparkSession, folders: IngestFolders, tag: str) -> datetime | None:
-    """The newest batch time closed by any run other than ``tag``.
-
-    Closed times only grow, so the newest is in the current or previous
-    block of epochs whenever either holds a close (or among end-of-replay
-    closes); only those folders are read then, and the whole table otherwise.
-    """
-    progress = None
-    if not tag.startswith("f"):
-        block = int(tag[1:]) // PROGRESS_GROUP
-        recent = ",".join(f"{b:012d}" for b in (block - 1, block) if b >= 0)
-        try:
-            progress = spark.read.option("basePath", folders.progress).parquet(
-                f"{folders.progress}/group={{{recent}}}"
-            ).select("run", "closed_upto")
-        except AnalysisException:
-            progress = None
-        if progress is not None and progress.where(F.col("run") != tag).isEmpty():
-            progress = None
-        if progress is not None:
-            try:
-                flushes = spark.read.option("basePath", folders.progress).parquet(f"{folders.progress}/group=flush")
-                progress = progress.unionByName(flushes.select("run", "closed_upto"))
-            except AnalysisException:
-                pass
-    if progress is None:
-        progress = _read_or_none(spark, folders.progress)
-    if progress is None:
-        return None
-    value = progress.where(F.col("run") != tag).agg(F.max("closed_upto")).first()[0]
-    return None if value is None else _aware(value)
-
-
 def _write_quarantine(batch: DataFrame, folders: IngestFolders, tag: str) -> None:
     bad = batch.where(F.col("bad")).select(
         "seq", "topic", "arrival_ts", P.reason_not_object(F.col("value")).alias("reason"), "value",
@@ -192,100 +125,62 @@ def _write_quarantine(batch: DataFrame, folders: IngestFolders, tag: str) -> Non
     write_partitioned(bad, folders.quarantine, ["run"])
 
 
-def _hour_of(value: datetime) -> int:
-    return int(value.timestamp()) // 3600
+# Staged rows that name the messages a micro-batch counted.
+SEEN = "seen"
 
 
-def _stage(rows: DataFrame, folders: IngestFolders, tag: str) -> None:
-    """Stage a micro-batch's partials under its run, by batch hour, so closing reads only recent hours."""
-    staged = rows.withColumn("batch_hour", F.expr(f"unix_micros(batch_ts) div {3600 * 1_000_000}")).withColumn(
-        "run", F.lit(tag)
-    )
-    # one file per hour and summary of the micro-batch
-    write_partitioned(staged.repartition("batch_hour", "summary"), folders.staged, ["batch_hour", "summary", "run"])
+def _batch_hour() -> Column:
+    return F.expr(f"unix_micros(batch_ts) div {3600 * 1_000_000}")
 
 
-def _read_staged(spark: SparkSession, folders: IngestFolders, after: datetime | None,
-                 upto: datetime | None) -> DataFrame | None:
-    """Staged partials of the batches in (``after``, ``upto``]; only those hours' folders are listed."""
-    if after is None or upto is None:
-        staged = _read_or_none(spark, folders.staged)
-    else:
-        hours = ",".join(str(h) for h in range(_hour_of(after), _hour_of(upto) + 1))
-        try:
-            staged = spark.read.option("basePath", folders.staged).parquet(f"{folders.staged}/batch_hour={{{hours}}}")
-        except AnalysisException:
-            staged = None
-    if staged is None:
+def _staged(spark: SparkSession, folders: IngestFolders, hours: list[int]) -> DataFrame | None:
+    """What micro-batches staged for some batch hours; only those folders are read."""
+    wanted = ",".join(map(str, hours))
+    try:
+        return spark.read.option("basePath", folders.staged).parquet(f"{folders.staged}/batch_hour={{{wanted}}}")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
-    if after is not None:
-        staged = staged.where(F.col("batch_ts") > ts_literal(after))
-    if upto is not None:
-        staged = staged.where(F.col("batch_ts") <= ts_literal(upto))
-    return staged
 
 
-def _close(spark: SparkSession, folders: IngestFolders, tag: str, after: datetime | None, upto: datetime | None,
-           finishers: dict[str, Finisher], fresh: DataFrame | None = None) -> None:
-    """Cap and store the batches in (``after``, ``upto``], then record how far this run closed.
+def _epoch_handler(folders: IngestFolders, partials: Callable[[DataFrame], DataFrame], finishers: dict[str, Finisher]):
+    """The ``foreachBatch`` function: stage the micro-batch's counts, then store every batch it touches anew.
 
-    A batch's partials are the ``fresh`` ones of the current micro-batch plus
-    those earlier runs staged; ``upto=None`` closes everything staged.
-    """
-    sources = []
-    if fresh is not None:
-        sources.append(fresh.select(*ROW_COLUMNS))
-    prior = _read_staged(spark, folders, after, upto)
-    if prior is not None:
-        sources.append(prior.select(*ROW_COLUMNS))
-    if not sources:
-        return
-    partials = sources[0] if len(sources) == 1 else sources[0].unionByName(sources[1])
-    if upto is None:
-        newest = partials.agg(F.max("batch_ts")).first()[0]
-        if newest is None:
-            return
-        upto = _aware(newest)
-    parts = [_rows(finish(partials.where(F.col("summary") == name)), name) for name, finish in finishers.items()]
-    final = parts[0]
-    for part in parts[1:]:
-        final = final.unionByName(part)
-    _write(final, folders.summaries, tag)
-    progress = spark.createDataFrame([(_progress_group(tag), tag, upto)], "group string, run string, closed_upto timestamp")
-    write_partitioned(progress, folders.progress, ["group", "run"])
-
-
-def _epoch_handler(folders: IngestFolders, partials: Callable[[DataFrame], DataFrame], finishers: dict[str, Finisher],
-                   lateness_seconds: int = LATENESS_SECONDS):
-    """The ``foreachBatch`` function: quarantine, close what is complete, stage the rest.
-
-    Batches ending at least the lateness before the newest batch of the
-    micro-batch are closed from this micro-batch's partials plus the partials
-    earlier runs staged for them; only the partials of batches still open
-    are staged.  Partials of batches closed before are too late and dropped.
+    A 30-second batch is made from all counts staged for it so far and stored under the
+    micro-batch's run; readers take each batch's newest run.  Messages may so arrive in any
+    order and at any time.  A redelivered message repeats its arrival time, hence it is
+    looked for among the messages of the same hours only.  Every write replaces what an earlier
+    attempt at the same micro-batch left.
     """
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        tag = _epoch_tag(epoch_id)
-        batch.persist()
+        spark, tag = batch.sparkSession, _epoch_tag(epoch_id)
+        batch = batch.dropDuplicates(["seq"]).persist()
         try:
-            if batch.isEmpty():
-                # a no-data batch that only advances the watermark
+            hours = sorted(r[0] for r in batch.select(_batch_hour()).distinct().collect())
+            if not hours:
                 return
-            _write_quarantine(batch, folders, tag)
-            upto = _aware(batch.agg(F.max("batch_ts")).first()[0]) - timedelta(seconds=lateness_seconds)
-            after = _closed_before(spark, folders, tag)
-            fresh = partials(batch).persist()
-            try:
-                _stage(fresh.where(F.col("batch_ts") > ts_literal(upto)), folders, tag)
-                if after is None or upto > after:
-                    closing = fresh.where(F.col("batch_ts") <= ts_literal(upto))
-                    if after is not None:
-                        closing = closing.where(F.col("batch_ts") > ts_literal(after))
-                    _close(spark, folders, tag, after, upto, finishers, closing)
-            finally:
-                fresh.unpersist()
+            prior = _staged(spark, folders, hours)
+            new = batch
+            if prior is not None:
+                counted = prior.where((F.col("summary") == SEEN) & (F.col("run") < tag)).select("seq")
+                new = batch.join(counted, "seq", "left_anti")
+            _write_quarantine(new, folders, tag)
+            rows = partials(new).unionByName(_rows(new.select("seq", "batch_ts"), SEEN))
+            # one file for each hour and summary of the micro-batch
+            write_partitioned(
+                rows.withColumn("batch_hour", _batch_hour()).withColumn("run", F.lit(tag)).repartition("batch_hour", "summary"),
+                folders.staged, ["batch_hour", "summary", "run"],
+            )
+            staged = _staged(spark, folders, hours)
+            if staged is None:
+                return
+            staged = staged.where((F.col("summary") != SEEN) & (F.col("run") <= tag))
+            touched = staged.where(F.col("run") == tag).select("summary", "batch_ts").distinct()
+            merged = staged.join(touched, ["summary", "batch_ts"], "left_semi").select(*ROW_COLUMNS)
+            parts = [_rows(finish(merged.where(F.col("summary") == name)), name) for name, finish in finishers.items()]
+            _write(reduce(DataFrame.unionByName, parts), folders.summaries, tag)
         finally:
             batch.unpersist()
 
@@ -309,9 +204,8 @@ def _first_authors(n: int | None) -> Finisher:
     return finish
 
 
-def trend_consumer(folders: IngestFolders, k: int | None = 50, stop_words: Iterable[str] = STOP_WORDS,
-                   lateness_seconds: int = LATENESS_SECONDS):
-    """``(foreachBatch handler, finishers)`` for topic trends_in: hashtag and keyword summaries."""
+def trend_consumer(folders: IngestFolders, k: int | None = 50, stop_words: Iterable[str] = STOP_WORDS):
+    """The ``foreachBatch`` handler for topic trends_in: hashtag and keyword summaries."""
     stop_words = tuple(stop_words)
 
     def partials(batch: DataFrame) -> DataFrame:
@@ -324,12 +218,11 @@ def trend_consumer(folders: IngestFolders, k: int | None = 50, stop_words: Itera
         return _sum_then_cap([F.col("total").desc(), F.col("term").asc()], k)(staged)
 
     finishers = {"hashtag": capped, "keyword": capped}
-    return _epoch_handler(folders, partials, finishers, lateness_seconds), finishers
+    return _epoch_handler(folders, partials, finishers)
 
 
-def people_consumer(folders: IngestFolders, n: int | None = 50, terms: Iterable[str] = WATCH_WORDS,
-                    lateness_seconds: int = LATENESS_SECONDS):
-    """``(foreachBatch handler, finishers)`` for topic people_in: author sample and watched words."""
+def people_consumer(folders: IngestFolders, n: int | None = 50, terms: Iterable[str] = WATCH_WORDS):
+    """The ``foreachBatch`` handler for topic people_in: author sample and watched words."""
     terms = tuple(terms)
 
     def partials(batch: DataFrame) -> DataFrame:
@@ -341,62 +234,41 @@ def people_consumer(folders: IngestFolders, n: int | None = 50, terms: Iterable[
         return _rows(authors, "author").unionByName(_rows(words, "watch"))
 
     finishers = {"author": _first_authors(n), "watch": _sum_then_cap([], None)}
-    return _epoch_handler(folders, partials, finishers, lateness_seconds), finishers
-
+    return _epoch_handler(folders, partials, finishers)
 
-def run_ingest(spark: SparkSession, topic: Topic, folders: IngestFolders, handler, finishers,
-               available_now: bool = True, trigger_seconds: int = 30, close_at_end: bool = True,
-               max_files_per_trigger: int | None = None, lateness_seconds: int = LATENESS_SECONDS):
-    """Start the ingest stream.
 
-    With ``available_now`` the stream runs to the end of the topic and, with
-    ``close_at_end``, closes the batches still open (a bounded replay);
-    otherwise it keeps consuming on a processing-time trigger.
-    """
-    stream = decoded_stream(read_topic_stream(spark, topic, max_files_per_trigger), f"{lateness_seconds} seconds")
+def run_ingest(spark: SparkSession, topic: Topic, folders: IngestFolders, handler, available_now: bool = True,
+               trigger_seconds: int = 30, max_files_per_trigger: int | None = None):
+    """Start the ingest stream: to the end of the topic, or on a processing-time trigger without end."""
+    stream = decoded_stream(read_topic_stream(spark, topic, max_files_per_trigger))
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", folders.checkpoint)
     if available_now:
         query = writer.trigger(availableNow=True).start()
         query.awaitTermination()
-        if close_at_end:
-            flush(spark, folders, finishers)
         return query
     return writer.trigger(processingTime=f"{trigger_seconds} seconds").start()
 
 
-def flush(spark: SparkSession, folders: IngestFolders, finishers: dict[str, Finisher]) -> None:
-    """Close every batch still open, as at the end of a bounded replay."""
-    progress = _read_or_none(spark, folders.progress)
-    runs = 0 if progress is None else progress.where(F.col("run").startswith("f")).select("run").distinct().count()
-    tag = f"f{runs:012d}"
-    _close(spark, folders, tag, _closed_before(spark, folders, tag), None, finishers)
-
-
 def ingest_trend(spark: SparkSession, topic: Topic, folders: IngestFolders, k: int | None = 50,
-                 stop_words: Iterable[str] = STOP_WORDS, lateness_seconds: int = LATENESS_SECONDS, **run_options):
-    """Consume ``topic`` into the hashtag and keyword summaries under ``folders``.
-
-    Messages arriving more than ``lateness_seconds`` after the newest batch
-    seen are too late: their batch is already closed and they are dropped.
-    """
-    handler, finishers = trend_consumer(folders, k, stop_words, lateness_seconds)
-    return run_ingest(spark, topic, folders, handler, finishers, lateness_seconds=lateness_seconds, **run_options)
+                 stop_words: Iterable[str] = STOP_WORDS, **run_options):
+    """Consume ``topic`` into the hashtag and keyword summaries under ``folders``."""
+    return run_ingest(spark, topic, folders, trend_consumer(folders, k, stop_words), **run_options)
 
 
 def ingest_people(spark: SparkSession, topic: Topic, folders: IngestFolders, n: int | None = 50,
-                  terms: Iterable[str] = WATCH_WORDS, lateness_seconds: int = LATENESS_SECONDS, **run_options):
+                  terms: Iterable[str] = WATCH_WORDS, **run_options):
     """Consume ``topic`` into the author sample and watched-word summaries under ``folders``."""
-    handler, finishers = people_consumer(folders, n, terms, lateness_seconds)
-    return run_ingest(spark, topic, folders, handler, finishers, lateness_seconds=lateness_seconds, **run_options)
+    return run_ingest(spark, topic, folders, people_consumer(folders, n, terms), **run_options)
 
 
 def stored_rows(spark: SparkSession, folders: IngestFolders, columns: list[str]) -> DataFrame:
-    """The stored summaries of a consumer: ``columns`` of the shared row layout."""
+    """The stored summaries of a consumer, each batch as its newest run left it."""
     stored = _read_or_none(spark, folders.summaries)
     if stored is None:
         schema = "summary string, term string, batch_ts timestamp, seq bigint, total bigint"
         return spark.createDataFrame([], schema).select(*columns)
-    return stored.select(*columns)
+    newest = stored.groupBy("summary", "batch_ts").agg(F.max("run").alias("run"))
+    return stored.join(newest, ["summary", "batch_ts", "run"], "left_semi").select(*columns)
 
 
 def trend_tables(spark: SparkSession, folders: IngestFolders) -> DataFrame:

@@ -4,7 +4,8 @@ This is the consumer as originally run: every trigger interval the new
 messages form one batch, stamped with the clock time the micro-batch ran.
 The stamp is taken in the streaming plan (``current_timestamp`` is fixed per
 micro-batch and kept in the offset log), so a retried micro-batch reuses it,
-and every write replaces only its own epoch's partitions.
+and every write replaces only its own epoch's partitions.  A message repeated
+within a micro-batch counts once; redelivered later, it belongs to the later batch too.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from trendwell.functions.stopwords import STOP_WORDS
 from trendwell.functions.text import WATCH_WORDS
@@ -23,7 +25,7 @@ from trendwell.session import fresh_folder
 from trendwell.sources.stored import write_partitioned
 from trendwell.sources.tables import table_path
 from trendwell.sources.topic import Topic, read_topic_stream
-from trendwell.streaming.ingest import LATENESS, decoded_stream
+from trendwell.streaming.ingest import decoded_stream
 
 SUMMARY_COLUMNS = "summary string, term string, batch_ts timestamp, seq bigint, total bigint"
 
@@ -49,17 +51,17 @@ def _summaries(batch: DataFrame, k: int | None, n: int | None, stop_words, terms
 
 def live_summaries(spark: SparkSession, topic: Topic, out_dir: str, k: int | None = 50, n: int | None = 50,
                    stop_words: Iterable[str] = STOP_WORDS, terms: Iterable[str] = WATCH_WORDS,
-                   trigger_seconds: int = 30, available_now: bool = False, lateness: str = LATENESS,
+                   trigger_seconds: int = 30, available_now: bool = False,
                    max_files_per_trigger: int | None = None):
     """Start the live consumer over ``topic`` (both topics, comma-separated), writing all four summaries under ``out_dir``."""
     stop_words, terms = tuple(stop_words), tuple(terms)
     stream = read_topic_stream(spark, topic, max_files_per_trigger)
-    stamped = decoded_stream(stream, lateness).withColumn("batch_ts", F.current_timestamp())
+    stamped = decoded_stream(stream).withColumn("batch_ts", F.current_timestamp())
     table = f"{out_dir.rstrip('/')}/summaries"
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         # the four summaries read the decoded micro-batch once
-        batch.persist()
+        batch = batch.dropDuplicates(["seq"]).persist()
         try:
             if batch.isEmpty():
                 # a no-data batch that only advances the watermark
@@ -88,5 +90,7 @@ def live_processing_time_summaries(spark: SparkSession, root: str, work_dir: str
     live_summaries(spark, Topic("trends_in,people_in", path=path), out, available_now=True)
     try:
         return spark.read.parquet(f"{out}/summaries").select("summary", "term", "batch_ts", "seq", "total")
-    except Exception:
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], SUMMARY_COLUMNS)
