@@ -26,8 +26,8 @@ from trendwell.llm.work import list_column, read_table, runs_by_length
 
 SAMPLES = 2
 MAX_UNIT = 48
-MAX_CACHED_EDGES = 3_000_000
-CHUNK_CHARS = 1 << 20
+MAX_CACHED_EDGES = 1_500_000
+CHUNK_CHARS = 1 << 18
 RANK_OFFSET = 10.0
 RARE = 1e-6
 _M1, _M2, _M3 = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
