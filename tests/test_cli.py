@@ -22,7 +22,7 @@ def test_every_job_is_known():
 
 
 def test_relay_command_publishes_the_feed(spark, sf001, scratch):
-    cli.main(["relay", "people_in", "--data", sf001, "--out", f"{scratch}/people_in", "--include-last-tick"])
+    cli.main(["relay", "people_in", "--data", sf001, "--out", f"{scratch}/people_in", "--state", f"{scratch}/state"])
     from trendwell.plans import feed
 
     published = sorted(r["seq"] for r in spark.read.parquet(f"{scratch}/people_in").select("seq").collect())

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from trendwell.plans import feed
 from trendwell.sources.tables import read_feed
 from trendwell.sources.topic import Topic
+from trendwell.streaming import relay
 from trendwell.streaming.relay import relay_feed
 
 
@@ -66,30 +67,35 @@ def test_cap_keeps_first_deliveries_of_each_tick(spark, sf001):
     assert overflow.agg(F.sum("deliveries")).first()[0] == sum(len(s) for s in ticks.values())
 
 
-def test_relay_resumes_without_repeats(spark, sf001, scratch):
+def _land(feed_rows, folder):
+    feed_rows.coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_relay_sends_every_delivery_once(spark, sf001, scratch):
+    """The feed lands in parts by ``seq``, so ticks go on in a later part."""
     topic = Topic("people_in", path=f"{scratch}/people_in")
-    all_feed = read_feed(spark, sf001)
-    first_half = all_feed.where(F.col("received_ts") < F.lit("2026-03-03 12:00:00").cast("timestamp"))
-    relay_feed(spark, first_half, topic, 300)
-    relay_feed(spark, all_feed, topic, 300, include_last_tick=True)
-    relay_feed(spark, all_feed, topic, 300, include_last_tick=True)
-    published = [r["seq"] for r in spark.read.parquet(topic.path).select("seq").collect()]
-    assert len(published) == len(set(published)) == all_feed.count()
-
-
-def test_relay_job_publishes_complete_ticks_once(spark, sf001, scratch):
-    from trendwell.streaming.relay import relay_trend
-
-    topic = Topic("trends_in", path=f"{scratch}/trends_in")
-    relay_trend(spark, sf001, topic)
-    relay_trend(spark, sf001, topic)
-    published = spark.read.parquet(topic.path)
-    seqs = [r["seq"] for r in published.select("seq").collect()]
-    assert len(seqs) == len(set(seqs))
-    newest = read_feed(spark, sf001).agg(F.max("received_ts")).first()[0]
-    assert published.where(F.col("tick_end") > F.lit(newest)).count() == 0
-    assert published.count() + feed.relay_trend_feed(spark, sf001).where(F.col("tick_end") > F.lit(newest)).count() == \
-        read_feed(spark, sf001).count()
+    feed_rows, cap = read_feed(spark, sf001), 3
+    cuts = feed_rows.approxQuantile("seq", [0.3, 0.6], 0.0)
+    part = F.when(F.col("seq") <= cuts[0], 0).when(F.col("seq") <= cuts[1], 1).otherwise(2)
+    for i in range(3):
+        _land(feed_rows.where(part == i), f"{scratch}/feed")
+        relay_feed(spark, f"{scratch}/feed", topic, f"{scratch}/state", 300, cap)
+        relay_feed(spark, f"{scratch}/feed", topic, f"{scratch}/state", 300, cap)
+    published = spark.read.parquet(topic.path).select("seq", "tick_end", "topic", "value")
+    assert sorted(published.collect()) == sorted(feed.relay_messages(feed_rows, "people_in", 300, cap).collect())
+
+
+def test_relay_to_kafka_keeps_a_record(spark, sf001, scratch, monkeypatch):
+    """A stand-in takes the place of the Kafka write."""
+    sent = []
+    monkeypatch.setattr(relay, "write_topic_batch", lambda df, topic: sent.extend(r["seq"] for r in df.select("seq").collect()))
+    topic = Topic("trends_in", bootstrap_servers="nowhere:9092")
+    feed_rows = read_feed(spark, sf001)
+    middle = feed_rows.approxQuantile("seq", [0.5], 0.0)[0]
+    for half in (F.col("seq") <= middle, F.col("seq") > middle):
+        _land(feed_rows.where(half), f"{scratch}/feed")
+        relay_feed(spark, f"{scratch}/feed", topic, f"{scratch}/state", 600)
+    assert sorted(sent) == sorted(r["seq"] for r in feed_rows.select("seq").collect())
 
 
 def test_status_purge_list_is_written(spark, sf001, scratch):

@@ -85,7 +85,7 @@ def test_summaries_from_the_landed_post_table(spark, sf001, scratch):
     from_log = backfill.backfill_summaries(spark, sf001, f"{scratch}/b")
     for name in ("trends", "people"):
         assert _rows(read_summary(spark, from_posts[name])) == _rows(read_summary(spark, from_log[name]))
-    quarantined = read_summary(spark, f"{scratch}/quarantine")
+    quarantined = read_summary(spark, f"{scratch}/quarantine").select("seq", "topic", "arrival_ts", "reason", "value")
     assert _rows(quarantined) == _rows(landing.quarantine_bad_messages(spark, sf001))
     landed = read_summary(spark, f"{scratch}/posts").select(*landing.POSTS_COLUMNS)
     assert _rows(landed) == _rows(landing.land_parsed_posts(spark, sf001))
@@ -95,10 +95,61 @@ def test_purge_removes_withdrawn_posts(spark, sf001, scratch):
     from trendwell.plans import landing
 
     landing.land_log(spark, sf001, f"{scratch}/posts", f"{scratch}/quarantine")
-    landing.write_purge(spark, sf001, f"{scratch}/posts", f"{scratch}/purge", f"{scratch}/purged")
-    posts = read_summary(spark, f"{scratch}/posts")
-    purge = read_summary(spark, f"{scratch}/purge")
-    purged = read_summary(spark, f"{scratch}/purged")
-    assert purge.count() > 0
-    assert purged.count() == posts.count() - purge.count()
-    assert purged.join(purge, "seq").count() == 0
+    landed = {r["seq"] for r in read_summary(spark, f"{scratch}/posts").collect()}
+    for _ in range(2):
+        landing.write_purge(spark, sf001, f"{scratch}/posts", f"{scratch}/purge")
+        purge = {r["seq"] for r in read_summary(spark, f"{scratch}/purge").collect()}
+        left = [r["seq"] for r in read_summary(spark, f"{scratch}/posts").collect()]
+        assert purge and sorted(left) == sorted(landed - purge)
+
+
+def _log(spark, folder, rows):
+    """A message log of made-up posts: (seq, arrival time, value)."""
+    log = spark.createDataFrame([(seq, "trends_in", ts, value) for seq, ts, value in rows], "seq bigint, topic string, ts string, value string")
+    log.select("seq", "topic", F.col("ts").cast("timestamp").alias("arrival_ts"), "value").write.mode("overwrite").parquet(
+        f"{folder}/stream_messages.parquet")
+    return str(folder)
+
+
+def test_a_day_without_remaining_posts_is_emptied(spark, scratch):
+    from trendwell.plans import landing
+
+    post = '{"id": %d, "text": "made up"}'
+    root = _log(spark, scratch, [(1, "2026-03-02 10:00:00", post % 1), (2, "2026-03-03 10:00:00", post % 2),
+                                 (3, "2026-03-03 11:00:00", '{"delete": {"status": {"id": 1}}}')])
+    landing.land_log(spark, root, f"{scratch}/posts", f"{scratch}/bad")
+    for _ in range(2):
+        landing.write_purge(spark, root, f"{scratch}/posts", f"{scratch}/purge")
+        assert [r["seq"] for r in read_summary(spark, f"{scratch}/posts").collect()] == [2]
+
+
+def test_days_load_in_any_order_and_again(spark, scratch):
+    from datetime import date
+
+    from trendwell.plans import landing
+
+    # the last post of each day belongs to a batch that ends on the next
+    rows = [(i, f"2026-03-0{2 + i // 3} {t}", v) for i, (t, v) in enumerate(
+        [("09:00:00", '{"text": "harbour festival"}'), ("23:59:45", '{"text": "lanterns"}'), ("23:59:50", "cut off")] * 3)]
+    root = _log(spark, scratch, rows)
+    days = [date(2026, 3, d) for d in (3, 2, 4, 3)]
+    for day in days:
+        landing.land_log(spark, root, f"{scratch}/a/posts", f"{scratch}/a/bad", day)
+        by_day = backfill.backfill_summaries(spark, root, f"{scratch}/a", day=day)
+    landing.land_log(spark, root, f"{scratch}/b/posts", f"{scratch}/b/bad")
+    at_once = backfill.backfill_summaries(spark, root, f"{scratch}/b")
+    for a, b, count in ((f"{scratch}/a/posts", f"{scratch}/b/posts", 6), (f"{scratch}/a/bad", f"{scratch}/b/bad", 3),
+                        (by_day["trends"], at_once["trends"], 9)):
+        stored = _rows(read_summary(spark, a))
+        assert len(stored) == count and stored == _rows(read_summary(spark, b))
+
+
+def test_values_with_several_documents_are_set_aside(spark, scratch):
+    from trendwell.plans import landing
+
+    # made-up values: joined documents, then one document with nested and quoted brackets
+    values = ['{"text":"a"}{"text":"b"}', '{"text":"a"} {"text":"b"}', '{"text":"a"},{"text":"b"}', '{"text":"a"} x}',
+              ' {"text":"}{", "x": [{}, {"y": 1}]} \n']
+    root = _log(spark, scratch, [(i, "2026-03-02 10:00:00", v) for i, v in enumerate(values)])
+    bad = {r["seq"]: r["reason"] for r in landing.quarantine_bad_messages(spark, root).collect()}
+    assert bad == dict.fromkeys(range(4), "unparsable")

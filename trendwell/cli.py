@@ -6,7 +6,7 @@ Examples::
     spark-submit trendwell/cli.py query hashtag_hourly_counts --data s3://bucket/landed --out s3://bucket/hourly
     spark-submit trendwell/cli.py land --data s3://bucket/landed --out s3://bucket/landing
     spark-submit trendwell/cli.py backfill --data s3://bucket/landed --out s3://bucket/summaries
-    spark-submit trendwell/cli.py relay trends_in --data s3://bucket/landed --out s3://bucket/topics/trends_in
+    spark-submit trendwell/cli.py relay trends_in --data s3://bucket/landed --out s3://bucket/topics/trends_in --state s3://bucket/relay
     spark-submit trendwell/cli.py ingest trends_in --path s3://bucket/topic --out s3://bucket/ingest/trends
 
 ``report`` prints a report; ``query`` writes any job's result as Parquet.
@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import argparse
 import sys
+from datetime import date
 from pathlib import Path
 
 from pyspark import SparkConf
@@ -28,7 +29,7 @@ from trendwell.plans import approx, backfill, feed, history, landing, log_report
 from trendwell.session import configure
 from trendwell.sources.stored import write_table
 from trendwell.sources.topic import Topic
-from trendwell.streaming import ingest
+from trendwell.streaming import cutover, ingest
 from trendwell.streaming import relay as relay_jobs
 
 REPORTS = {
@@ -56,7 +57,7 @@ JOBS = {
                        "stopword_share", "hashtag_case_variants", "hashtag_bursts"]),
         (history, ["migrate_stored_summaries", "merge_trend_history", "batch_gap_report", "batch_cap_audit",
                    "daily_trend_digest", "hourly_hashtag_series", "hourly_keyword_series", "hourly_author_series",
-                   "hourly_watch_series", "rolling_hashtag_leaders"]),
+                   "hourly_watch_series", "rolling_hashtag_leaders", "trend_episodes"]),
         (feed, ["deleted_status_matches", "duplicate_status_report", "author_name_case_variants",
                 "feed_tick_overflow", "relay_trend_feed", "relay_people_feed"]),
         (approx, ["approx_distinct_authors_hourly", "approx_distinct_hashtags_daily", "approx_heavy_hashtags",
@@ -76,6 +77,14 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--as-of", required=True, help="end of the period, UTC, e.g. '2026-02-26 14:00:00'")
     report.add_argument("--tz", default="UTC", help="zone whose wall-clock time at as_of ends the period")
 
+    stored = sub.add_parser("stored-report", help="print a report from the summaries that ingest stored")
+    stored.add_argument("summary", choices=["hashtag", "keyword", "author", "watch"])
+    place = stored.add_mutually_exclusive_group(required=True)
+    place.add_argument("--table", help="catalog name of the summary table")
+    place.add_argument("--ingested", help="folder given to 'ingest' as --out")
+    stored.add_argument("--as-of", required=True, help="end of the period, UTC")
+    stored.add_argument("--tz", default="UTC")
+
     query = sub.add_parser("query", help="write a job's result as Parquet")
     query.add_argument("name", choices=sorted(JOBS))
     query.add_argument("--data", required=True)
@@ -84,18 +93,20 @@ def _parser() -> argparse.ArgumentParser:
     land = sub.add_parser("land", help="write the typed post table and the quarantine table")
     land.add_argument("--data", required=True)
     land.add_argument("--out", required=True)
+    land.add_argument("--day", type=date.fromisoformat, help="only messages that arrived on this UTC day")
 
     fill = sub.add_parser("backfill", help="write all four per-batch summaries")
     fill.add_argument("--data", required=True)
     fill.add_argument("--out", required=True)
+    fill.add_argument("--day", type=date.fromisoformat, help="only messages that arrived on this UTC day")
     fill.add_argument("--posts", help="typed post table written by 'land'; skips parsing the log again")
 
-    relay = sub.add_parser("relay", help="relay the landed feed to a topic, resuming after the last published tick")
+    relay = sub.add_parser("relay", help="relay the deliveries landed since the last run to a topic")
     relay.add_argument("topic", choices=["trends_in", "people_in"])
     relay.add_argument("--data", required=True)
     relay.add_argument("--out", help="folder destination (offline)")
     relay.add_argument("--servers", help="Kafka bootstrap servers")
-    relay.add_argument("--include-last-tick", action="store_true", help="also publish the tick still being received")
+    relay.add_argument("--state", required=True, help="folder for the relay's progress, used by this topic alone")
 
     consume = sub.add_parser("ingest", help="consume a topic into stored summaries")
     consume.add_argument("topic", choices=["trends_in", "people_in"])
@@ -120,16 +131,19 @@ def main(argv: list[str] | None = None) -> None:
     spark = _session(f"trendwell-{args.command}")
     if args.command == "report":
         REPORTS[args.name](spark, args.data, as_of=args.as_of, tz=args.tz).show(truncate=False)
+    elif args.command == "stored-report":
+        table = spark.table(args.table) if args.table else spark.read.parquet(ingest.IngestFolders(args.ingested).summaries)
+        cutover.stored_report(table, args.summary, args.as_of, args.tz).show(truncate=False)
     elif args.command == "query":
         write_table(JOBS[args.name](spark, args.data), args.out)
     elif args.command == "land":
-        landing.land_log(spark, args.data, f"{args.out}/posts", f"{args.out}/quarantine")
+        landing.land_log(spark, args.data, f"{args.out}/posts", f"{args.out}/quarantine", args.day)
     elif args.command == "backfill":
-        backfill.backfill_summaries(spark, args.data, args.out, posts_path=args.posts)
+        backfill.backfill_summaries(spark, args.data, args.out, posts_path=args.posts, day=args.day)
     elif args.command == "relay":
         topic = Topic(args.topic, path=args.out, bootstrap_servers=args.servers)
         run = relay_jobs.relay_trend if args.topic == "trends_in" else relay_jobs.relay_people
-        run(spark, args.data, topic, include_last_tick=args.include_last_tick)
+        run(spark, args.data, topic, args.state)
     elif args.command == "ingest":
         topic = Topic(args.topic, path=args.path, bootstrap_servers=args.servers)
         run = ingest.ingest_trend if args.topic == "trends_in" else ingest.ingest_people

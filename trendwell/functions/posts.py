@@ -37,7 +37,7 @@ def parse_message(value: Column) -> Column:
     return F.from_json(value, MESSAGE_FIELDS, JSON_OPTIONS)
 
 
-# JSON's white space: what may surround a document.
+# JSON's white space: what may come before a document.
 JSON_WHITESPACE = " \t\r\n"
 
 
@@ -46,18 +46,18 @@ def is_object(parsed: Column) -> Column:
     return parsed.isNotNull() & parsed[CORRUPT].isNull()
 
 
-def ends_as_object(value: Column) -> Column:
-    """True when the value ends with ``}`` before any trailing white space.
+def is_one_document(value: Column) -> Column:
+    """True when the value holds one JSON document and nothing after it.
 
-    The parser stops after the first complete document, so this rejects an
-    object followed by other text.
+    ``from_json`` stops after the first complete document; as the only element of an
+    array, the value is read to its end.
     """
-    return F.endswith(F.rtrim(value, F.lit(JSON_WHITESPACE)), F.lit("}"))
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1, F.lit(False))
 
 
 def object_of(value: Column, parsed: Column) -> Column:
     """``parsed`` when ``value`` is exactly one JSON object, else null."""
-    return F.when(is_object(parsed) & ends_as_object(value), parsed)
+    return F.when(is_object(parsed) & is_one_document(value), parsed)
 
 
 def json_type(v: Column) -> Column:

@@ -14,12 +14,14 @@ would have stored for every batch:
 from __future__ import annotations
 
 from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendwell.functions.stopwords import STOP_WORDS
 from trendwell.functions.text import WATCH_WORDS, not_stop_word, token_array
+from trendwell.functions.timecols import BATCH_SECONDS, utc_date
 from trendwell.operators.summaries import count_per_batch, first_n_per_batch, top_k_per_batch, top_k_per_group
 from trendwell.operators.tokens import keyword_tokens, watch_tokens
 from trendwell.sources import messages as M
@@ -124,24 +126,30 @@ def landed_posts(posts: DataFrame, topic: str, min_chars: int = 4) -> DataFrame:
     )
 
 
-def backfill_summaries(spark: SparkSession, root: str, out_dir: str, posts_path: str | None = None) -> dict[str, str]:
+def backfill_summaries(spark: SparkSession, root: str, out_dir: str, posts_path: str | None = None,
+                       day: date | None = None) -> dict[str, str]:
     """Write all four summaries under ``out_dir``.
 
     The summaries come from the typed post table at ``posts_path`` when
     given (no JSON is read again), else from one parse of each topic's raw
     log in ``root``.  Each topic gives one table partitioned by
-    ``summary, batch_date``; ``<table>/summary=<name>`` is one summary.
-    Re-running replaces the same partitions with the same rows.
+    ``summary, batch_date, arrival_date``; ``<table>/summary=<name>`` is one summary.
+    Re-running replaces the same partitions with the same rows.  ``day`` takes only the
+    messages that arrived on that UTC day.  A day holds whole batches, the last of which ends on
+    the next date, so days may run in any order.
     """
     out = out_dir.rstrip("/")
     if posts_path is not None:
-        posts = spark.read.parquet(posts_path)
+        posts = M.arrived_on(spark.read.parquet(posts_path), day)
         trends = trend_summaries_of(landed_posts(posts, M.TRENDS_TOPIC))
         people = people_summaries_of(landed_posts(posts, M.PEOPLE_TOPIC))
     else:
-        messages = read_messages(spark, root)
+        messages = M.arrived_on(read_messages(spark, root), day)
         trends, people = trend_summaries(messages), people_summaries(messages)
     paths = {"trends": f"{out}/trend_summaries", "people": f"{out}/people_summaries"}
     for name, rows in (("trends", trends), ("people", people)):
-        write_partitioned(with_batch_date(rows), paths[name], ["summary", "batch_date"])
+        # the batch's messages arrived before it ended
+        arrival_date = utc_date(F.col("batch_ts") - F.expr(f"INTERVAL {BATCH_SECONDS} SECONDS"))
+        rows = with_batch_date(rows).withColumn("arrival_date", arrival_date)
+        write_partitioned(rows, paths[name], ["summary", "batch_date", "arrival_date"])
     return paths

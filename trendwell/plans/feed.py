@@ -120,14 +120,13 @@ def feed_tick_overflow(spark: SparkSession, root: str, tick_seconds: int = TREND
     return tick_overflow(read_feed(spark, root), tick_seconds, cap)
 
 
-def _lay_out_json(docs: pd.Series) -> pd.Series:
-    """Compact JSON documents laid out with six-space indentation and ASCII-only escapes."""
-    return docs.map(lambda doc: None if doc is None else json.dumps(json.loads(doc), indent=JSON_INDENT, ensure_ascii=True))
-
-
 @functools.cache
 def _lay_out_json_udf():
-    return F.pandas_udf(_lay_out_json, "string")
+    # defined here so that Spark ships its code; workers need not have this package
+    def lay_out(docs: pd.Series) -> pd.Series:
+        return docs.map(lambda doc: None if doc is None else json.dumps(json.loads(doc), indent=JSON_INDENT, ensure_ascii=True))
+
+    return F.pandas_udf(lay_out, "string")
 
 
 def encode_delivery(feed: DataFrame) -> Column:

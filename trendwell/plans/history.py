@@ -386,3 +386,27 @@ def rolling_leaders(counts: DataFrame, key: str = "hashtag", lookback: timedelta
 def rolling_hashtag_leaders(spark: SparkSession, root: str, lookback: timedelta = HOUR) -> DataFrame:
     """For every stored batch time, the hashtag leading the trailing hour and the runner-up's total."""
     return rolling_leaders(stored_counts(spark, root, "stored_hashtag_counts"), "hashtag", lookback)
+
+
+# Trend episodes -----------------------------------------------------------------------------
+
+
+def episodes(series: DataFrame, key: str = "hashtag") -> DataFrame:
+    """Unbroken runs of hours in an hourly top-k series (``as_of, rank, <key>, total``).
+
+    Within a run, the hour less the row's place among the key's hours stays the same.
+    """
+    hour = F.expr("unix_micros(as_of) div 3600000000")
+    place = F.row_number().over(Window.partitionBy(key).orderBy("as_of"))
+    runs = series.select("*", (hour - place).alias("run"))
+    peak = F.max_by("as_of", F.struct(F.col("total"), -F.unix_micros("as_of")))
+    return runs.groupBy(key, "run").agg(
+        F.min("as_of").alias("first_hour"), F.max("as_of").alias("last_hour"), F.count(F.lit(1)).alias("hours"),
+        F.min("rank").alias("best_rank"), F.max("total").alias("peak_total"), peak.alias("peak_hour"),
+    ).drop("run")
+
+
+def trend_episodes(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """How long each hashtag stayed in the trending top ten, and when it peaked, over all history."""
+    merged = merge_trend_history(spark, root).where(F.col("summary") == "hashtag").withColumnRenamed("term", "hashtag")
+    return episodes(hourly_series(merged, "hashtag", HOUR, k))

@@ -8,14 +8,18 @@ also work straight from the raw log.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendwell.functions import posts as P
+from trendwell.functions.timecols import utc_date
 from trendwell.operators.tokens import explode_tokens
+from trendwell.session import work_root
 from trendwell.sources import messages as M
-from trendwell.sources.stored import write_partitioned, write_summary, write_table
+from trendwell.sources.stored import read_if_stored, with_batch_date, write_partitioned, write_table
 from trendwell.sources.tables import read_messages
 
 POSTS_COLUMNS = [
@@ -77,14 +81,24 @@ def quarantine_bad_messages(spark: SparkSession, root: str) -> DataFrame:
     return bad_messages(read_messages(spark, root))
 
 
-def land_log(spark: SparkSession, root: str, posts_path: str, quarantine_path: str) -> None:
-    """Parse the log once: write the post table by batch date and the quarantine table.
+# A batch may end on the day after its messages arrived.  Partitions of both dates let
+# a day's run replace what that day stored and nothing else.
+LANDED_PARTITIONS = ["batch_date", "arrival_date"]
+
+
+def _write_landed(rows: DataFrame, path: str) -> None:
+    write_partitioned(with_batch_date(rows).withColumn("arrival_date", utc_date(F.col("arrival_ts"))), path, LANDED_PARTITIONS)
+
 
-    The decoded rows are kept (memory, spilling to disk) between the two
+def land_log(spark: SparkSession, root: str, posts_path: str, quarantine_path: str, day: date | None = None) -> None:
+    """Parse the log once: write the post table and the quarantine table by batch and arrival date.
+
+    ``day`` lands only the messages that arrived on that UTC day; days may run in any order
+    and again.  The decoded rows are kept (memory, spilling to disk) between the two
     writes, so each value is parsed once; raw values are kept only for the
     rows set aside.
     """
-    decoded = M.decode(read_messages(spark, root))
+    decoded = M.decode(M.arrived_on(read_messages(spark, root), day))
     m = M.msg()
     rows = decoded.select(
         "seq", "topic", "arrival_ts", "batch_ts",
@@ -99,11 +113,11 @@ def land_log(spark: SparkSession, root: str, posts_path: str, quarantine_path: s
         P.post_lang(m).alias("lang"),
     ).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        write_summary(M.once_per_seq(rows.where(F.col("is_post")).select(*POSTS_COLUMNS)), posts_path)
+        _write_landed(M.once_per_seq(rows.where(F.col("is_post")).select(*POSTS_COLUMNS)), posts_path)
         bad = rows.where(F.col("bad")).select(
-            "seq", "topic", "arrival_ts", P.reason_not_object(F.col("value")).alias("reason"), "value"
+            "seq", "topic", "arrival_ts", "batch_ts", P.reason_not_object(F.col("value")).alias("reason"), "value"
         )
-        write_table(M.once_per_seq(bad), quarantine_path)
+        _write_landed(M.once_per_seq(bad), quarantine_path)
     finally:
         rows.unpersist()
 
@@ -206,16 +220,34 @@ def apply_delete_notices(spark: SparkSession, root: str) -> DataFrame:
     return delete_matches(read_messages(spark, root))
 
 
-def purge_deleted_posts(posts: DataFrame, purge_list: DataFrame) -> DataFrame:
-    """The post table without the posts on the purge list (matched on ``seq``)."""
-    return posts.join(purge_list.select("seq"), "seq", "left_anti")
-
+def remove_posts(spark: SparkSession, posts_path: str, withdrawn: DataFrame) -> None:
+    """Take the posts whose ``seq`` is in ``withdrawn`` out of the landed post table.
 
-def write_purge(spark: SparkSession, root: str, posts_path: str, purge_path: str, purged_posts_path: str) -> None:
-    """Write the purge list, then a copy of the landed post table without those posts."""
+    Only partitions that hold such posts are written anew; one left without posts stays as an
+    empty partition.  Removing the same posts again changes nothing.
+    """
+    work_root(spark)
+    stored = read_if_stored(spark, posts_path)
+    if stored is None:
+        return
+    withdrawn = withdrawn.select("seq")
+    touched = stored.join(withdrawn, "seq", "left_semi").select(*LANDED_PARTITIONS).distinct().collect()
+    if not touched:
+        return
+    rows = stored.where(F.col("batch_date").isin([r["batch_date"] for r in touched]))
+    # the write replaces the files that the rows come from
+    kept = rows.join(withdrawn, "seq", "left_anti").select(*stored.columns).checkpoint()
+    write_partitioned(kept, posts_path, LANDED_PARTITIONS)
+    filled = set(kept.select(*LANDED_PARTITIONS).distinct().collect())
+    for batch_date, arrival_date in set(touched) - filled:
+        empty = kept.where(F.lit(False)).drop(*LANDED_PARTITIONS)
+        write_table(empty, f"{posts_path}/batch_date={batch_date}/arrival_date={arrival_date}")
+
+
+def write_purge(spark: SparkSession, root: str, posts_path: str, purge_path: str) -> None:
+    """Write the list of posts that the log in ``root`` withdraws, then take them out of the landed post table."""
     write_table(apply_delete_notices(spark, root), purge_path)
-    purge = spark.read.parquet(purge_path)
-    write_partitioned(purge_deleted_posts(spark.read.parquet(posts_path), purge), purged_posts_path)
+    remove_posts(spark, posts_path, spark.read.parquet(purge_path))
 
 
 def lateness(messages: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ and parse every value twice.
 from __future__ import annotations
 
 from collections.abc import Iterable
-from datetime import datetime, timedelta
+from datetime import date, datetime, time, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -122,6 +122,14 @@ def decoded_posts(messages: DataFrame, topic: str | None, batch_seconds: int = 3
     return once_per_seq(posts)
 
 
+def arrived_on(messages: DataFrame, day: date | None) -> DataFrame:
+    """Messages that arrived on a UTC day (None: all), by a filter that reaches the Parquet scan."""
+    if day is None:
+        return messages
+    start = datetime.combine(day, time(), timezone.utc)
+    return messages.where((F.col("arrival_ts") >= ts_literal(start)) & (F.col("arrival_ts") < ts_literal(start + timedelta(days=1))))
+
+
 def arrival_superset(messages: DataFrame, lower: datetime, upper: datetime, batch_seconds: int = 30) -> DataFrame:
     """Keep messages that can fall in batches with ``lower <= batch_ts <= upper``.
 

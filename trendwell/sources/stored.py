@@ -30,6 +30,23 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: list[str] | tupl
     )
 
 
+def read_if_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The stored table at ``path``, or None before its first write."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+
+
+def name_table(spark: SparkSession, name: str, path: str) -> None:
+    """Give the partitioned table at ``path`` a catalog name, or add its newest partitions to that name."""
+    if not spark.catalog.tableExists(name):
+        spark.catalog.createTable(name, path=path, source="parquet")
+    spark.catalog.recoverPartitions(name)
+
+
 def write_summary(df: DataFrame, path: str, ts: str = "batch_ts") -> None:
     """Write a per-batch summary partitioned by ``batch_date`` (added when missing)."""
     if "batch_date" not in df.columns:
@@ -53,10 +70,7 @@ def replace_batches(spark: SparkSession, path: str, new_rows: DataFrame, keys: t
     """
     work_root(spark)
     new_rows = new_rows if "batch_date" in new_rows.columns else with_batch_date(new_rows)
-    try:
-        stored = spark.read.parquet(path)
-    except AnalysisException:
-        stored = None
+    stored = read_if_stored(spark, path)
     if stored is None:
         write_partitioned(new_rows, path, ["batch_date"])
         return

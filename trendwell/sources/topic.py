@@ -9,11 +9,11 @@ be on the classpath.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from trendwell.sources.tables import MESSAGES_SCHEMA
 
@@ -34,6 +34,16 @@ class Topic:
     options: dict[str, str] = field(default_factory=dict)
 
 
+def stream_files(reader: DataStreamReader, path: str) -> DataFrame:
+    """A stream of the Parquet files at ``path``, a single file or a folder, on any file system.
+
+    File streams take a single file only by a pattern; this one matches nothing but ``path``.
+    Partition folders are read from the parent down.
+    """
+    path = path.rstrip("/")
+    return reader.option("basePath", path.rpartition("/")[0] or "/").parquet(f"{path[:-1]}[{path[-1]}]")
+
+
 def read_topic_stream(spark: SparkSession, topic: Topic, max_files_per_trigger: int | None = None) -> DataFrame:
     """A streaming DataFrame of the topic's messages."""
     if topic.bootstrap_servers:
@@ -53,13 +63,9 @@ def read_topic_stream(spark: SparkSession, topic: Topic, max_files_per_trigger:
     reader = spark.readStream.schema(MESSAGES_SCHEMA).options(**topic.options)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    path = topic.path
-    if path is None:
+    if topic.path is None:
         raise ValueError("a topic needs a path or Kafka servers")
-    if os.path.isfile(path):
-        reader = reader.option("pathGlobFilter", os.path.basename(path))
-        path = os.path.dirname(path)
-    stream = reader.parquet(path)
+    stream = stream_files(reader, topic.path)
     return stream.where(F.col("topic").isin(topic.name.split(",")))
 
 

@@ -37,13 +37,15 @@ from trendwell.operators.summaries import count_per_batch, top_k_per_group
 from trendwell.operators.tokens import keyword_tokens, watch_tokens
 from trendwell.session import fresh_folder
 from trendwell.sources import messages as M
-from trendwell.sources.stored import write_partitioned
+from trendwell.sources.stored import read_if_stored, write_partitioned
 from trendwell.sources.tables import table_path
 from trendwell.sources.topic import Topic, read_topic_stream
 
 # Columns of staged partials and stored summaries (unused ones are null).
 ROW_COLUMNS = ["summary", "term", "batch_ts", "seq", "total"]
 PARTITIONS = ["summary", "batch_date", "run"]
+# Run of batches taken over from elsewhere; it sorts before every epoch's.
+HISTORY_RUN = "a-history"
 
 Finisher = Callable[[DataFrame], DataFrame]
 
@@ -93,13 +95,6 @@ def _epoch_tag(epoch_id: int) -> str:
     return f"e{epoch_id:012d}"
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def _rows(df: DataFrame, summary: str) -> DataFrame:
     """``df`` in the shared row layout, labelled ``summary``."""
     cols = {c: (F.col(c) if c in df.columns else F.lit(None)) for c in ROW_COLUMNS[1:]}
@@ -261,14 +256,28 @@ def ingest_people(spark: SparkSession, topic: Topic, folders: IngestFolders, n:
     return run_ingest(spark, topic, folders, people_consumer(folders, n, terms), **run_options)
 
 
+def newest_runs(stored: DataFrame) -> DataFrame:
+    """Stored summary rows with each batch as its newest run left it."""
+    newest = stored.groupBy("summary", "batch_ts").agg(F.max("run").alias("run"))
+    return stored.join(newest, ["summary", "batch_ts", "run"], "left_semi")
+
+
+def add_history(rows: DataFrame, folders: IngestFolders) -> None:
+    """Store older batches (``summary, term, batch_ts, total``) beside those that ingest writes.
+
+    They count as the oldest run: a batch that ingest stores too, before or after, replaces them.
+    """
+    rows = rows.withColumn("seq", F.lit(None).cast("bigint")).select(*ROW_COLUMNS)
+    _write(rows, folders.summaries, HISTORY_RUN)
+
+
 def stored_rows(spark: SparkSession, folders: IngestFolders, columns: list[str]) -> DataFrame:
     """The stored summaries of a consumer, each batch as its newest run left it."""
-    stored = _read_or_none(spark, folders.summaries)
+    stored = read_if_stored(spark, folders.summaries)
     if stored is None:
         schema = "summary string, term string, batch_ts timestamp, seq bigint, total bigint"
         return spark.createDataFrame([], schema).select(*columns)
-    newest = stored.groupBy("summary", "batch_ts").agg(F.max("run").alias("run"))
-    return stored.join(newest, ["summary", "batch_ts", "run"], "left_semi").select(*columns)
+    return newest_runs(stored).select(*columns)
 
 
 def trend_tables(spark: SparkSession, folders: IngestFolders) -> DataFrame:
