@@ -44,3 +44,8 @@ def top_k_per_batch(counts: DataFrame, key: str, k: int | None = 50, batch: str
 def first_n_per_batch(df: DataFrame, n: int | None = 50, batch: str = "batch_ts", order: str = "seq") -> DataFrame:
     """Each batch's first ``n`` rows by ``order``."""
     return top_k_per_group(df, batch, [F.col(order).asc()], n)
+
+
+def term_totals(rows: DataFrame, name: str) -> DataFrame:
+    """``summary, term, batch_ts, <name>``; an author's total is the number of sampled posts."""
+    return rows.groupBy("summary", "term", "batch_ts").agg(F.coalesce(F.sum("total"), F.count(F.lit(1))).alias(name))

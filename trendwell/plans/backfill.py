@@ -126,6 +126,15 @@ def landed_posts(posts: DataFrame, topic: str, min_chars: int = 4) -> DataFrame:
     )
 
 
+SUMMARY_PARTITIONS = ["summary", "batch_date", "arrival_date"]
+
+
+def with_partitions(rows: DataFrame) -> DataFrame:
+    """Add the dates by which stored summaries are partitioned; a batch's messages arrived before it ended."""
+    arrival_date = utc_date(F.col("batch_ts") - F.expr(f"INTERVAL {BATCH_SECONDS} SECONDS"))
+    return with_batch_date(rows).withColumn("arrival_date", arrival_date)
+
+
 def backfill_summaries(spark: SparkSession, root: str, out_dir: str, posts_path: str | None = None,
                        day: date | None = None) -> dict[str, str]:
     """Write all four summaries under ``out_dir``.
@@ -148,8 +157,5 @@ def backfill_summaries(spark: SparkSession, root: str, out_dir: str, posts_path:
         trends, people = trend_summaries(messages), people_summaries(messages)
     paths = {"trends": f"{out}/trend_summaries", "people": f"{out}/people_summaries"}
     for name, rows in (("trends", trends), ("people", people)):
-        # the batch's messages arrived before it ended
-        arrival_date = utc_date(F.col("batch_ts") - F.expr(f"INTERVAL {BATCH_SECONDS} SECONDS"))
-        rows = with_batch_date(rows).withColumn("arrival_date", arrival_date)
-        write_partitioned(rows, paths[name], ["summary", "batch_date", "arrival_date"])
+        write_partitioned(with_partitions(rows), paths[name], SUMMARY_PARTITIONS)
     return paths

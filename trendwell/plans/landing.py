@@ -19,7 +19,7 @@ from trendwell.functions.timecols import utc_date
 from trendwell.operators.tokens import explode_tokens
 from trendwell.session import work_root
 from trendwell.sources import messages as M
-from trendwell.sources.stored import read_if_stored, with_batch_date, write_partitioned, write_table
+from trendwell.sources.stored import read_if_stored, replace_partitions, with_batch_date, write_partitioned, write_table
 from trendwell.sources.tables import read_messages
 
 POSTS_COLUMNS = [
@@ -237,11 +237,7 @@ def remove_posts(spark: SparkSession, posts_path: str, withdrawn: DataFrame) ->
     rows = stored.where(F.col("batch_date").isin([r["batch_date"] for r in touched]))
     # the write replaces the files that the rows come from
     kept = rows.join(withdrawn, "seq", "left_anti").select(*stored.columns).checkpoint()
-    write_partitioned(kept, posts_path, LANDED_PARTITIONS)
-    filled = set(kept.select(*LANDED_PARTITIONS).distinct().collect())
-    for batch_date, arrival_date in set(touched) - filled:
-        empty = kept.where(F.lit(False)).drop(*LANDED_PARTITIONS)
-        write_table(empty, f"{posts_path}/batch_date={batch_date}/arrival_date={arrival_date}")
+    replace_partitions(kept, posts_path, LANDED_PARTITIONS, touched)
 
 
 def write_purge(spark: SparkSession, root: str, posts_path: str, purge_path: str) -> None:

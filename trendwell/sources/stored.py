@@ -7,12 +7,12 @@ partition as it was; a repeated write is harmless.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from trendwell.functions.timecols import utc_date
-from trendwell.session import work_root
+from trendwell.session import fresh_folder, work_root
 
 
 def with_batch_date(df: DataFrame, ts: str = "batch_ts") -> DataFrame:
@@ -30,6 +30,17 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: list[str] | tupl
     )
 
 
+def replace_partitions(rows: DataFrame, path: str, partition_cols: list[str], touched: list[Row]) -> None:
+    """Write ``rows`` over their partitions; those of ``touched`` that get no rows stay as empty ones.
+
+    ``rows`` must not depend on the files they replace: set them aside first.
+    """
+    write_partitioned(rows, path, partition_cols)
+    for partition in set(touched) - set(rows.select(*partition_cols).distinct().collect()):
+        folder = "/".join(f"{c}={partition[c]}" for c in partition_cols)
+        write_table(rows.where(F.lit(False)).drop(*partition_cols), f"{path}/{folder}")
+
+
 def read_if_stored(spark: SparkSession, path: str) -> DataFrame | None:
     """The stored table at ``path``, or None before its first write."""
     try:
@@ -59,6 +70,13 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def set_aside(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written under the shared work folder and read back, so that it no longer depends on what it came from."""
+    folder = fresh_folder(df.sparkSession, name)
+    write_table(df, folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def replace_batches(spark: SparkSession, path: str, new_rows: DataFrame, keys: tuple[str, ...] = ("batch_ts",)) -> None:
     """Upsert whole batches into the stored table at ``path``, partitioned by ``batch_date``.
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from trendwell.functions.timecols import utc_date
 from trendwell.operators.reports import trailing_range
+from trendwell.operators.summaries import term_totals
 from trendwell.plans import backfill, history, landing
 from trendwell.session import fresh_folder
 from trendwell.sources.stored import name_table
@@ -61,11 +62,6 @@ def reports_after_cutover(spark: SparkSession, root: str, as_of: str | datetime
     return reduce(DataFrame.unionByName, reports)
 
 
-def _term_totals(rows: DataFrame, name: str) -> DataFrame:
-    """``summary, term, batch_ts, <name>``; an author's total is the number of sampled posts."""
-    return rows.groupBy("summary", "term", "batch_ts").agg(F.coalesce(F.sum("total"), F.count(F.lit(1))).alias(name))
-
-
 def relay_round_trip(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
     """Summaries ingested from the relayed feed beside those backfilled from the relayed log.
 
@@ -82,7 +78,7 @@ def relay_round_trip(spark: SparkSession, root: str, work_dir: str | None = None
     columns = ["summary", "term", "batch_ts", "total"]
     ingested = ingest.trend_tables(spark, trend_folders).unionByName(ingest.people_tables(spark, people_folders).select(*columns))
     backfilled = backfill.trend_summaries(logs[0]).unionByName(backfill.people_summaries(logs[1]).select(*columns))
-    both = _term_totals(ingested, "ingested_total").join(_term_totals(backfilled, "backfilled_total"), columns[:3], "full")
+    both = term_totals(ingested, "ingested_total").join(term_totals(backfilled, "backfilled_total"), columns[:3], "full")
     return both.fillna(0, ["ingested_total", "backfilled_total"])
 
 
