@@ -37,7 +37,9 @@ def theme_shares(posts: DataFrame, folder: str, themes: int = THEMES, max_words:
     if not known:
         return spark.createDataFrame([], "hour_start timestamp, theme int, words array<string>, share double")
     counts = CountVectorizerModel.from_vocabulary(known, inputCol="keywords", outputCol="features").transform(words)
-    model = LDA(k=themes, maxIter=20, subsamplingRate=0.2, seed=7).fit(counts.select("features"))
+    # posts are short: each is about few themes, and early steps must count for the themes to part
+    model = LDA(k=themes, maxIter=20, subsamplingRate=0.2, seed=7, learningOffset=10.0,
+                docConcentration=[0.1] * themes, topicConcentration=0.01).fit(counts.select("features"))
     named = model.describeTopics(SHOWN_WORDS).select(
         F.col("topic").alias("theme"), F.transform("termIndices", lambda i: F.get(F.lit(known), i)).alias("words"))
     hours = model.transform(counts).groupBy("hour_start").agg(vector_to_array(Summarizer.sum(F.col("topicDistribution"))).alias("mass"))
