@@ -96,6 +96,26 @@ def test_chains_follow_the_order_of_both_texts():
     assert passages.chains([0, 10, 20, 5], [100, 110, 120, 7]) == [(0, 25, 100, 125), (5, 10, 7, 12)]
 
 
+def _spans(spark, texts):
+    found = passages.repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    return sorted((r.doc_id, r.start_word, r.end_word) for r in found.collect())
+
+
+def _changed(text):
+    """``text`` with every 20th word replaced."""
+    return " ".join("new" if i % 20 == 10 else w for i, w in enumerate(text.split()))
+
+
+@pytest.mark.parametrize("gap", [60, 100, 200])
+def test_passages_around_different_text(spark, gap):
+    rng = random.Random(gap)
+    top, end, long = _text(rng, 100), _text(rng, 100), _text(rng, 1500)
+    texts = [f"{a} {_text(rng, gap)} {b}" for a, b in ((top, end), (_changed(top), _changed(end)), (long, top), (_changed(long), _changed(top)))]
+    found = _spans(spark, texts)
+    assert [s for s in found if s[0] == 1] == [(1, 0, 100), (1, 100 + gap, 200 + gap)]
+    assert [s for s in found if s[0] == 3] == [(3, 0, 1500), (3, 1500 + gap, 1600 + gap)]
+
+
 def test_top_products_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(300, 6)) * rng.choice([0.1, 1, 5], size=(300, 1))

@@ -3,14 +3,14 @@
 Documents share seeds: hashes of short word runs, thinned so that every long
 enough common run still has some.  Each seed links its documents to the first one that
 holds it.  Matches with one such document are chained in order, with costs for gaps;
-chains are aligned word by word and joined into passages.
+chains are aligned word by word, parted where the texts differ, and joined into passages.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from difflib import SequenceMatcher
+from difflib import Match, SequenceMatcher
 from itertools import repeat
 
 import numpy as np
@@ -26,6 +26,7 @@ SEED_WORDS = 5
 WINDOW = 12
 GAP_COST = 0.05
 MARGIN = 64
+MAX_GAP = 2 * MARGIN
 MIN_SIMILARITY = 0.8
 MIN_PASSAGE = 50
 MIN_PART = 15
@@ -74,12 +75,14 @@ def chains(x: list[int], y: list[int]) -> list[tuple[int, int, int, int]]:
     A match adds its words to the best earlier chain that ends before it in both texts, less a cost for
     the words skipped in either; the best such chain comes from a Fenwick tree of
     maxima over ``y``.  A match for which every earlier chain is too far away starts a new one.
+    The best chains are taken first, and matches they leave over form chains of their own, so
+    every match is in one chain.  Chains end where either text has more than ``MAX_GAP`` words without a match.
     """
     order = sorted(range(len(x)), key=lambda i: (x[i], -y[i]))
     ranks = {v: r for r, v in enumerate(sorted(set(y)), 1)}
     tree: list[tuple[float, int]] = [(0.0, -1)] * (len(ranks) + 1)
-    best: dict[int, tuple[float, int]] = {}
-    start = [0] * len(x)
+    before = [-1] * len(x)
+    score = [0.0] * len(x)
     for i in order:
         at = GAP_COST * (x[i] + y[i])
         top, via = 0.0, -1
@@ -89,17 +92,27 @@ def chains(x: list[int], y: list[int]) -> list[tuple[int, int, int, int]]:
                 top, via = tree[r]
             r &= r - 1
         gain = top - at
-        start[i] = start[via] if via >= 0 and gain > 0 else i
-        score = SEED_WORDS + max(0.0, gain)
-        if score > best.get(start[i], (0.0, -1))[0]:
-            best[start[i]] = (score, i)
-        entry = (score + at, i)
+        if gain > 0:
+            before[i] = via
+        score[i] = SEED_WORDS + max(0.0, gain)
+        entry = (score[i] + at, i)
         r = ranks[y[i]]
         while r < len(tree):
             if entry[0] > tree[r][0]:
                 tree[r] = entry
             r += r & -r
-    return [(x[s], x[e] + SEED_WORDS, y[s], y[e] + SEED_WORDS) for s, (_, e) in best.items()]
+    out = []
+    free = [True] * len(x)
+    for end in sorted(order, key=lambda i: -score[i]):
+        i = end
+        while i >= 0 and free[i]:
+            free[i] = False
+            via = before[i]
+            if via < 0 or not free[via] or max(x[i] - x[via], y[i] - y[via]) > MAX_GAP + SEED_WORDS:
+                out.append((x[i], x[end] + SEED_WORDS, y[i], y[end] + SEED_WORDS))
+                end = via
+            i = via
+    return out
 
 
 def _chain_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -129,24 +142,50 @@ def _chain_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield solved(kept)
 
 
-def align(a: np.ndarray, b: np.ndarray, left: tuple[int, int], right: tuple[int, int]) -> tuple[int, int, float]:
-    """Words by which a chain grows to the left and right, and the share of words that align.
+def similar_parts(blocks: list[Match]) -> list[tuple[int, int, float]]:
+    """Start, end and share of aligned words of the parts that ``blocks`` of equal words make up.
 
-    ``a`` and ``b`` hold the chained parts with ``left`` and ``right`` further words around them.
+    Blocks whose words are too few for the text they span part at the widest gap, until each part is similar.
+    """
+    out, left = [], [blocks]
+    while left:
+        run = left.pop()
+        # a few equal words beside a part are chance
+        solid = [i for i, m in enumerate(run) if m.size >= SEED_WORDS]
+        if not solid:
+            continue
+        run = run[solid[0] : solid[-1] + 1]
+        first, last = run[0], run[-1]
+        share = sum(m.size for m in run) / max(last.a + last.size - first.a, last.b + last.size - first.b)
+        if share >= MIN_SIMILARITY:
+            out.append((first.a, last.a + last.size, share))
+        else:
+            gaps = [max(n.a - m.a, n.b - m.b) - m.size for m, n in zip(run, run[1:])]
+            at = gaps.index(max(gaps)) + 1
+            left += [run[at:], run[:at]]
+    return out
+
+
+def align(a: np.ndarray, b: np.ndarray, left: tuple[int, int], right: tuple[int, int]) -> list[tuple[int, int, float]]:
+    """Parts of ``a`` that align with ``b``: start, end and the share of words that align.
+
+    ``a`` and ``b`` hold the chained parts with ``left`` and ``right`` further words around them, by
+    which the chain grows as long as they are similar.
     """
     more = [0, 0]
     for side, (n, m) in enumerate((left, right)):
         u, v = (a[:n][::-1], b[:m][::-1]) if side == 0 else (a[len(a) - n :], b[len(b) - m :])
         n = min(n, m)
-        differ = np.flatnonzero(u[:n] != v[:n])
-        more[side] = int(differ[0]) if len(differ) else n
-    a = a[left[0] - more[0] : len(a) - right[0] + more[1]]
+        gained = np.cumsum(np.where(u[:n] == v[:n], 1 - MIN_SIMILARITY, -MIN_SIMILARITY))
+        more[side] = int(gained.argmax()) + 1 if n and gained.max() > 0 else 0
+    start = left[0] - more[0]
+    a = a[start : len(a) - right[0] + more[1]]
     b = b[left[1] - more[0] : len(b) - right[1] + more[1]]
     share = float((a == b).mean()) if len(a) == len(b) else 0.0
-    if share < MIN_SIMILARITY:
-        blocks = SequenceMatcher(None, a.tolist(), b.tolist(), autojunk=False).get_matching_blocks()
-        share = sum(m.size for m in blocks) / max(len(a), len(b))
-    return more[0], more[1], share
+    if share >= MIN_SIMILARITY:
+        return [(start, start + len(a), share)]
+    blocks = SequenceMatcher(None, a.tolist(), b.tolist(), autojunk=False).get_matching_blocks()
+    return [(start + s, start + e, share) for s, e, share in similar_parts(blocks)]
 
 
 @F.pandas_udf(T.ArrayType(T.LongType()))
@@ -154,13 +193,14 @@ def _cut_words(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Serie
     return pd.Series([word_hashes(t)[max(0, s - MARGIN) : e + MARGIN].view(np.int64) for t, s, e in zip(texts, starts, ends)])
 
 
-@F.pandas_udf(T.StructType().add("more_left", T.IntegerType()).add("more_right", T.IntegerType()).add("similarity", T.DoubleType()))
-def _align(a: pd.Series, b: pd.Series, x0: pd.Series, x1: pd.Series, y0: pd.Series, y1: pd.Series) -> pd.DataFrame:
+@F.pandas_udf(T.ArrayType(T.StructType().add("a", T.LongType()).add("b", T.LongType()).add("similarity", T.DoubleType())))
+def _align(a: pd.Series, b: pd.Series, x0: pd.Series, x1: pd.Series, y0: pd.Series, y1: pd.Series) -> pd.Series:
     out = []
     for u, v, s, e, t, f in zip(a, b, x0, x1, y0, y1):
         left = min(s, MARGIN), min(t, MARGIN)
-        out.append(align(u, v, left, (len(u) - left[0] - (e - s), len(v) - left[1] - (f - t))))
-    return pd.DataFrame(out, columns=["more_left", "more_right", "similarity"])
+        found = align(u, v, left, (len(u) - left[0] - (e - s), len(v) - left[1] - (f - t)))
+        out.append([{"a": s - left[0] + i, "b": s - left[0] + j, "similarity": share} for i, j, share in found])
+    return pd.Series(out, dtype=object)
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_PASSAGE) -> DataFrame:
@@ -189,9 +229,8 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_PASSAGE) -> DataFram
     own = words.select("doc_id", F.col("a").alias("x0"), F.col("b").alias("x1"), F.col("words").alias("own"))
     other = words.select(F.col("doc_id").alias("source_id"), F.col("a").alias("y0"), F.col("b").alias("y1"), F.col("words").alias("other"))
     aligned = parts.join(own, ["doc_id", "x0", "x1"]).join(other, ["source_id", "y0", "y1"])
-    aligned = aligned.select("doc_id", "source_id", "x0", "x1", _align("own", "other", "x0", "x1", "y0", "y1").alias("al"))
-    aligned = aligned.select("doc_id", "source_id", (F.col("x0") - F.col("al.more_left")).alias("a"), (F.col("x1") + F.col("al.more_right")).alias("b"), "al.similarity")
-    aligned = staged(aligned.where((F.col("similarity") >= MIN_SIMILARITY) & (F.col("b") - F.col("a") >= MIN_PART)), "aligned")
+    aligned = aligned.select("doc_id", "source_id", F.inline(_align("own", "other", "x0", "x1", "y0", "y1")))
+    aligned = staged(aligned.where(F.col("b") - F.col("a") >= MIN_PART), "aligned")
 
     # parts that meet or nearly meet form one passage, whichever sources they come from
     order = Window.partitionBy("doc_id").orderBy("a", "b", "source_id")
