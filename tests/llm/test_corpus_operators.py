@@ -116,6 +116,14 @@ def test_passages_around_different_text(spark, gap):
     assert [s for s in found if s[0] == 3] == [(3, 0, 1500), (3, 1500 + gap, 1600 + gap)]
 
 
+def test_copies_whose_phrases_occur_elsewhere(spark):
+    rng = random.Random(5)
+    passage = _text(rng, 50).split()
+    phrases = [" ".join(passage[i : i + 8]) for i in range(43)]
+    texts = [f"{_text(rng, 30)} {p} {_text(rng, 30)}" for p in phrases] + [f"{_text(rng, 30)} {' '.join(passage)} {_text(rng, 30)}" for _ in range(2)]
+    assert _spans(spark, texts) == [(44, 30, 80)]
+
+
 def test_top_products_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(300, 6)) * rng.choice([0.1, 1, 5], size=(300, 1))

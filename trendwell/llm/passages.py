@@ -4,23 +4,28 @@ Documents share seeds: hashes of short word runs, thinned so that every long
 enough common run still has some.  Each seed links its documents to the first one that
 holds it.  Matches with one such document are chained in order, with costs for gaps;
 chains are aligned word by word, parted where the texts differ, and joined into passages.
+
+Common phrases can give the seeds of one passage different first holders.  So documents also
+share longer seeds, and around these all runs as long as the shortest passage are compared: a
+passage repeated without changes is always found.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from difflib import Match, SequenceMatcher
 from itertools import repeat
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trendwell.llm.work import broadcast_if_small, read_table, staged
+from trendwell.llm.work import broadcast_if_small, list_column, read_table, runs_by_length, staged
 
 SEED_WORDS = 5
 WINDOW = 12
@@ -32,6 +37,7 @@ MIN_PASSAGE = 50
 MIN_PART = 15
 MAX_PAUSE = 5
 MAX_BROADCAST_IDS = 2_000_000
+CHUNK_CHARS = 1 << 20
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -41,21 +47,29 @@ def word_hashes(text: str | None) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh64_intdigest, words), dtype=np.uint64, count=len(words))
 
 
-def seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and positions of the word runs that are smallest among ``WINDOW`` successive ones.
+def run_hashes(words: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of all runs of ``size`` words, each made of the hashes of two shorter runs that cover it."""
+    runs, done = words, 1
+    while done < size and len(runs):
+        step = min(done, size - done)
+        runs = (runs[:-step] * _MIX ^ runs[step:]) * _MIX
+        runs ^= runs >> np.uint64(29)
+        done += step
+    return runs
+
+
+def seeds(words: np.ndarray, size: int = SEED_WORDS, window: int = WINDOW) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and positions of the word runs that are smallest among ``window`` successive ones.
 
-    Any run of ``SEED_WORDS + WINDOW - 1`` words that two texts share gives them a common seed.
+    Any run of ``size + window - 1`` words that two texts share gives them a common seed.
     Of equal seeds in a text the first stays.
     """
-    n = len(words) - SEED_WORDS + 1
-    if n <= 0:
+    runs = run_hashes(words, size)
+    n = len(runs)
+    if not n:
         return np.empty(0, dtype=np.uint64), np.empty(0, dtype=np.int64)
-    runs = np.zeros(n, dtype=np.uint64)
-    for i in range(SEED_WORDS):
-        runs = (runs ^ words[i : i + n]) * _MIX
-        runs ^= runs >> np.uint64(29)
-    if n > WINDOW:
-        at = np.lib.stride_tricks.sliding_window_view(runs, WINDOW).argmin(axis=1) + np.arange(n - WINDOW + 1)
+    if n > window:
+        at = np.lib.stride_tricks.sliding_window_view(runs, window).argmin(axis=1) + np.arange(n - window + 1)
         at = at[np.concatenate([[True], at[1:] != at[:-1]])]
     else:
         at = np.array([runs.argmin()])
@@ -63,10 +77,40 @@ def seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return found, at[first]
 
 
-@F.pandas_udf(T.StructType().add("seed", T.ArrayType(T.LongType())).add("pos", T.ArrayType(T.IntegerType())))
-def _text_seeds(texts: pd.Series) -> pd.DataFrame:
-    found = [seeds(word_hashes(t)) for t in texts]
-    return pd.DataFrame({"seed": [s.view(np.int64) for s, _ in found], "pos": [p.astype(np.int32) for _, p in found]})
+def runs_around(words: np.ndarray, size: int, at: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and positions of the runs of ``size`` words that start at a place of ``at`` or up to ``window - 1`` words before.
+
+    Runs of a single word repeated are left out.
+    """
+    runs = run_hashes(words, size)
+    if not len(runs):
+        return runs, np.empty(0, dtype=np.int64)
+    near = np.unique((at[:, None] - np.arange(window)).ravel())
+    near = near[(near >= 0) & (near < len(runs))]
+    changes = np.concatenate([[0], np.cumsum(words[1:] != words[:-1])])
+    near = near[changes[near + size - 1] > changes[near]]
+    return runs[near], near
+
+
+def _seed_lists(min_words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Short seeds of each text, and long ones of which every run of ``min_words`` words holds one."""
+    window = (min_words + 1) // 2
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in runs_by_length(batch, "text", CHUNK_CHARS):
+                hashes, places, long = [], [], []
+                for text in rows.column("text").to_pylist():
+                    words = word_hashes(text)
+                    (short, at), (wide, wide_at) = seeds(words), seeds(words, min_words - window + 1, window)
+                    hashes.append(np.concatenate([short, wide]).view(np.int64))
+                    places.append(np.concatenate([at, wide_at]))
+                    long.append(np.arange(len(short) + len(wide)) >= len(short))
+                ids = rows.column("doc_id").take(pa.array(np.repeat(np.arange(rows.num_rows), [len(h) for h in hashes])))
+                columns = [ids, pa.array(np.concatenate(hashes)), pa.array(np.concatenate(places).astype(np.int32)), pa.array(np.concatenate(long))]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "seed", "pos", "long"])
+
+    return listed
 
 
 def chains(x: list[int], y: list[int]) -> list[tuple[int, int, int, int]]:
@@ -203,6 +247,34 @@ def _align(a: pd.Series, b: pd.Series, x0: pd.Series, x1: pd.Series, y0: pd.Seri
     return pd.Series(out, dtype=object)
 
 
+def _run_lists(min_words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """All runs of ``min_words`` words that hold one of the long seeds at ``at``."""
+    window = (min_words + 1) // 2
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in runs_by_length(batch, "text", CHUNK_CHARS):
+                found = [runs_around(word_hashes(t), min_words, np.array(at), window) for t, at in zip(rows.column("text").to_pylist(), rows.column("at").to_pylist())]
+                lists = list_column([r.view(np.int64) for r, _ in found], pa.int64()), list_column([p for _, p in found], pa.int32())
+                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), *lists], ["doc_id", "runs", "places"])
+
+    return listed
+
+
+def _equal_runs(docs: DataFrame, places: DataFrame, min_words: int) -> DataFrame:
+    """Every run of ``min_words`` words that a document with a smaller id holds too, with the first such document.
+
+    ``places`` (``doc_id, pos``) has the long seeds that documents share.
+    """
+    places = staged(places.groupBy("doc_id").agg(F.collect_list("pos").alias("at")), "shared_places")
+    texts = docs.join(broadcast_if_small(places.select("doc_id"), MAX_BROADCAST_IDS), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    runs = texts.join(places, "doc_id").select("doc_id", "text", "at").mapInArrow(_run_lists(min_words), "doc_id long, runs array<long>, places array<int>")
+    runs = staged(runs.select("doc_id", F.inline(F.arrays_zip("runs", "places"))).toDF("doc_id", "run", "a"), "runs")
+    first = runs.groupBy("run").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last")).where("source_id < last").drop("last")
+    met = runs.join(first, "run").where("doc_id > source_id")
+    return met.select("doc_id", "source_id", F.col("a").cast("long").alias("a"), (F.col("a") + min_words).cast("long").alias("b"), F.lit(1.0).alias("similarity"))
+
+
 def repeated_passages(docs: DataFrame, min_words: int = MIN_PASSAGE) -> DataFrame:
     """Passages of at least ``min_words`` words that a document repeats from documents with a smaller id.
 
@@ -213,10 +285,12 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_PASSAGE) -> DataFram
     rows without an id take no part, and rows that share an id do not repeat each other.
     """
     docs = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
-    found = docs.select("doc_id", _text_seeds("text").alias("s")).select("doc_id", F.inline(F.arrays_zip("s.seed", "s.pos"))).toDF("doc_id", "seed", "pos")
+    found = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_seed_lists(min_words), "doc_id long, seed long, pos int, long boolean")
     found = staged(found, "seeds")
     shared = found.groupBy("seed").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last")).where("source_id < last").drop("last")
     hits = staged(found.join(shared, "seed"), "shared_seeds")
+    equal = _equal_runs(docs, hits.where("long").select("doc_id", "pos"), min_words)
+    hits = hits.where("NOT long")
     origins = hits.where("doc_id = source_id").groupBy("seed").agg(F.min("pos").alias("source_pos"))
     matches = hits.where("doc_id > source_id").join(origins, "seed").select("doc_id", "source_id", "pos", "source_pos")
     parts = matches.repartition("doc_id", "source_id").sortWithinPartitions("doc_id", "source_id")
@@ -230,7 +304,7 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_PASSAGE) -> DataFram
     other = words.select(F.col("doc_id").alias("source_id"), F.col("a").alias("y0"), F.col("b").alias("y1"), F.col("words").alias("other"))
     aligned = parts.join(own, ["doc_id", "x0", "x1"]).join(other, ["source_id", "y0", "y1"])
     aligned = aligned.select("doc_id", "source_id", F.inline(_align("own", "other", "x0", "x1", "y0", "y1")))
-    aligned = staged(aligned.where(F.col("b") - F.col("a") >= MIN_PART), "aligned")
+    aligned = staged(aligned.where(F.col("b") - F.col("a") >= MIN_PART).unionByName(equal), "aligned")
 
     # parts that meet or nearly meet form one passage, whichever sources they come from
     order = Window.partitionBy("doc_id").orderBy("a", "b", "source_id")
