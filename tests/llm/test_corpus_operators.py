@@ -124,6 +124,18 @@ def test_copies_whose_phrases_occur_elsewhere(spark):
     assert _spans(spark, texts) == [(44, 30, 80)]
 
 
+@pytest.mark.parametrize("change", [str, _changed])
+def test_passages_held_twice_and_repeated_lines(spark, change):
+    rng = random.Random(6)
+    passage, line, short = _text(rng, 80), _text(rng, 20), _text(rng, 8)
+    around = [_text(rng, 300) for _ in range(8)]
+    texts = [f"{around[0]} {passage} {around[1]}", f"{change(passage)} {around[2]} {change(passage)}"]
+    for own in (" ".join([line] * 50), " ".join([short] * 75)):
+        texts += [f"{around.pop()} {own}", f"{change(own)} {around.pop()}"]
+    texts += ["the " * 200, "the " * 300]
+    assert _spans(spark, texts) == [(1, 0, 80), (1, 380, 460), (3, 0, 1000), (5, 0, 600)]
+
+
 def test_top_products_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(300, 6)) * rng.choice([0.1, 1, 5], size=(300, 1))

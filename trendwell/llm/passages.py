@@ -13,6 +13,7 @@ passage repeated without changes is always found.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator
 from difflib import Match, SequenceMatcher
 from itertools import repeat
@@ -58,11 +59,12 @@ def run_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return runs
 
 
-def seeds(words: np.ndarray, size: int = SEED_WORDS, window: int = WINDOW) -> tuple[np.ndarray, np.ndarray]:
+def seeds(words: np.ndarray, size: int = SEED_WORDS, window: int = WINDOW, rest: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """Hashes and positions of the word runs that are smallest among ``window`` successive ones.
 
     Any run of ``size + window - 1`` words that two texts share gives them a common seed.
-    Of equal seeds in a text the first stays.
+    Where a single word is repeated over and over, only the first seed stays, and those after
+    which it is repeated fewer than ``rest`` more times.
     """
     runs = run_hashes(words, size)
     n = len(runs)
@@ -73,8 +75,8 @@ def seeds(words: np.ndarray, size: int = SEED_WORDS, window: int = WINDOW) -> tu
         at = at[np.concatenate([[True], at[1:] != at[:-1]])]
     else:
         at = np.array([runs.argmin()])
-    found, first = np.unique(runs[at], return_index=True)
-    return found, at[first]
+    same = (at > 0) & (runs[at - 1] == runs[at]) & (runs[np.minimum(at + rest, n - 1)] == runs[at])
+    return runs[at[~same]], at[~same]
 
 
 def runs_around(words: np.ndarray, size: int, at: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -102,7 +104,7 @@ def _seed_lists(min_words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator
                 hashes, places, long = [], [], []
                 for text in rows.column("text").to_pylist():
                     words = word_hashes(text)
-                    (short, at), (wide, wide_at) = seeds(words), seeds(words, min_words - window + 1, window)
+                    (short, at), (wide, wide_at) = seeds(words), seeds(words, min_words - window + 1, window, window - 1)
                     hashes.append(np.concatenate([short, wide]).view(np.int64))
                     places.append(np.concatenate([at, wide_at]))
                     long.append(np.arange(len(short) + len(wide)) >= len(short))
@@ -170,8 +172,12 @@ def _chain_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         cuts = np.flatnonzero((docs[1:] != docs[:-1]) | (sources[1:] != sources[:-1])) + 1
         out = []
         for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(x)]):
-            if b - a > 1:  # a single seed is too short for a part
-                out.extend((docs[a], sources[a], *c) for c in chains(x[a:b], y[a:b]) if c[1] - c[0] > SEED_WORDS)
+            if b - a > 1:  # a single seed far from others is too short for a part
+                near = sorted(x[a:b])
+                out.extend(
+                    (docs[a], sources[a], *c) for c in chains(x[a:b], y[a:b])
+                    if c[1] - c[0] > SEED_WORDS or bisect_right(near, c[0] + MARGIN) - bisect_left(near, c[0] - MARGIN) > 1
+                )
         return pd.DataFrame(out, columns=columns).astype("int64")
 
     for batch in batches:
