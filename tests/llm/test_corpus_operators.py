@@ -211,6 +211,19 @@ def test_noise_has_high_perplexity(docs):
     assert judged[41].perplexity > 3 * judged[25].perplexity
 
 
+@pytest.mark.parametrize("start, lang", [(0xAC00, "ko"), (0x8000, "zh"), (0x1F300, None)])
+def test_noise_in_every_script(spark, start, lang):
+    rng = random.Random(start)
+    signs = [chr(start + i) for i in range(300)]
+    words = ["".join(rng.choices(signs, k=4)) for _ in range(60)]
+    # made-up words, and the same signs in random order
+    texts = [" ".join(rng.choices(words, k=100)) for _ in range(30)]
+    texts += [" ".join("".join(rng.choices(signs, k=4)) for _ in range(100))]
+    docs = spark.createDataFrame([(i, t, lang) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    judged = {r.doc_id: r for r in perplexity.judge_perplexity(docs, docs.where("doc_id < 20").select("doc_id")).collect()}
+    assert judged[30].perplexity > 10 * judged[25].perplexity and not judged[30].kept
+
+
 @pytest.fixture(scope="module")
 def vocabulary():
     return segmentation.Vocabulary.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))

@@ -20,43 +20,64 @@ from trendwell.llm.work import broadcast_if_small, list_column, read_table, runs
 
 ORDER = 4
 CODE_BITS = 15
+HIGH_BITS = 6
 CHUNK_CHARS = 1 << 20
 QUANTILES = (0.005, 0.995)
 MAX_BROADCAST_IDS = 2_000_000
 MAX_BROADCAST_NGRAMS = 4_000_000
 
 
-def ngram_keys(text: str | None) -> np.ndarray:
-    """One 60-bit key for each character with the three before it; characters from U+7FFF on are alike."""
+def ngram_keys(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """Two numbers for each character with the three before it: the lower bits of the code points, and the upper ones.
+
+    The upper bits are 0 in most scripts; Hangul, many ideographs and emoji have some.
+    """
     codes = np.frombuffer((text or "").encode("utf-32-le"), dtype="<u4").astype(np.int64)
-    np.minimum(codes, (1 << CODE_BITS) - 1, out=codes)
     codes = np.concatenate([np.zeros(ORDER - 1, dtype=np.int64), codes])
     n = len(codes) - ORDER + 1
-    keys = np.zeros(n, dtype=np.int64)
+    keys, high = np.zeros(n, dtype=np.int64), np.zeros(n, dtype=np.int32)
+    upper = (codes >> CODE_BITS).astype(np.int32)
+    codes &= (1 << CODE_BITS) - 1
     for i in range(ORDER):
         keys = keys << CODE_BITS | codes[i : i + n]
-    return keys
+    if upper.any():
+        for i in range(ORDER):
+            high = high << HIGH_BITS | upper[i : i + n]
+    return keys, high
+
+
+def distinct_ngrams(keys: np.ndarray, high: np.ndarray, weight: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different n-grams and how often each occurs, or the sum of its weights."""
+    if weight is None and not high.any():
+        keys, n = np.unique(keys, return_counts=True)
+        return keys, np.zeros(len(keys), dtype=np.int32), n
+    keys, which = np.unique(keys, return_inverse=True)
+    if high.any():
+        highs, part = np.unique(high, return_inverse=True)
+        both, which = np.unique(which * len(highs) + part, return_inverse=True)
+        keys, high = keys[both // len(highs)], highs[both % len(highs)]
+    else:
+        high = np.zeros(len(keys), dtype=np.int32)
+    return keys, high, np.bincount(which, weight, len(keys)).astype(np.int64)
 
 
 def _count_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """``lang, key, n`` of runs of texts: how often each n-gram occurs in the trusted ones."""
+    """``lang, key, high, n`` of runs of texts: how often each n-gram occurs in the trusted ones."""
     for batch in batches:
         for lang, group in batch.groupby("lang", dropna=False):
             chars = group.text.str.len().fillna(0).cumsum() // CHUNK_CHARS
             for _, run in group.groupby(chars):
-                keys, where = np.unique(np.concatenate([ngram_keys(t) for t in run.text]), return_inverse=True) if run.trusted.any() else (None, None)
-                if keys is None:
-                    keys, n = np.unique(np.concatenate([ngram_keys(t) for t in run.text])), 0
-                else:
-                    weight = np.repeat(run.trusted.to_numpy(dtype=float), run.text.str.len().fillna(0).astype(int))
-                    n = np.bincount(where, weight, len(keys)).astype(np.int64)
-                yield pd.DataFrame({"lang": lang, "key": keys, "n": n})
+                keys, high = (np.concatenate(k) for k in zip(*map(ngram_keys, run.text)))
+                trusted = run.trusted.any()
+                weight = np.repeat(run.trusted.to_numpy(dtype=float), run.text.str.len().fillna(0).astype(int)) if trusted else None
+                keys, high, n = distinct_ngrams(keys, high, weight)
+                yield pd.DataFrame({"lang": lang, "key": keys, "high": high, "n": n if trusted else 0})
 
 
 def count_ngrams(docs: DataFrame) -> DataFrame:
     """All n-grams of ``docs`` (``lang, text, trusted``) with their number in trusted texts."""
-    parts = docs.select("lang", "text", "trusted").mapInPandas(_count_batches, "lang string, key long, n long")
-    return parts.groupBy("lang", "key").agg(F.sum("n").alias("n"))
+    parts = docs.select("lang", "text", "trusted").mapInPandas(_count_batches, "lang string, key long, high int, n long")
+    return parts.groupBy("lang", "key", "high").agg(F.sum("n").alias("n"))
 
 
 def _discount(n: Column) -> Column:
@@ -74,32 +95,34 @@ def _with_discounts(table: DataFrame) -> DataFrame:
 
 
 def ngram_probabilities(counts: DataFrame, order: int = ORDER) -> DataFrame:
-    """Interpolated modified Kneser-Ney probability ``p`` of every row of ``counts`` (``lang, key, n``).
+    """Interpolated modified Kneser-Ney probability ``p`` of every row of ``counts`` (``lang, key, high, n``).
 
     Shorter n-grams count the different n-grams they end.  Where a context was never
     seen in trusted text, the shorter n-gram's probability holds.
     """
     counts = staged(counts, f"ngrams{order}")
     suffix = F.col("key").bitwiseAND(F.lit((1 << CODE_BITS * (order - 1)) - 1))
+    high_suffix = F.col("high").bitwiseAND(F.lit((1 << HIGH_BITS * (order - 1)) - 1))
     if order > 1:
-        shorter = ngram_probabilities(counts.groupBy("lang", suffix.alias("key")).agg(F.count_if(F.col("n") > 0).alias("n")), order - 1)
-        shorter = shorter.select("lang", F.col("key").alias("suffix"), F.col("p").alias("lower"))
+        shorter = ngram_probabilities(counts.groupBy("lang", suffix.alias("key"), high_suffix.alias("high")).agg(F.count_if(F.col("n") > 0).alias("n")), order - 1)
+        shorter = shorter.select("lang", F.col("key").alias("suffix"), F.col("high").alias("high_suffix"), F.col("p").alias("lower"))
     else:
-        shorter = counts.groupBy("lang").agg((1.0 / F.count("*")).alias("lower")).withColumn("suffix", F.lit(0).cast("long"))
-    table = _with_discounts(counts).withColumn("context", F.shiftright("key", CODE_BITS))
-    contexts = table.where("n > 0").groupBy("lang", "context").agg(F.sum("n").alias("total"), F.sum(_discount(F.col("n"))).alias("freed"))
-    table = table.withColumn("suffix", suffix).join(contexts, ["lang", "context"], "left").join(shorter, ["lang", "suffix"])
+        shorter = counts.groupBy("lang").agg((1.0 / F.count("*")).alias("lower")).withColumn("suffix", F.lit(0).cast("long")).withColumn("high_suffix", F.lit(0))
+    table = _with_discounts(counts).withColumn("context", F.shiftright("key", CODE_BITS)).withColumn("high_context", F.shiftright("high", HIGH_BITS))
+    contexts = table.where("n > 0").groupBy("lang", "context", "high_context").agg(F.sum("n").alias("total"), F.sum(_discount(F.col("n"))).alias("freed"))
+    table = table.withColumn("suffix", suffix).withColumn("high_suffix", high_suffix)
+    table = table.join(contexts, ["lang", "context", "high_context"], "left").join(shorter, ["lang", "suffix", "high_suffix"])
     p = (F.col("n") - _discount(F.col("n"))) / F.col("total") + F.col("freed") / F.col("total") * F.col("lower")
-    return table.select("lang", "key", F.coalesce(p, "lower").alias("p"))
+    return table.select("lang", "key", "high", F.coalesce(p, "lower").alias("p"))
 
 
 def _ngram_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each document's different n-grams and how often they occur."""
     for batch in batches:
         for rows in runs_by_length(batch, "text", CHUNK_CHARS):
-            found = [np.unique(ngram_keys(t), return_counts=True) for t in rows.column("text").to_pylist()]
-            lists = list_column([k for k, _ in found], pa.int64()), list_column([n for _, n in found], pa.int32())
-            yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in ("doc_id", "lang", "trusted")), *lists], ["doc_id", "lang", "trusted", "keys", "times"])
+            found = [distinct_ngrams(*ngram_keys(t)) for t in rows.column("text").to_pylist()]
+            lists = (list_column(list(c), kind) for c, kind in zip(zip(*found), (pa.int64(), pa.int32(), pa.int32())))
+            yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in ("doc_id", "lang", "trusted")), *lists], ["doc_id", "lang", "trusted", "keys", "highs", "times"])
 
 
 def judge_perplexity(docs: DataFrame, trusted_ids: DataFrame, quantiles: tuple[float, float] = QUANTILES) -> DataFrame:
@@ -114,11 +137,11 @@ def judge_perplexity(docs: DataFrame, trusted_ids: DataFrame, quantiles: tuple[f
     known = staged(trusted_ids.where("doc_id IS NOT NULL").select("doc_id", F.lit(True).alias("t")).distinct(), "trusted")
     docs = docs.select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("lang")).join(broadcast_if_small(known, MAX_BROADCAST_IDS), "doc_id", "left")
     docs = docs.withColumn("trusted", F.coalesce("t", F.lit(False)))
-    model = staged(ngram_probabilities(count_ngrams(docs)).select("lang", "key", F.log("p").alias("log_p")), "model")
+    model = staged(ngram_probabilities(count_ngrams(docs)).select("lang", "key", "high", F.log("p").alias("log_p")), "model")
     kind = docs.schema["doc_id"].dataType.simpleString()
-    parts = docs.select("doc_id", "lang", "trusted", "text").mapInArrow(_ngram_batches, f"doc_id {kind}, lang string, trusted boolean, keys array<long>, times array<int>")
-    parts = parts.select("doc_id", "lang", "trusted", F.inline(F.arrays_zip("keys", "times")))
-    parts = parts.toDF("doc_id", "lang", "trusted", "key", "times").join(broadcast_if_small(model, MAX_BROADCAST_NGRAMS), ["lang", "key"])
+    parts = docs.select("doc_id", "lang", "trusted", "text").mapInArrow(_ngram_batches, f"doc_id {kind}, lang string, trusted boolean, keys array<long>, highs array<int>, times array<int>")
+    parts = parts.select("doc_id", "lang", "trusted", F.inline(F.arrays_zip("keys", "highs", "times")))
+    parts = parts.toDF("doc_id", "lang", "trusted", "key", "high", "times").join(broadcast_if_small(model, MAX_BROADCAST_NGRAMS), ["lang", "key", "high"])
     scored = parts.groupBy("doc_id", "lang", "trusted").agg(F.exp(-F.sum(F.col("times") * F.col("log_p")) / F.sum("times")).alias("perplexity"))
     empty = docs.where(F.coalesce(F.length("text"), F.lit(0)) == 0).select("doc_id", "lang", "trusted", F.lit(None).cast("double").alias("perplexity"))
     scored = staged(scored.unionByName(empty), "perplexities")
