@@ -179,6 +179,17 @@ def test_licences_in_running_text(spark):
     assert {(r.doc_id, r.license) for r in found} == set(enumerate(licenses.NOTICES))
 
 
+def test_licence_texts_and_versions(spark):
+    sought = licenses.templates()
+    rng = random.Random(7)
+    rows = [(i, f"{_text(rng, 90)}\n{text}\n{_text(rng, 90)}") for i, (_, text) in enumerate(sought)]
+    found = licenses.find_notices(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(sought, "license string, notice string"))
+    found = {(r.doc_id, r.license) for r in found.collect()}
+    assert {(i, name) for i, (name, _) in enumerate(sought)} <= found
+    versions = {(i, name) for i, name in found if name != sought[i][0]}
+    assert not versions, [(sought[i][0], name) for i, name in versions]
+
+
 def test_urls_by_rule_and_list(spark):
     urls = ["http://a.example.net/en/1", "http://a.example.net/de/1", "https://www.x.example.com/en/2.html?q", "http://y.org/fr/", "http://evil.com", None, "no url", "http://NOTexample.net"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")

@@ -1,4 +1,4 @@
-"""Find licence notices in documents.
+"""Find licences in documents: full texts, usual file headers and one-line notices.
 
 Notices and documents are compared as sets of word shingles.  Overlapping windows
 of a document, as long as the notices sought, are reduced to MinHash values; a window
@@ -9,7 +9,10 @@ it holds, and ``HASHES`` one-row bands then miss it with a probability below 0.0
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import re
+from pathlib import Path
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendwell.llm.work import read_table, staged
@@ -27,6 +30,47 @@ NOTICES = {
     "MIT": "Released under the MIT License.",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
 }
+#: Further one-line notices, of other versions.
+OTHER_NOTICES = {
+    "CC-BY-3.0": "This work is licensed under a Creative Commons Attribution 3.0 Unported License.",
+    "CC-BY-SA-3.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.",
+    "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    "GPL-2.0-only": "This work is licensed under the GNU General Public License, version 2.",
+}
+#: File header of the GNU licences.
+GNU_HEADER = """This {work} is free software; you can redistribute it and/or modify it under the terms of the GNU {name} {terms}.
+This {work} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the GNU {name} for more details."""
+GNU_TERMS = {
+    "only": "version {} as published by the Free Software Foundation",
+    "or-later": "as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version",
+}
+GNU_VERSIONS = [
+    ("GPL", "2.0", "program", "General Public License"), ("GPL", "3.0", "program", "General Public License"),
+    ("LGPL", "2.1", "library", "Lesser General Public License"), ("LGPL", "3.0", "library", "Lesser General Public License"),
+    ("AGPL", "3.0", "program", "Affero General Public License"),
+]
+#: A notice this many times shorter than a text of the same licence around it is a part of the text.
+PART_OF_TEXT = 8
+
+
+def templates() -> list[tuple[str, str]]:
+    """SPDX identifiers with the texts, file headers and notices that stand for them."""
+    found = [*NOTICES.items(), *OTHER_NOTICES.items()]
+    for kind, version, work, name in GNU_VERSIONS:
+        for end, terms in GNU_TERMS.items():
+            found.append((f"{kind}-{version}-{end}", GNU_HEADER.format(work=work, name=name, terms=terms.format(version.removesuffix(".0")))))
+    for path in sorted((Path(__file__).parent / "license_texts").glob("*.txt")):
+        text = path.read_text(encoding="utf-8")
+        found.append((path.stem, text))
+        if path.stem.startswith("BSD"):  # often with bullets in place of numbers
+            found.append((path.stem, re.sub(r"(?m)^\s*\d\.", "", text)))
+    return found
+
+
+def _family(license: Column) -> Column:
+    """What the versions of one licence have in common; the GNU licences share most of their wording."""
+    return F.regexp_replace(F.regexp_replace(license, r"-\d.*$", ""), "^[AL]GPL$", "GPL")
 
 
 def shingles(text: Column, size: int = SHINGLE_WORDS) -> Column:
@@ -50,7 +94,7 @@ def find_notices(docs: DataFrame, notices: DataFrame, min_containment: float = M
     ``docs`` needs ``doc_id`` and ``text``, ``notices`` the columns ``license`` and ``notice``: a
     list that fits in memory.  Returns ``doc_id, license, containment, first_word``: the
     largest share of the notice's shingles in one window, and the word at which the first such
-    window starts.  Notices of fewer than five words are not sought; null and short texts hold none.
+    window starts.  Where versions of one licence match the same words, the best match counts.  Notices of fewer than five words are not sought; null and short texts hold none.
     """
     sought = (
         notices.select("license", F.array_distinct(shingles(F.col("notice"))).alias("own"))
@@ -59,27 +103,34 @@ def find_notices(docs: DataFrame, notices: DataFrame, min_containment: float = M
     )
     sought = staged(sought, "notices")
     keys = staged(sought.select("license", "span", "own", F.inline(_minima(F.col("own")))), "notice_keys")
-    spans, least = keys.agg(F.sort_array(F.collect_set("span")), F.collect_set("least.x")).first()
+    spans = {r.span: r.least for r in keys.groupBy("span").agg(F.collect_set("least.x").alias("least")).collect()}
     if not spans:
         return docs.select("doc_id", F.lit("").alias("license"), F.lit(0.0).alias("containment"), F.lit(0).alias("first_word")).limit(0)
 
     # a window agrees with a notice only on one of the notice's own minima, so texts without any need no windows
     texts = docs.select("doc_id", shingles(F.col("text")).alias("all"))
-    texts = staged(texts.where(F.arrays_overlap("all", F.lit(least).cast("array<bigint>"))), "texts_with_notices")
+    texts = staged(texts.where(F.arrays_overlap("all", F.lit(sorted({x for least in spans.values() for x in least})).cast("array<bigint>"))), "texts_with_notices")
+    near = F.array(*(F.when(F.arrays_overlap("all", F.lit(least).cast("array<bigint>")), F.lit(span)) for span, least in sorted(spans.items())))
     step = F.greatest(F.lit(1), F.floor(F.col("span") / 2).cast("int"))
-    windows = texts.withColumn("span", F.explode(F.lit(spans).cast("array<int>"))).withColumn("start", F.explode(F.sequence(F.lit(0), F.size("all") - 1, step)))
+    windows = texts.withColumn("span", F.explode(F.array_compact(near))).withColumn("start", F.explode(F.sequence(F.lit(0), F.size("all") - 1, step)))
     windows = windows.select("doc_id", "span", "start", F.slice("all", F.col("start") + 1, F.col("span") + step - 1).alias("part"))
-    met = windows.select("*", F.inline(_minima(F.col("part")))).join(keys.select("license", "span", "own", "p", "least"), ["span", "p", "least"])
-    share = F.size(F.array_intersect("part", "own")) / F.size("own")
-    return (
-        met.select("doc_id", "license", share.alias("containment"), "start")
-        .where(F.col("containment") >= min_containment)
-        .groupBy("doc_id", "license")
-        .agg(F.max("containment").alias("containment"), F.min("start").alias("first_word"))
-    )
+    met = windows.select("*", F.inline(_minima(F.col("part")))).join(F.broadcast(keys.select("license", "span", "own", "p", "least")), ["span", "p", "least"])
+    met = met.select("doc_id", "license", "start", "part", F.size("own").alias("size"), F.array_intersect("part", "own").alias("both"))
+    met = met.withColumn("containment", F.size("both") / F.col("size")).where(F.col("containment") >= min_containment)
+    first, last = (F.col("start") + F.array_position("part", F.element_at("both", i)) for i in (1, -1))
+    met = met.select("doc_id", "license", "start", "size", "containment", _family(F.col("license")).alias("family"), first.alias("first"), last.alias("last")).distinct()
+
+    # matches of one family that overlap compete
+    order = Window.partitionBy("doc_id", "family").orderBy("first", "last")
+    apart = F.col("first") > F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    met = met.withColumn("apart", F.coalesce(apart.cast("int"), F.lit(0))).withColumn("place", F.sum("apart").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    place = Window.partitionBy("doc_id", "family", "place")
+    met = met.withColumn("longest", F.max("size").over(place)).where(F.col("size") * PART_OF_TEXT > F.col("longest"))
+    met = met.withColumn("best", F.max("containment").over(place)).withColumn("own_best", F.max("containment").over(place.partitionBy("doc_id", "family", "place", "license")))
+    return met.where("own_best = best").groupBy("doc_id", "license").agg(F.max("containment").alias("containment"), F.min("start").alias("first_word"))
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Licence notices in all documents."""
-    notices = spark.createDataFrame(list(NOTICES.items()), "license string, notice string")
+    """Licences in all documents."""
+    notices = spark.createDataFrame(templates(), "license string, notice string")
     return find_notices(read_table(spark, data_dir, "documents"), notices)
