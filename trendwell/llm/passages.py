@@ -42,9 +42,10 @@ CHUNK_CHARS = 1 << 20
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def word_hashes(text: str | None) -> np.ndarray:
-    """64-bit hashes of the words, split at ASCII white space, with A-Z lower-cased."""
-    words = (text or "").encode().lower().split()
+def word_hashes(text: str | None, lower: bool = True) -> np.ndarray:
+    """64-bit hashes of the words, split at ASCII white space, with A-Z lower-cased unless ``lower`` is false."""
+    octets = (text or "").encode()
+    words = (octets.lower() if lower else octets).split()
     return np.fromiter(map(xxhash.xxh64_intdigest, words), dtype=np.uint64, count=len(words))
 
 
