@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from fixtures import messages, post
 from pyspark.sql import functions as F
 
 from trendwell.plans import history, log_reports
@@ -54,3 +55,9 @@ def test_episodes_join_successive_hours(spark):
     got = {(r["hashtag"], r["first_hour"].hour, r["last_hour"].hour, r["hours"], r["best_rank"], r["peak_total"], r["peak_hour"].hour)
            for r in history.episodes(series).collect()}
     assert got == {("tag", 1, 3, 3, 1, 9, 2), ("tag", 5, 5, 1, 1, 4, 5), ("Tag", 2, 2, 1, 2, 8, 2)}
+
+
+def test_daily_load_of_a_log_without_bad_messages(spark, scratch):
+    # made-up posts of one topic
+    messages(spark, [(1, "10:00:00", post("harbour", "ana"))], topics=("people_in",)).write.parquet(f"{scratch}/stream_messages.parquet")
+    assert {(r["table_name"], r["row_count"]) for r in cutover.daily_log_load(spark, scratch).collect()} == {("posts", 1), ("author", 1)}

@@ -81,3 +81,11 @@ def test_words_of_one_event_share_a_theme(spark, scratch):
     assert sorted(map(sorted, top.values())) == [["flood", "rain", "storm"], ["goal", "match", "stadium"]]
     empty = spark.createDataFrame([], "seq bigint, hour_start timestamp, text string")
     assert themes.theme_shares(empty, f"{scratch}/none").count() == 0
+
+
+def test_text_of_a_notice_stays_counted(spark, scratch):
+    # made-up messages: the notice that withdraws the post holds a text itself
+    rows = [(1, "10:00:00", post("alpha", "ana", [], 1)), (2, "10:00:05", '{"delete": {"status": {"id": 1}}, "text": "alpha"}')]
+    messages(spark, rows, topics=("trends_in",)).write.parquet(f"{scratch}/stream_messages.parquet")
+    changes = withdrawals.summaries_after_withdrawals(spark, scratch, f"{scratch}/work").collect()
+    assert [(r["summary"], r["term"], r["total_before"], r["total_after"]) for r in changes] == [("keyword", "alpha", 2, 1)]

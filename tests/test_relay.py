@@ -5,12 +5,13 @@ from __future__ import annotations
 import json
 from datetime import datetime
 
+from fixtures import messages
 from pyspark.sql import functions as F
 
 from trendwell.plans import feed
 from trendwell.sources.tables import read_feed
-from trendwell.sources.topic import Topic
-from trendwell.streaming import relay
+from trendwell.sources.topic import Topic, messages_of_records, records_of_messages
+from trendwell.streaming import ingest, relay
 from trendwell.streaming.relay import relay_feed
 
 
@@ -102,3 +103,36 @@ def test_status_purge_list_is_written(spark, sf001, scratch):
     feed.write_status_purge(spark, sf001, f"{scratch}/purge")
     written = spark.read.parquet(f"{scratch}/purge")
     assert sorted(written.collect()) == sorted(feed.deleted_status_matches(spark, sf001).collect())
+
+
+def test_message_published_twice_counts_once(spark, scratch):
+    """Records as Kafka returns them after a relay stopped and published a micro-batch again, seconds later."""
+    from fixtures import post
+
+    # made-up posts
+    sent = messages(spark, [(7, "10:00:01", post("swamp", "ana")), (8, "10:00:40", post("swamp drain", "bo"))], topics=("people_in",))
+    records = records_of_messages(sent)
+    twice = records.select("*", F.lit(5).alias("offset")).unionByName(records.select("*", F.lit(90).alias("offset")))
+    other = spark.createDataFrame([(post("swamp", "cy"), 200)], "value string, offset int").select("value", F.lit(None).cast(records.schema["headers"].dataType).alias("headers"), "offset")
+    topic = twice.unionByName(other).select("*", F.lit("people_in").alias("topic"), F.lit(0).alias("partition"),
+                                            F.lit("2017-05-12 10:05:00").cast("timestamp").alias("timestamp"))
+    read = messages_of_records(topic)
+    assert sorted({(r["seq"], str(r["arrival_ts"])[11:]) for r in read.collect()}) == [(7, "10:00:01"), (8, "10:00:40"), (200 << 12, "10:05:00")]
+    folders = ingest.IngestFolders(f"{scratch}/ingest")
+    handle = ingest.people_consumer(folders)
+    handle(ingest.decoded_stream(read.limit(3)), 0)
+    handle(ingest.decoded_stream(read), 1)
+    watch = {(r["term"], str(r["batch_ts"])[11:]): r["total"] for r in ingest.people_tables(spark, folders).collect() if r["summary"] == "watch"}
+    assert watch == {("swamp", "10:00:30"): 1, ("swamp", "10:01:00"): 1, ("drain", "10:01:00"): 1, ("swamp", "10:05:30"): 1}
+
+
+def test_relayed_json_is_laid_out_by_column_expressions(spark):
+    # made-up text with characters that JSON must escape
+    text = 'a"b\\c\n\té 😀\\u00e9 \x7f'
+    rows = spark.createDataFrame([(1, text, [("x", None), None, (text, [1, None])], [], (None,))],
+                                 "seq bigint, text string, tags array<struct<a:string,b:array<int>>>, none array<int>, empty struct<z:int>")
+    encoded = rows.select(feed.encode_delivery(rows).alias("value"))
+    value = encoded.first()["value"]
+    expected = {"seq": 1, "text": text, "tags": [{"a": "x"}, None, {"a": text, "b": [1, None]}], "none": [], "empty": {}}
+    assert value == json.dumps(expected, indent=6)
+    assert "Python" not in encoded._jdf.queryExecution().toString()

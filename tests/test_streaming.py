@@ -92,6 +92,18 @@ def test_live_batches_are_the_micro_batches(spark, scratch):
     assert authors == [(stamps[0], 11), (stamps[0], 12), (stamps[1], 13)]
 
 
+def test_topics_number_their_messages_independently(spark, scratch):
+    from fixtures import post
+
+    from trendwell.streaming import live
+
+    # made-up posts, the same seq in both topics
+    rows = [(1, "10:00:01", post("swamp", "a", ["Spark"]))]
+    messages(spark, rows, topics=("trends_in", "people_in")).coalesce(1).write.parquet(f"{scratch}/topic")
+    live.live_summaries(spark, Topic("trends_in,people_in", path=f"{scratch}/topic"), f"{scratch}/live", available_now=True)
+    assert {r["summary"] for r in spark.read.parquet(f"{scratch}/live/summaries").collect()} == {"hashtag", "keyword", "author", "watch"}
+
+
 def test_restart_inside_a_batch_continues(spark, odd_dir, scratch):
     """A replay that ends inside a 30-second batch, then the older half of the log: every batch is complete."""
     from trendwell.sources.tables import read_messages

@@ -24,6 +24,7 @@ from trendwell.functions.text import WATCH_WORDS, not_stop_word, token_array
 from trendwell.functions.timecols import BATCH_SECONDS, utc_date
 from trendwell.operators.summaries import count_per_batch, first_n_per_batch, top_k_per_batch, top_k_per_group
 from trendwell.operators.tokens import keyword_tokens, watch_tokens
+from trendwell.plans.landing import landed_messages
 from trendwell.sources import messages as M
 from trendwell.sources.stored import with_batch_date, write_partitioned
 from trendwell.sources.tables import read_messages
@@ -149,7 +150,7 @@ def backfill_summaries(spark: SparkSession, root: str, out_dir: str, posts_path:
     """
     out = out_dir.rstrip("/")
     if posts_path is not None:
-        posts = M.arrived_on(spark.read.parquet(posts_path), day)
+        posts = M.arrived_on(landed_messages(spark, posts_path), day)
         trends = trend_summaries_of(landed_posts(posts, M.TRENDS_TOPIC))
         people = people_summaries_of(landed_posts(posts, M.PEOPLE_TOPIC))
     else:

@@ -7,12 +7,11 @@ deliveries, deletions, renamed accounts and what the per-tick cap drops.
 
 from __future__ import annotations
 
-import functools
 import json
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from trendwell.functions.timecols import window_end
 from trendwell.operators.summaries import top_k_per_group
@@ -120,29 +119,49 @@ def feed_tick_overflow(spark: SparkSession, root: str, tick_seconds: int = TREND
     return tick_overflow(read_feed(spark, root), tick_seconds, cap)
 
 
-@functools.cache
-def _lay_out_json_udf():
-    # defined here so that Spark ships its code; workers need not have this package
-    def lay_out(docs: pd.Series) -> pd.Series:
-        return docs.map(lambda doc: None if doc is None else json.dumps(json.loads(doc), indent=JSON_INDENT, ensure_ascii=True))
+def _escaped(text: Column) -> Column:
+    """``text`` with every code point outside printable ASCII as ``\\u`` escapes, above U+FFFF as a surrogate pair."""
+    def escape(code: Column) -> Column:
+        return F.concat(F.lit("\\u"), F.lpad(F.lower(F.hex(code)), 4, "0"))
 
-    return F.pandas_udf(lay_out, "string")
+    def written(part: Column) -> Column:
+        code = F.ascii(part)
+        pair = F.concat(escape(F.lit(0xD7C0) + F.shiftright(code, 10)), escape(F.lit(0xDC00) + code.bitwiseAND(0x3FF)))
+        return F.when(code.between(0x20, 0x7E), part).when(code <= 0xFFFF, escape(code)).otherwise(pair)
+
+    plain = text.rlike(r"^[\x20-\x7E]*$")
+    return F.when(plain, text).otherwise(F.array_join(F.transform(F.regexp_extract_all(text, F.lit(r"([\x20-\x7E]+|[^\x20-\x7E])"), 1), written), ""))
+
+
+def _lines(members: Column, brackets: str, level: int) -> Column:
+    """JSON members on lines of their own, indented by ``level``, within ``brackets``."""
+    pad = "\n" + " " * (JSON_INDENT * level)
+    laid_out = F.concat(F.lit(brackets[0] + pad), F.array_join(members, "," + pad), F.lit(pad[:-JSON_INDENT] + brackets[1]))
+    return F.when(F.size(members) == 0, F.lit(brackets)).otherwise(laid_out)
+
+
+def json_text(value: Column, kind: T.DataType, level: int = 1) -> Column:
+    """A non-null value of type ``kind`` as indented ASCII JSON; null fields of structs are left out."""
+    if isinstance(kind, T.StructType):
+        fields = [F.when(value[f.name].isNotNull(), F.concat(F.lit(f"{json.dumps(f.name)}: "), json_text(value[f.name], f.dataType, level + 1))) for f in kind]
+        return _lines(F.array_compact(F.array(*fields)), "{}", level)
+    if isinstance(kind, T.ArrayType):
+        items = F.transform(value, lambda x: F.when(x.isNotNull(), json_text(x, kind.elementType, level + 1)).otherwise(F.lit("null")))
+        return _lines(items, "[]", level)
+    if isinstance(kind, (T.IntegralType, T.BooleanType)):
+        return value.cast("string")
+    whole = F.to_json(F.struct(value.alias("v")), {"timestampFormat": JSON_TIMESTAMP_FORMAT})
+    return _escaped(F.substr(whole, F.lit(len('{"v":') + 1), F.length(whole) - len('{"v":}')))
 
 
 def encode_delivery(feed: DataFrame) -> Column:
     """The delivery row as one JSON object: non-null columns under their own names.
 
-    Spark writes the row as compact JSON (structs as objects, arrays as
-    arrays, timestamps as ISO-8601 text with microseconds and offset, null
-    fields left out); an Arrow-batched Python step only lays the text out:
-    six spaces per nesting level, one member or element per line, and every
-    code point above U+007F as a ``\\u`` escape (surrogate pairs above
-    U+FFFF).  The relay forwards at most 20,000 deliveries per tick, so this
-    step is far from any bottleneck.
+    Structs are objects, arrays are arrays, timestamps are ISO-8601 text with microseconds and offset.  Six spaces indent
+    each level, every member or element has a line of its own, and the text is pure ASCII.
     """
-    payload = F.struct(*[F.col(c) for c in feed.columns if c not in ("tick_end",)])
-    compact = F.to_json(payload, {"ignoreNullFields": "true", "timestampFormat": JSON_TIMESTAMP_FORMAT})
-    return _lay_out_json_udf()(compact)
+    kind = T.StructType([f for f in feed.schema if f.name != "tick_end"])
+    return json_text(F.struct(*kind.names), kind)
 
 
 def relay_messages(feed: DataFrame, topic: str, tick_seconds: int, cap: int = TICK_CAP) -> DataFrame:

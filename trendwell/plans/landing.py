@@ -9,6 +9,7 @@ also work straight from the raw log.
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -84,6 +85,24 @@ def quarantine_bad_messages(spark: SparkSession, root: str) -> DataFrame:
 # A batch may end on the day after its messages arrived.  Partitions of both dates let
 # a day's run replace what that day stored and nothing else.
 LANDED_PARTITIONS = ["batch_date", "arrival_date"]
+LANDED_SCHEMA = (
+    "seq bigint, topic string, arrival_ts timestamp, batch_ts timestamp, status_id bigint, created_at timestamp, text string, "
+    "screen_name string, hashtags array<string>, lang string, batch_date date, arrival_date date"
+)
+
+
+def notices_path(posts_path: str) -> str:
+    """Where the delete and limit notices lie that belong to the post table at ``posts_path``.
+
+    Notices are no posts, but the summaries count every message with a text, an author or hashtags.
+    """
+    return f"{posts_path.rstrip('/')}-notices"
+
+
+def landed_messages(spark: SparkSession, posts_path: str) -> DataFrame:
+    """All landed messages that feed summaries: the post table, and notices that hold a text, an author or hashtags."""
+    stored = [t for t in (read_if_stored(spark, posts_path), read_if_stored(spark, notices_path(posts_path))) if t is not None]
+    return reduce(DataFrame.unionByName, stored) if stored else spark.createDataFrame([], LANDED_SCHEMA)
 
 
 def _write_landed(rows: DataFrame, path: str) -> None:
@@ -91,7 +110,7 @@ def _write_landed(rows: DataFrame, path: str) -> None:
 
 
 def land_log(spark: SparkSession, root: str, posts_path: str, quarantine_path: str, day: date | None = None) -> None:
-    """Parse the log once: write the post table and the quarantine table by batch and arrival date.
+    """Parse the log once: write the post table, the quarantine table and notices that summaries count, by batch and arrival date.
 
     ``day`` lands only the messages that arrived on that UTC day; days may run in any order
     and again.  The decoded rows are kept (memory, spilling to disk) between the two
@@ -114,6 +133,8 @@ def land_log(spark: SparkSession, root: str, posts_path: str, quarantine_path: s
     ).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         _write_landed(M.once_per_seq(rows.where(F.col("is_post")).select(*POSTS_COLUMNS)), posts_path)
+        notices = rows.where(~F.col("bad") & ~F.col("is_post") & F.coalesce("text", "screen_name", F.get("hashtags", F.lit(0))).isNotNull())
+        _write_landed(M.once_per_seq(notices.select(*POSTS_COLUMNS)), notices_path(posts_path))
         bad = rows.where(F.col("bad")).select(
             "seq", "topic", "arrival_ts", "batch_ts", P.reason_not_object(F.col("value")).alias("reason"), "value"
         )

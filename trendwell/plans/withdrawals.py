@@ -23,17 +23,16 @@ def correct_summaries(spark: SparkSession, tables: dict[str, str], posts_path: s
     Run it before the posts are removed: the posts tell which batches to correct.
     """
     changes = [spark.createDataFrame([], "summary string, term string, batch_ts timestamp, total_before bigint, total_after bigint")]
-    posts, withdrawn = read_if_stored(spark, posts_path), withdrawn.select("seq")
-    if posts is None:
-        return changes[0]
+    posts, withdrawn = landing.landed_messages(spark, posts_path), withdrawn.select("seq")
     hit = set_aside(posts.join(withdrawn, "seq", "left_semi").select("topic", "batch_ts", "batch_date").distinct(), "hit-batches")
     for name, topic, summarise in (("trends", M.TRENDS_TOPIC, backfill.trend_summaries_of), ("people", M.PEOPLE_TOPIC, backfill.people_summaries_of)):
         batches = hit.where(F.col("topic") == topic)
         dates = [r["batch_date"] for r in batches.select("batch_date").distinct().collect()]
-        if not dates:
+        summaries = read_if_stored(spark, tables[name])
+        if not dates or summaries is None:
             continue
         batches = batches.select("batch_ts")
-        stored = spark.read.parquet(tables[name]).where(F.col("batch_date").isin(dates))
+        stored = summaries.where(F.col("batch_date").isin(dates))
         # both are read again after the stored files are replaced
         before = set_aside(stored.join(batches, "batch_ts", "left_semi").select(*stored.columns), "before")
         left = posts.where(F.col("batch_date").isin(dates)).join(batches, "batch_ts", "left_semi").join(withdrawn, "seq", "left_anti")

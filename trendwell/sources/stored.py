@@ -51,13 +51,6 @@ def read_if_stored(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def name_table(spark: SparkSession, name: str, path: str) -> None:
-    """Give the partitioned table at ``path`` a catalog name, or add its newest partitions to that name."""
-    if not spark.catalog.tableExists(name):
-        spark.catalog.createTable(name, path=path, source="parquet")
-    spark.catalog.recoverPartitions(name)
-
-
 def write_summary(df: DataFrame, path: str, ts: str = "batch_ts") -> None:
     """Write a per-batch summary partitioned by ``batch_date`` (added when missing)."""
     if "batch_date" not in df.columns:

@@ -2,16 +2,18 @@
 
 A topic source yields the message rows ``seq, topic, arrival_ts, value``.
 Offline, a topic is a folder (or a single file) of landed Parquet messages,
-read as a file stream.  With Kafka, ``arrival_ts`` is the record timestamp
-and ``seq`` orders records by (offset, partition); the Kafka connector must
-be on the classpath.
+read as a file stream.  The Kafka connector must be on the classpath.
+
+Records that this library publishes to Kafka carry the message's ``seq`` and ``arrival_ts`` as headers, so a
+message that is published again stays the same message and counts once.  For other
+records ``arrival_ts`` is the record timestamp and ``seq`` orders them by (offset, partition).
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -19,6 +21,9 @@ from trendwell.sources.tables import MESSAGES_SCHEMA
 
 # Bits of a Kafka seq that hold the partition number.
 KAFKA_PARTITION_BITS = 12
+# A micro-batch takes at most this much, so that a backlog is worked off in pieces.
+MAX_FILES_PER_TRIGGER = 64
+MAX_OFFSETS_PER_TRIGGER = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -44,25 +49,45 @@ def stream_files(reader: DataStreamReader, path: str) -> DataFrame:
     return reader.option("basePath", path.rpartition("/")[0] or "/").parquet(f"{path[:-1]}[{path[-1]}]")
 
 
+def _header(name: str) -> Column:
+    """The number in a record's header, or null."""
+    own = F.filter("headers", lambda h: h["key"] == name)
+    return F.get(own, F.lit(0))["value"].cast("string").try_cast("bigint")
+
+
+def messages_of_records(records: DataFrame) -> DataFrame:
+    """``seq, topic, arrival_ts, value`` of Kafka records, whose columns are as the connector names them."""
+    place = F.col("offset") * F.lit(1 << KAFKA_PARTITION_BITS) + F.col("partition")
+    return records.select(
+        F.coalesce(_header("seq"), place).alias("seq"),
+        "topic",
+        F.coalesce(F.timestamp_micros(_header("arrival_us")), F.col("timestamp")).alias("arrival_ts"),
+        F.col("value").cast("string").alias("value"),
+    )
+
+
+def records_of_messages(messages: DataFrame) -> DataFrame:
+    """``value, headers`` to publish for messages ``seq, arrival_ts, value``."""
+    numbers = {"seq": F.col("seq"), "arrival_us": F.unix_micros("arrival_ts")}
+    headers = [F.struct(F.lit(name).alias("key"), n.cast("string").cast("binary").alias("value")) for name, n in numbers.items()]
+    return messages.select("value", F.array(*headers).alias("headers"))
+
+
 def read_topic_stream(spark: SparkSession, topic: Topic, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A streaming DataFrame of the topic's messages."""
+    """A streaming DataFrame of the topic's messages; the topic's options may change how much a micro-batch takes."""
     if topic.bootstrap_servers:
         raw = (
             spark.readStream.format("kafka")
             .option("kafka.bootstrap.servers", topic.bootstrap_servers)
             .option("subscribe", topic.name)
+            .option("includeHeaders", True)
+            .option("maxOffsetsPerTrigger", MAX_OFFSETS_PER_TRIGGER)
             .options(**topic.options)
             .load()
         )
-        return raw.select(
-            (F.col("offset") * F.lit(1 << KAFKA_PARTITION_BITS) + F.col("partition")).alias("seq"),
-            F.col("topic"),
-            F.col("timestamp").alias("arrival_ts"),
-            F.col("value").cast("string").alias("value"),
-        )
-    reader = spark.readStream.schema(MESSAGES_SCHEMA).options(**topic.options)
-    if max_files_per_trigger is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        return messages_of_records(raw)
+    reader = spark.readStream.schema(MESSAGES_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger or MAX_FILES_PER_TRIGGER)
+    reader = reader.options(**topic.options)
     if topic.path is None:
         raise ValueError("a topic needs a path or Kafka servers")
     stream = stream_files(reader, topic.path)
@@ -70,10 +95,10 @@ def read_topic_stream(spark: SparkSession, topic: Topic, max_files_per_trigger:
 
 
 def write_topic_batch(df: DataFrame, topic: Topic) -> None:
-    """Publish ``seq, topic, value`` rows: to Kafka, or append them to the topic folder."""
+    """Publish ``seq, topic, arrival_ts, value`` rows: to Kafka, or append them to the topic folder."""
     if topic.bootstrap_servers:
         (
-            df.select(F.col("value"))
+            records_of_messages(df)
             .write.format("kafka")
             .option("kafka.bootstrap.servers", topic.bootstrap_servers)
             .option("topic", topic.name)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from datetime import datetime
 from functools import reduce
 
@@ -14,10 +13,11 @@ from trendwell.operators.reports import trailing_range
 from trendwell.operators.summaries import term_totals
 from trendwell.plans import backfill, history, landing
 from trendwell.session import fresh_folder
-from trendwell.sources.stored import name_table
+from trendwell.sources.stored import read_if_stored
 from trendwell.sources.tables import MESSAGES_SCHEMA, read_messages, table_path
 from trendwell.sources.topic import Topic
 from trendwell.streaming import ingest, relay
+from trendwell.streaming.named import DATABASE, name_runs
 
 # The last half hour of the old history's successor: the 12 hours before hold batches of both.
 CUTOVER_AS_OF = "2026-03-02 00:30:00"
@@ -47,8 +47,6 @@ def reports_after_cutover(spark: SparkSession, root: str, as_of: str | datetime
     The reports read them by their catalog names.
     """
     work = work_dir or fresh_folder(spark, "cutover")
-    database = f"cutover_{uuid.uuid4().hex[:12]}"
-    spark.sql(f"CREATE DATABASE {database} LOCATION '{work}/database'")
     log = table_path(root, "stream_messages")
     old = history.migrated_summaries(spark, root)
     reports = []
@@ -57,8 +55,8 @@ def reports_after_cutover(spark: SparkSession, root: str, as_of: str | datetime
         folders = ingest.IngestFolders(f"{work}/{topic}")
         ingest.add_history(old.where(F.col("summary").isin(summaries)), folders)
         consume(spark, Topic(topic, path=log), folders)
-        name_table(spark, f"{database}.{topic}", folders.summaries)
-        reports += [stored_report(spark.table(f"{database}.{topic}"), s, as_of).select(F.lit(s).alias("report"), "*") for s in summaries]
+        name_runs(spark, f"{DATABASE}.{topic}", folders)
+        reports += [stored_report(spark.table(f"{DATABASE}.{topic}"), s, as_of).select(F.lit(s).alias("report"), "*") for s in summaries]
     return reduce(DataFrame.unionByName, reports)
 
 
@@ -94,11 +92,9 @@ def daily_log_load(spark: SparkSession, root: str, work_dir: str | None = None)
     for (day,) in read_messages(spark, root).select(utc_date(F.col("arrival_ts"))).distinct().collect():
         landing.land_log(spark, root, posts, bad, day)
         paths = backfill.backfill_summaries(spark, root, work, day=day)
-    tables = [(F.lit("posts"), posts), (F.lit("bad"), bad), *((F.col("summary"), path) for path in paths.values())]
-    if not paths:
-        return spark.createDataFrame([], "table_name string, batch_date date, row_count bigint")
-    counts = [
-        spark.read.parquet(path).groupBy(name.alias("table_name"), "batch_date").agg(F.count(F.lit(1)).alias("row_count"))
-        for name, path in tables
-    ]
+    counts = [spark.createDataFrame([], "table_name string, batch_date date, row_count bigint")]
+    for name, path in ((F.lit("posts"), posts), (F.lit("bad"), bad), *((F.col("summary"), path) for path in paths.values())):
+        stored = read_if_stored(spark, path)
+        if stored is not None:
+            counts.append(stored.groupBy(name.alias("table_name"), "batch_date").agg(F.count(F.lit(1)).alias("row_count")))
     return reduce(DataFrame.unionByName, counts)

@@ -15,12 +15,14 @@ messages arrive.  Every write replaces the partitions of its own epoch (dynamic
 partition overwrite): a micro-batch repeated after a failure leaves the same rows.
 
 The summaries of one consumer share one table partitioned by
-``summary, batch_date, run``; staged partials are partitioned by the batch's hour
-first, so a micro-batch lists and reads only the hours it touches.
+``summary, batch_date, run``.  Staged partials lie in folders named after their hour and the times they
+cover, so a micro-batch opens only files that hold batches of its own times, however much was
+staged before.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import reduce
@@ -44,6 +46,7 @@ from trendwell.sources.topic import Topic, read_topic_stream
 # Columns of staged partials and stored summaries (unused ones are null).
 ROW_COLUMNS = ["summary", "term", "batch_ts", "seq", "total"]
 PARTITIONS = ["summary", "batch_date", "run"]
+STORED_TYPES = {"term": "string", "batch_ts": "timestamp", "seq": "bigint", "total": "bigint", "summary": "string", "batch_date": "date", "run": "string"}
 # Run of batches taken over from elsewhere; it sorts before every epoch's.
 HISTORY_RUN = "a-history"
 
@@ -72,6 +75,11 @@ class IngestFolders:
     def summaries(self) -> str:
         return f"{self.root}/summaries"
 
+    @property
+    def merges(self) -> str:
+        """List of days whose runs were merged into one."""
+        return f"{self.root}/merges"
+
     def table(self, summary: str) -> str:
         """The stored table of one summary."""
         return f"{self.summaries}/summary={summary}"
@@ -124,19 +132,63 @@ def _write_quarantine(batch: DataFrame, folders: IngestFolders, tag: str) -> Non
 SEEN = "seen"
 
 
-def _batch_hour() -> Column:
-    return F.expr(f"unix_micros(batch_ts) div {3600 * 1_000_000}")
+DAY_SECONDS = 86_400
+HOUR_SECONDS = 3600
+
+
+@dataclass(frozen=True)
+class Span:
+    """The batches of one UTC day that a micro-batch touches: times in seconds, ends included."""
+
+    first: int
+    last: int
+
+    @property
+    def slot(self) -> str:
+        """Folder of what is staged for this span: its hour's, or the day's if it crosses an hour."""
+        hour = self.first // HOUR_SECONDS
+        return f"h{hour}" if hour == self.last // HOUR_SECONDS else f"d{self.first // DAY_SECONDS}"
+
+    @property
+    def slots(self) -> list[str]:
+        """All folders that may hold some of the same batches."""
+        hours = range(self.first // HOUR_SECONDS, self.last // HOUR_SECONDS + 1)
+        return [f"d{self.first // DAY_SECONDS}", *(f"h{hour}" for hour in hours)]
+
+
+def _seconds() -> Column:
+    return F.unix_seconds("batch_ts")
 
 
-def _staged(spark: SparkSession, folders: IngestFolders, hours: list[int]) -> DataFrame | None:
-    """What micro-batches staged for some batch hours; only those folders are read."""
-    wanted = ",".join(map(str, hours))
+def _spans(batch: DataFrame) -> dict[int, Span]:
+    """The times a micro-batch touches, by day."""
+    days = batch.groupBy(F.floor(_seconds() / DAY_SECONDS).alias("day")).agg(F.min(_seconds()).alias("first"), F.max(_seconds()).alias("last"))
+    return {r["day"]: Span(r["first"], r["last"]) for r in days.collect()}
+
+
+STAGED_PARTITIONS = ["slot", "first", "last", "run"]
+
+
+def _stage(rows: DataFrame, folders: IngestFolders, spans: dict[int, Span], tag: str) -> None:
+    """Write a micro-batch's partials; each file holds a stretch of time."""
+    place = F.create_map(*(F.lit(x) for day, s in spans.items() for x in (day, f"{s.slot} {s.first} {s.last}")))
+    parts = F.split(place[F.floor(_seconds() / DAY_SECONDS)], " ")
+    named = rows.select("*", parts[0].alias("slot"), parts[1].cast("long").alias("first"), parts[2].cast("long").alias("last"), F.lit(tag).alias("run"))
+    write_partitioned(named.repartitionByRange("batch_ts"), folders.staged, STAGED_PARTITIONS)
+
+
+def _staged(spark: SparkSession, folders: IngestFolders, spans: dict[int, Span]) -> DataFrame | None:
+    """What micro-batches staged for the batches within ``spans``."""
+    wanted = ",".join(slot for s in spans.values() for slot in s.slots)
     try:
-        return spark.read.option("basePath", folders.staged).parquet(f"{folders.staged}/batch_hour={{{wanted}}}")
+        stored = spark.read.option("basePath", folders.staged).parquet(f"{folders.staged}/slot={{{wanted}}}")
     except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
+        if missing.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
         return None
+    low, high = min(s.first for s in spans.values()), max(s.last for s in spans.values())
+    times = F.col("batch_ts").between(F.timestamp_seconds(F.lit(low)), F.timestamp_seconds(F.lit(high)))
+    return stored.where((F.col("last") >= low) & (F.col("first") <= high) & times)
 
 
 def _epoch_handler(folders: IngestFolders, partials: Callable[[DataFrame], DataFrame], finishers: dict[str, Finisher]):
@@ -145,7 +197,7 @@ def _epoch_handler(folders: IngestFolders, partials: Callable[[DataFrame], DataF
     A 30-second batch is made from all counts staged for it so far and stored under the
     micro-batch's run; readers take each batch's newest run.  Messages may so arrive in any
     order and at any time.  A redelivered message repeats its arrival time, hence it is
-    looked for among the messages of the same hours only.  Every write replaces what an earlier
+    looked for among the messages of the same times only.  Every write replaces what an earlier
     attempt at the same micro-batch left.
     """
 
@@ -153,22 +205,17 @@ def _epoch_handler(folders: IngestFolders, partials: Callable[[DataFrame], DataF
         spark, tag = batch.sparkSession, _epoch_tag(epoch_id)
         batch = batch.dropDuplicates(["seq"]).persist()
         try:
-            hours = sorted(r[0] for r in batch.select(_batch_hour()).distinct().collect())
-            if not hours:
+            spans = _spans(batch)
+            if not spans:
                 return
-            prior = _staged(spark, folders, hours)
+            prior = _staged(spark, folders, spans)
             new = batch
             if prior is not None:
                 counted = prior.where((F.col("summary") == SEEN) & (F.col("run") < tag)).select("seq")
                 new = batch.join(counted, "seq", "left_anti")
             _write_quarantine(new, folders, tag)
-            rows = partials(new).unionByName(_rows(new.select("seq", "batch_ts"), SEEN))
-            # one file for each hour and summary of the micro-batch
-            write_partitioned(
-                rows.withColumn("batch_hour", _batch_hour()).withColumn("run", F.lit(tag)).repartition("batch_hour", "summary"),
-                folders.staged, ["batch_hour", "summary", "run"],
-            )
-            staged = _staged(spark, folders, hours)
+            _stage(partials(new).unionByName(_rows(new.select("seq", "batch_ts"), SEEN)), folders, spans, tag)
+            staged = _staged(spark, folders, spans)
             if staged is None:
                 return
             staged = staged.where((F.col("summary") != SEEN) & (F.col("run") <= tag))
@@ -271,9 +318,25 @@ def add_history(rows: DataFrame, folders: IngestFolders) -> None:
     _write(rows, folders.summaries, HISTORY_RUN)
 
 
+def current_runs(spark: SparkSession, folders: IngestFolders) -> str:
+    """SQL condition on partitions that leaves out runs which a merged one has replaced."""
+    merges = read_if_stored(spark, folders.merges)
+    if merges is None:
+        return "true"
+    runs = merges.groupBy(F.concat_ws(" ", "summary", "batch_date").alias("day")).agg(F.max("run").alias("run")).collect()
+    known = json.dumps({r["day"]: r["run"] for r in runs}, sort_keys=True)
+    return f"run >= coalesce(from_json('{known}', 'map<string,string>')[concat_ws(' ', summary, batch_date)], '')"
+
+
+def read_current(spark: SparkSession, folders: IngestFolders) -> DataFrame | None:
+    """The stored summaries without the files that merged runs have replaced, or None before the first write."""
+    stored = read_if_stored(spark, folders.summaries)
+    return None if stored is None else stored.where(current_runs(spark, folders))
+
+
 def stored_rows(spark: SparkSession, folders: IngestFolders, columns: list[str]) -> DataFrame:
     """The stored summaries of a consumer, each batch as its newest run left it."""
-    stored = read_if_stored(spark, folders.summaries)
+    stored = read_current(spark, folders)
     if stored is None:
         schema = "summary string, term string, batch_ts timestamp, seq bigint, total bigint"
         return spark.createDataFrame([], schema).select(*columns)

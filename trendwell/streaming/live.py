@@ -61,7 +61,8 @@ def live_summaries(spark: SparkSession, topic: Topic, out_dir: str, k: int | Non
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         # the four summaries read the decoded micro-batch once
-        batch = batch.dropDuplicates(["seq"]).persist()
+        # topics number their messages independently
+        batch = batch.dropDuplicates(["topic", "seq"]).persist()
         try:
             if batch.isEmpty():
                 # a no-data batch that only advances the watermark

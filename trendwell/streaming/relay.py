@@ -7,7 +7,8 @@ stored earlier and counts them towards the caps of their ticks, however late the
 of a tick lands.
 
 A folder destination is that store itself, so it holds every delivery once.  Kafka gets a
-micro-batch again only if the relay stopped while publishing it.
+micro-batch again if the relay stopped while publishing it; its records carry the deliveries' ``seq``
+and time, by which consumers count each once.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from trendwell.plans.feed import PEOPLE_TICK_SECONDS, TICK_CAP, TREND_TICK_SECON
 from trendwell.session import allow_rank_limit
 from trendwell.sources.stored import read_if_stored, write_partitioned
 from trendwell.sources.tables import FEED_SCHEMA, table_path
-from trendwell.sources.topic import Topic, stream_files, write_topic_batch
+from trendwell.sources.topic import MAX_FILES_PER_TRIGGER, Topic, stream_files, write_topic_batch
 
 
 def unsent(feed: DataFrame, sent: DataFrame | None, cap: int) -> DataFrame:
@@ -70,9 +71,7 @@ def relay_feed(spark: SparkSession, feed_path: str, topic: Topic, state_dir: str
     store = f"{state_dir}/sent" if topic.bootstrap_servers else topic.path
     if store is None:
         raise ValueError("a topic needs a path or Kafka servers")
-    reader = spark.readStream.schema(FEED_SCHEMA)
-    if max_files_per_trigger is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger or MAX_FILES_PER_TRIGGER)
     query = (
         stream_files(reader, feed_path)
         .writeStream.foreachBatch(_forward(topic, store, tick_seconds, cap))
