@@ -33,6 +33,7 @@ WINDOW = 12
 GAP_COST = 0.05
 MARGIN = 64
 MAX_GAP = 2 * MARGIN
+BAND = 128
 MIN_SIMILARITY = 0.8
 MIN_PASSAGE = 50
 MIN_PART = 15
@@ -217,6 +218,70 @@ def similar_parts(blocks: list[Match]) -> list[tuple[int, int, float]]:
     return out
 
 
+def _numbered(runs: np.ndarray) -> np.ndarray:
+    """Hashes that also tell a run's first place from its second, and so on."""
+    order = np.argsort(runs, kind="stable")
+    ordered = runs[order]
+    new = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
+    nth = np.arange(len(runs)) - np.repeat(new, np.diff(np.append(new, len(runs))))
+    out = np.empty_like(runs)
+    out[order] = ordered + nth.astype(np.uint64) * _MIX
+    return out
+
+
+def _rising(y: np.ndarray) -> np.ndarray:
+    """Indices of a longest rising part of ``y``."""
+    if (np.diff(y) > 0).all():
+        return np.arange(len(y))
+    ends: list[int] = []
+    at: list[int] = []
+    before = []
+    for i, v in enumerate(y.tolist()):
+        r = bisect_left(ends, v)
+        before.append(at[r - 1] if r else -1)
+        ends[r : r + 1], at[r : r + 1] = [v], [i]
+    out, i = [], at[-1]
+    while i >= 0:
+        out.append(i)
+        i = before[i]
+    return np.array(out[::-1])
+
+
+def equal_blocks(a: np.ndarray, b: np.ndarray) -> list[Match]:
+    """Blocks of equal words in order, ends excluded.
+
+    Runs of ``SEED_WORDS`` words that both texts hold fix the alignment.  What lies between them is compared word by word in
+    pieces of at most ``BAND`` words, so the time grows with the length of the texts.
+    """
+    u, v = (_numbered(run_hashes(x.view(np.uint64), SEED_WORDS)) for x in (a, b))
+    _, x, y = np.intersect1d(u, v, assume_unique=True, return_indices=True)
+    order = np.argsort(x)
+    x, y = x[order], y[order]
+    if len(x):
+        kept = _rising(y)
+        x, y = x[kept], y[kept]
+    blocks: list[Match] = []
+    done = [0, 0]
+    starts = np.flatnonzero(np.concatenate([[True], (np.diff(x) != 1) | (np.diff(y) != 1)])) if len(x) else np.empty(0, dtype=np.int64)
+    ends = np.append(starts[1:], len(x)) - 1
+    for i, j, size in [*zip(x[starts].tolist(), y[starts].tolist(), (x[ends] - x[starts] + SEED_WORDS).tolist()), (len(a), len(b), 0)]:
+        if i < done[0] or j < done[1]:
+            over = max(done[0] - i, done[1] - j)
+            i, j, size = i + over, j + over, size - over
+            if size <= 0:
+                continue
+        pieces = max(1, -(-max(i - done[0], j - done[1]) // BAND))
+        cuts = [(done[0] + (i - done[0]) * k // pieces, done[1] + (j - done[1]) * k // pieces) for k in range(pieces + 1)]
+        for (p, q), (r, s) in zip(cuts, cuts[1:]):
+            if r > p and s > q:
+                between = SequenceMatcher(None, a[p:r].tolist(), b[q:s].tolist(), autojunk=False).get_matching_blocks()
+                blocks += [Match(p + m.a, q + m.b, m.size) for m in between if m.size]
+        if size:
+            blocks.append(Match(i, j, size))
+        done = [i + size, j + size]
+    return blocks
+
+
 def align(a: np.ndarray, b: np.ndarray, left: tuple[int, int], right: tuple[int, int]) -> list[tuple[int, int, float]]:
     """Parts of ``a`` that align with ``b``: start, end and the share of words that align.
 
@@ -235,8 +300,7 @@ def align(a: np.ndarray, b: np.ndarray, left: tuple[int, int], right: tuple[int,
     share = float((a == b).mean()) if len(a) == len(b) else 0.0
     if share >= MIN_SIMILARITY:
         return [(start, start + len(a), share)]
-    blocks = SequenceMatcher(None, a.tolist(), b.tolist(), autojunk=False).get_matching_blocks()
-    return [(start + s, start + e, share) for s, e, share in similar_parts(blocks)]
+    return [(start + s, start + e, share) for s, e, share in similar_parts(equal_blocks(a, b))]
 
 
 @F.pandas_udf(T.ArrayType(T.LongType()))
@@ -282,16 +346,36 @@ def _equal_runs(docs: DataFrame, places: DataFrame, min_words: int) -> DataFrame
     return met.select("doc_id", "source_id", F.col("a").cast("long").alias("a"), (F.col("a") + min_words).cast("long").alias("b"), F.lit(1.0).alias("similarity"))
 
 
+def _copies(docs: DataFrame) -> DataFrame:
+    """``doc_id, source_id`` of every document whose whole text an earlier one has, with the first such document."""
+    keys = docs.where("text IS NOT NULL").select(F.col("doc_id").cast("long"), F.md5("text").alias("key"))
+    first = keys.groupBy("key").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last")).where("source_id < last").drop("last")
+    return keys.join(first, "key").where("doc_id > source_id").groupBy("doc_id").agg(F.min("source_id").alias("source_id"))
+
+
 def repeated_passages(docs: DataFrame, min_words: int = MIN_PASSAGE) -> DataFrame:
     """Passages of at least ``min_words`` words that a document repeats from documents with a smaller id.
 
     ``docs`` needs ``doc_id`` (long) and ``text``.  Returns ``doc_id, start_word, end_word`` (excluded),
     ``source_ids`` and ``similarity``, the smallest share of aligned words among the parts.  The first
-    document with a passage is only named as a source.  One word repeated over and over is no passage of its
+    document with a passage is only named as a source, and a copy of a whole document is one passage from
+    the first that has the text.  Elsewhere one word repeated over and over is no passage of its
     own.  Null, empty and short texts hold no passages;
     rows without an id take no part, and rows that share an id do not repeat each other.
     """
     docs = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
+    copies = staged(_copies(docs), "copies")
+    known = broadcast_if_small(copies, MAX_BROADCAST_IDS)
+    whole = docs.join(known, "doc_id").dropDuplicates(["doc_id"]).select(
+        "doc_id", F.lit(0).cast("long").alias("start_word"), F.regexp_count("text", F.lit(r"[^ \t\n\x0B\f\r]+")).cast("long").alias("end_word"),
+        F.array("source_id").alias("source_ids"), F.lit(1.0).alias("similarity"),
+    )
+    parts = _repeated_parts(docs.join(known, "doc_id", "left_anti"), min_words)
+    return parts.unionByName(whole.where(F.col("end_word") >= min_words))
+
+
+def _repeated_parts(docs: DataFrame, min_words: int) -> DataFrame:
+    """Passages of documents that are no whole copies."""
     found = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_seed_lists(min_words), "doc_id long, seed long, pos int, long boolean")
     found = staged(found, "seeds")
     shared = found.groupBy("seed").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last")).where("source_id < last").drop("last")
@@ -348,12 +432,16 @@ def without_repeats(docs: DataFrame, min_words: int = MIN_PASSAGE) -> DataFrame:
 
     Documents left without words go; ``n_chars``, if there, follows the new text.
     """
-    found = repeated_passages(docs, min_words).groupBy("doc_id").agg(F.collect_list("start_word").alias("_starts"), F.collect_list("end_word").alias("_ends"))
-    found = staged(found.withColumnRenamed("doc_id", "_id"), "cuts")
-    changed = docs.join(found, F.col("doc_id") == F.col("_id")).withColumn("text", _cut("text", "_starts", "_ends")).where(F.col("text").rlike(r"[^ \t\n\x0B\f\r]"))
-    if "n_chars" in docs.columns:
-        changed = changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return docs.join(found, F.col("doc_id") == F.col("_id"), "left_anti").unionByName(changed.select(*docs.columns))
+    found = repeated_passages(docs, min_words).groupBy("doc_id").agg(F.collect_list("start_word").alias("starts"), F.collect_list("end_word").alias("ends"))
+    found = staged(found.select(F.col("doc_id").alias("id"), F.struct("starts", "ends").alias("cuts")), "cuts")
+    # a row is kept whole beside its cuts, so its columns may have any names
+    rows = docs.select(F.struct(*docs.columns).alias("doc"))
+    met = F.col("doc.doc_id") == F.col("id")
+    text = _cut("doc.text", "cuts.starts", "cuts.ends").alias("text")
+    changed = rows.join(found, met).select("doc", text).where(F.col("text").rlike(r"[^ \t\n\x0B\f\r]"))
+    new = {"text": F.col("text"), "n_chars": F.length("text")}
+    changed = changed.select(*(new[c].cast(docs.schema[c].dataType).alias(c) if c in new else F.col("doc")[c].alias(c) for c in docs.columns))
+    return rows.join(found, met, "left_anti").select("doc.*").unionByName(changed)
 
 
 def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
