@@ -210,7 +210,7 @@ def test_mix_meets_targets(spark):
 
 
 def test_probabilities_of_each_context_sum_to_one(docs):
-    counts = perplexity.count_ngrams(docs.where("lang IS NOT NULL").withColumn("trusted", F.col("doc_id") < 20))
+    counts = perplexity.count_ngrams(docs.where("lang IS NOT NULL").withColumn("trusted", F.col("doc_id") < 20).withColumn("half", F.lit(0)))
     table = perplexity.ngram_probabilities(counts)
     sums = table.join(counts.where("n > 0"), ["lang", "key"]).groupBy(F.shiftright("key", perplexity.CODE_BITS)).agg(F.sum("p").alias("s")).agg(F.max("s")).first()[0]
     assert 0.5 < sums <= 1 + 1e-9

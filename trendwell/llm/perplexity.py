@@ -1,9 +1,12 @@
 """Judge text quality by the perplexity of a character n-gram model.
 
-An interpolated modified Kneser-Ney model is trained on trusted documents.  Its
-tables cover every n-gram of the corpus, seen in trusted text or not, so one join of the
-documents' n-grams with the table gives their perplexity.  Documents outside the usual
+Interpolated modified Kneser-Ney models are trained on trusted documents.  Their
+table covers every n-gram of the corpus, seen in trusted text or not, so one join of the
+documents' n-grams with it gives their perplexity.  Documents outside the usual
 range of their language's trusted text are rejected.
+
+All documents are parted in two by a hash of their id, and each half is scored by a model of the other half's
+trusted text.  So no document is known to the model that scores it, and the range of trusted text holds for new text too.
 """
 
 from __future__ import annotations
@@ -23,8 +26,11 @@ CODE_BITS = 15
 HIGH_BITS = 6
 CHUNK_CHARS = 1 << 20
 QUANTILES = (0.005, 0.995)
+#: A language with fewer trusted documents also accepts the range of all languages.
+FEW_TRUSTED = 200
 MAX_BROADCAST_IDS = 2_000_000
 MAX_BROADCAST_NGRAMS = 4_000_000
+MAX_BROADCAST_LANGUAGES = 10_000
 
 
 def ngram_keys(text: str | None) -> tuple[np.ndarray, np.ndarray]:
@@ -62,21 +68,27 @@ def distinct_ngrams(keys: np.ndarray, high: np.ndarray, weight: np.ndarray | Non
 
 
 def _count_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """``lang, key, high, n`` of runs of texts: how often each n-gram occurs in the trusted ones."""
+    """``lang, key, high, n`` of runs of texts: each half's n-grams, and how often the other half's trusted texts hold them.
+
+    ``lang`` names the model: the half it scores, and the language.
+    """
     for batch in batches:
-        for lang, group in batch.groupby("lang", dropna=False):
+        for (half, lang), group in batch.groupby(["half", "lang"], dropna=False):
             chars = group.text.str.len().fillna(0).cumsum() // CHUNK_CHARS
             for _, run in group.groupby(chars):
                 keys, high = (np.concatenate(k) for k in zip(*map(ngram_keys, run.text)))
                 trusted = run.trusted.any()
                 weight = np.repeat(run.trusted.to_numpy(dtype=float), run.text.str.len().fillna(0).astype(int)) if trusted else None
                 keys, high, n = distinct_ngrams(keys, high, weight)
-                yield pd.DataFrame({"lang": lang, "key": keys, "high": high, "n": n if trusted else 0})
+                yield pd.DataFrame({"lang": f"{half} {lang}", "key": keys, "high": high, "n": 0})
+                if trusted:
+                    known = n > 0
+                    yield pd.DataFrame({"lang": f"{1 - half} {lang}", "key": keys[known], "high": high[known], "n": n[known]})
 
 
 def count_ngrams(docs: DataFrame) -> DataFrame:
-    """All n-grams of ``docs`` (``lang, text, trusted``) with their number in trusted texts."""
-    parts = docs.select("lang", "text", "trusted").mapInPandas(_count_batches, "lang string, key long, high int, n long")
+    """All n-grams of ``docs`` (``half, lang, text, trusted``) with their number in the other half's trusted texts."""
+    parts = docs.select("half", "lang", "text", "trusted").mapInPandas(_count_batches, "lang string, key long, high int, n long")
     return parts.groupBy("lang", "key", "high").agg(F.sum("n").alias("n"))
 
 
@@ -130,26 +142,30 @@ def judge_perplexity(docs: DataFrame, trusted_ids: DataFrame, quantiles: tuple[f
 
     ``docs`` needs ``doc_id, text, lang``, and ``trusted_ids`` a column ``doc_id``.  Returns ``doc_id, lang,
     perplexity, trusted, low, high, kept``.  A document is kept if its perplexity lies between the
-    two quantiles of its language's trusted documents, or of all trusted documents where the
-    language has none; repetitive text lies below, noise above.  A document without text has no
-    perplexity and is not kept; a null language is a language of its own.
+    two quantiles of its language's trusted documents; a language with fewer than ``FEW_TRUSTED`` of them
+    also accepts the range of all trusted documents.  Repetitive text lies below, noise above.  A document without text has no
+    perplexity and is not kept; a null language is a language of its own; rows that share an id and a language are scored as one.
     """
     known = staged(trusted_ids.where("doc_id IS NOT NULL").select("doc_id", F.lit(True).alias("t")).distinct(), "trusted")
     docs = docs.select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("lang")).join(broadcast_if_small(known, MAX_BROADCAST_IDS), "doc_id", "left")
-    docs = docs.withColumn("trusted", F.coalesce("t", F.lit(False)))
+    half = F.pmod(F.xxhash64("doc_id", F.lit("half")), F.lit(2)).cast("int")
+    docs = docs.select("doc_id", "text", "lang", half.alias("half"), F.coalesce("t", F.lit(False)).alias("trusted"))
     model = staged(ngram_probabilities(count_ngrams(docs)).select("lang", "key", "high", F.log("p").alias("log_p")), "model")
+    docs = docs.withColumn("lang", F.concat_ws(" ", "half", "lang"))
     kind = docs.schema["doc_id"].dataType.simpleString()
     parts = docs.select("doc_id", "lang", "trusted", "text").mapInArrow(_ngram_batches, f"doc_id {kind}, lang string, trusted boolean, keys array<long>, highs array<int>, times array<int>")
     parts = parts.select("doc_id", "lang", "trusted", F.inline(F.arrays_zip("keys", "highs", "times")))
     parts = parts.toDF("doc_id", "lang", "trusted", "key", "high", "times").join(broadcast_if_small(model, MAX_BROADCAST_NGRAMS), ["lang", "key", "high"])
     scored = parts.groupBy("doc_id", "lang", "trusted").agg(F.exp(-F.sum(F.col("times") * F.col("log_p")) / F.sum("times")).alias("perplexity"))
     empty = docs.where(F.coalesce(F.length("text"), F.lit(0)) == 0).select("doc_id", "lang", "trusted", F.lit(None).cast("double").alias("perplexity"))
-    scored = staged(scored.unionByName(empty), "perplexities")
+    scored = staged(scored.unionByName(empty).withColumn("lang", F.substr("lang", F.lit(3))), "perplexities")
 
     usual = F.percentile_approx("perplexity", list(quantiles), 10_000)
     overall = scored.where("trusted").agg(usual).first()[0] or [None, None]
-    limits = scored.where("trusted").groupBy("lang").agg(usual.alias("q"))
-    low, high = (F.coalesce(F.col("q")[i], F.lit(overall[i]).cast("double")) for i in (0, 1))
+    limits = scored.where("trusted").groupBy("lang").agg(usual.alias("q"), F.count("perplexity").alias("known"))
+    limits = broadcast_if_small(staged(limits, "limits"), MAX_BROADCAST_LANGUAGES)
+    everywhere = [F.when(F.coalesce("known", F.lit(0)) < FEW_TRUSTED, F.lit(x).cast("double")) for x in overall]
+    low, high = F.least(F.col("q")[0], everywhere[0]), F.greatest(F.col("q")[1], everywhere[1])
     return scored.join(limits, "lang", "left").select(
         "doc_id", "lang", "perplexity", "trusted", low.alias("low"), high.alias("high"),
         F.coalesce(F.col("perplexity").between(low, high), F.lit(False)).alias("kept"),
