@@ -8,6 +8,7 @@ close to one, and such that the expected tokens of each domain come near its tar
 from __future__ import annotations
 
 from collections.abc import Callable
+from math import inf
 from zlib import crc32
 
 import numpy as np
@@ -128,8 +129,8 @@ def _dot(p: Column, weights: Column, n: int) -> Column:
     return sum((p[j] * weights[j] for j in range(n)), F.lit(0.0))
 
 
-def fit_rates(posteriors: DataFrame, targets: list[float], closeness: float = CLOSENESS, steps: int = STEPS) -> DataFrame:
-    """Add ``rate`` to ``doc_id, tokens, p`` so that domain j gets about ``targets[j]`` tokens.
+def fit_rates(posteriors: DataFrame, targets: list[float], max_rate: float | None = None, closeness: float = CLOSENESS, steps: int = STEPS) -> DataFrame:
+    """Add ``rate`` (at most ``max_rate``) to ``doc_id, tokens, p`` so that domain j gets about ``targets[j]`` tokens.
 
     Minimises the squared relative misses of the targets plus ``closeness`` times the squared
     distance of the rates from one.  A step's gradient depends on all documents only
@@ -144,7 +145,8 @@ def fit_rates(posteriors: DataFrame, targets: list[float], closeness: float = CL
     def rates(misses: list[list[float]]) -> Column:
         past = F.lit(misses) if misses else F.lit([[0.0] * n])
         slope = lambda r, m: _dot(F.col("p"), m, n) + closeness * (r - 1)
-        return F.aggregate(past.cast("array<array<double>>"), F.lit(1.0), lambda r, m: F.greatest(F.lit(0.0), r - slope(r, m) / (1 + closeness)))
+        highest = F.lit(inf if max_rate is None else max_rate)
+        return F.aggregate(past.cast("array<array<double>>"), F.lit(1.0), lambda r, m: F.least(highest, F.greatest(F.lit(0.0), r - slope(r, m) / (1 + closeness))))
 
     misses: list[list[float]] = []
     for _ in range(steps):
@@ -156,7 +158,7 @@ def fit_rates(posteriors: DataFrame, targets: list[float], closeness: float = CL
     return posteriors.withColumn("rate", rates(misses))
 
 
-def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float] = TARGETS) -> DataFrame:
+def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float] = TARGETS, max_rate: float | None = None) -> DataFrame:
     """Rates and copies of every document.
 
     ``docs`` needs ``doc_id`` and ``text``; ``labelled`` has ``doc_id, domain``; ``targets`` gives the wanted
@@ -167,7 +169,7 @@ def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float] = TARGET
     domains = list(targets)
     posteriors = staged(domain_posteriors(docs, labelled, domains), "posteriors")
     base = posteriors.agg(F.sum(F.col("tokens") * F.col("p")[0])).first()[0] or 0.0
-    fitted = fit_rates(posteriors, [base * share for share in targets.values()])
+    fitted = fit_rates(posteriors, [base * share for share in targets.values()], max_rate)
     likeliest = F.get(F.lit(domains), (F.array_position("p", F.array_max("p")) - 1).cast("int"))
     chance = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit("copies")), 11) / float(1 << 53)
     return fitted.select("doc_id", "tokens", likeliest.alias("domain"), "p", "rate", F.floor(F.col("rate") + chance).alias("copies"))
@@ -179,8 +181,11 @@ def label_domains(labels: DataFrame) -> DataFrame:
 
 
 def keep_mixed(docs: DataFrame, labelled: DataFrame, targets: dict[str, float] = TARGETS) -> DataFrame:
-    """``docs`` without the documents that get no copy; others stay once."""
-    left_out = mix(docs, labelled, targets).where("copies = 0").select("doc_id")
+    """``docs`` thinned out towards the targets.
+
+    No document is used more than once, so rates end at one: a domain may fall short of a target above what it holds.
+    """
+    left_out = mix(docs, labelled, targets, max_rate=1.0).where("copies = 0").select("doc_id")
     return docs.join(left_out, "doc_id", "left_anti").select(*docs.columns)
 
 
