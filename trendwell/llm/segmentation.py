@@ -82,10 +82,13 @@ class Vocabulary:
         plain = [i for i in range(model.get_piece_size()) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
         return cls({model.id_to_piece(i).replace("▁", " "): (i, 1 / (r + RANK_OFFSET)) for r, i in enumerate(plain)}, octets)
 
+    def spelling(self) -> dict[int, bytes]:
+        """What each piece stands for."""
+        return {i: p.encode() for p, (i, _) in self.pieces.items()} | {i: bytes([b]) for b, i in enumerate(self.octets)}
+
     def decode(self, ids: list[int]) -> str:
         """The text that a segmentation spells."""
-        spelled = {i: p.encode() for p, (i, _) in self.pieces.items()} | {i: bytes([b]) for b, i in enumerate(self.octets)}
-        return b"".join(map(spelled.__getitem__, ids)).decode()[1:]
+        return b"".join(map(self.spelling().__getitem__, ids)).decode()[1:]
 
 
 def units(text: str) -> list[str]:
@@ -361,6 +364,17 @@ def sample_segmentations(docs: DataFrame, vocabulary: Vocabulary, k: int = SAMPL
     return texts.mapInArrow(run, "doc_id long, sample int, pieces array<int>, log_p double, log_included double")
 
 
+def decode_segmentations(samples: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``samples`` with ``text``, which their ``pieces`` spell, in place of these; null pieces have a null text."""
+    spelled = vocabulary.spelling()
+
+    @F.arrow_udf("string")
+    def text(pieces: pa.Array) -> pa.Array:
+        return pa.array([None if ids is None else b"".join(map(spelled.__getitem__, ids)).decode()[1:] for ids in pieces.to_pylist()], pa.string())
+
+    return samples.select(*(text("pieces").alias("text") if c == "pieces" else c for c in samples.columns))
+
+
 def document_segmentations(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Two sampled segmentations of every document; the vocabulary lies in the folder ``TOKENIZER_DIR``, unless given."""
     model_path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")

@@ -8,16 +8,21 @@ only the others meet the list itself, in a join that removes the false positives
 
 from __future__ import annotations
 
+from functools import reduce
 from math import ceil
+from operator import and_
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendwell.llm.work import staged
+from trendwell.llm.work import broadcast_if_small, read_table, staged
 
 BITS_PER_URL = 16
 WORDS = 8
+MAX_BROADCAST_BLOCKS = 500_000
+#: Hosts whose pages are all listed.
+SPAM_HOSTS = ("spam-farm", "cheap-pills")
 # (host, path, verdict): a rule holds for its host and all subdomains where the path starts with the rule's.
 RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
 _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
@@ -82,15 +87,23 @@ def judge_urls(pages: DataFrame, listed_urls: DataFrame, rules: list[tuple[str,
     listed = staged(listed_urls.select(canonical(F.col("url")).alias("listed")).where("listed IS NOT NULL").distinct(), "listed")
     blocks = max(1, ceil(listed.count() * BITS_PER_URL / (64 * WORDS)))
     judged = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"), canonical(F.col("url")).alias("canonical"))
-    # pages without a canonical URL get keys of their own: one shared null key would gather them in one task
-    judged = judged.withColumn("probe", F.coalesce("canonical", F.concat(F.lit("\n"), F.coalesce(F.col("page_id").cast("string"), F.lit("")))))
-    judged = judged.withColumn("block", _block(F.col("probe"), blocks)).join(bloom_blocks(listed, blocks), "block", "left")
-    possible = F.lit(True)
-    for i, bit in enumerate(_bits(F.col("probe"))):
-        possible = possible & (F.col(f"w{i}").bitwiseAND(bit) != 0)
-    judged = judged.withColumn("probe", F.when(possible, F.col("probe")).otherwise(F.concat(F.lit("\n"), F.col("probe"))))
-    judged = judged.join(listed, F.col("probe") == F.col("listed"), "left").withColumn("found", matching_rule(F.col("host"), F.col("path"), rules))
+    blocked = broadcast_if_small(staged(bloom_blocks(listed, blocks), "bloom-blocks"), MAX_BROADCAST_BLOCKS)
+    possible = reduce(and_, (F.col(f"w{i}").bitwiseAND(bit) != 0 for i, bit in enumerate(_bits(F.col("canonical")))))
+    # a null would gather all pages without a canonical URL in one task
+    block = F.coalesce(_block(F.col("canonical"), blocks), -F.pmod(F.xxhash64("page_id"), F.lit(blocks)) - 1)
+    judged = judged.withColumn("block", block).join(blocked, "block", "left").withColumn("possible", F.coalesce(possible, F.lit(False)))
+    # only possible hits meet the list
+    hits = judged.where("possible").join(listed, F.col("canonical") == F.col("listed"), "left")
+    judged = hits.unionByName(judged.where("NOT possible").withColumn("listed", F.lit(None).cast("string")))
+    judged = judged.withColumn("found", matching_rule(F.col("host"), F.col("path"), rules))
     return judged.select(
         "page_id", "host", "path", F.col("found.rule").alias("rule"), F.col("listed").isNotNull().alias("listed"),
         F.coalesce("found.verdict", F.when(F.col("listed").isNotNull(), "block").otherwise("allow")).alias("verdict"),
     )
+
+
+def page_verdicts(spark: SparkSession, data_dir: str, spam_hosts: tuple[str, ...] = SPAM_HOSTS) -> DataFrame:
+    """Judge all pages; the list holds the URLs of all pages on hosts known for spam."""
+    pages = read_table(spark, data_dir, "pages")
+    listed = pages.where(F.col("url").rlike(f"({'|'.join(spam_hosts)})[.]")).select("url")
+    return judge_urls(pages, listed).select("page_id", "host", "path", "rule", "verdict", "listed")
