@@ -66,7 +66,8 @@ def seeds(words: np.ndarray, size: int = SEED_WORDS, window: int = WINDOW, rest:
 
     Any run of ``size + window - 1`` words that two texts share gives them a common seed.
     Where a single word is repeated over and over, only the first seed stays, and those after
-    which it is repeated fewer than ``rest`` more times.
+    which it is repeated fewer than ``rest`` more times.  Without ``rest``, also a seed that overlaps an equal one
+    goes: rounds of two to four words would match each other in every place.
     """
     runs = run_hashes(words, size)
     n = len(runs)
@@ -78,6 +79,9 @@ def seeds(words: np.ndarray, size: int = SEED_WORDS, window: int = WINDOW, rest:
     else:
         at = np.array([runs.argmin()])
     same = (at > 0) & (runs[at - 1] == runs[at]) & (runs[np.minimum(at + rest, n - 1)] == runs[at])
+    if not rest:
+        for period in range(2, size):
+            same |= (at >= period) & (runs[at - period] == runs[at])
     return runs[at[~same]], at[~same]
 
 
