@@ -269,3 +269,11 @@ def test_empty_tables(docs, vocabulary):
     assert segmentation.sample_segmentations(none, vocabulary).count() == 0
     assert mixing.mix(none, none.select("doc_id", F.lit("clean").alias("domain"))).count() == 0
     assert perplexity.judge_perplexity(none, none.select("doc_id")).count() == 0
+
+
+def test_seeds_of_short_and_paired_texts():
+    for n in range(14):
+        hashes, at = passages.seeds(passages.word_hashes(" ".join(map(str, range(n)))))
+        assert len(hashes) == len(at) == (n >= passages.SEED_WORDS) + (len(at) > 1)
+        # two words in turn: one place for each of the two different seeds at most
+        assert len(passages.seeds(passages.word_hashes("a b " * n))[1]) <= 2

@@ -81,7 +81,7 @@ def seeds(words: np.ndarray, size: int = SEED_WORDS, window: int = WINDOW, rest:
     same = (at > 0) & (runs[at - 1] == runs[at]) & (runs[np.minimum(at + rest, n - 1)] == runs[at])
     if not rest:
         for period in range(2, size):
-            same |= (at >= period) & (runs[at - period] == runs[at])
+            same |= (at >= period) & (runs[np.maximum(at - period, 0)] == runs[at])
     return runs[at[~same]], at[~same]
 
 
