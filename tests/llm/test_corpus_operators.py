@@ -277,3 +277,11 @@ def test_seeds_of_short_and_paired_texts():
         assert len(hashes) == len(at) == (n >= passages.SEED_WORDS) + (len(at) > 1)
         # two words in turn: one place for each of the two different seeds at most
         assert len(passages.seeds(passages.word_hashes("a b " * n))[1]) <= 2
+
+
+def test_good_documents_not_trained_on_are_kept(spark, sf001):
+    docs, labels = (spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("documents", "labels"))
+    good = labels.where("quality = 1 AND toxic = 0").select("doc_id", (F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(2)) == 0).alias("known"))
+    judged = perplexity.judge_perplexity(docs, good.where("known")).join(good.where("NOT known"), "doc_id")
+    shares = {r.lang: r.kept for r in judged.groupBy("lang").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
+    assert len(shares) == 4 and min(shares.values()) >= 0.9
