@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
 from trendwell.llm import components, host_rules, licenses, mixing, passages, perplexity, segmentation, sharding, simhash, url_filter, vector_search
 
@@ -242,13 +243,47 @@ def vocabulary():
 
 def test_segmentations_decode_to_their_text(docs, vocabulary):
     found = segmentation.sample_segmentations(docs, vocabulary, 3).join(docs, "doc_id").collect()
-    assert all(vocabulary.decode(r.pieces) == (r.text or "") for r in found)
+    assert all(r.decodes and vocabulary.decode(r.pieces) == (r.text or "") for r in found)
     assert len({(r.doc_id, tuple(r.pieces)) for r in found}) == len(found)
     for text in ("  a\n\nb ", "\0 x", "▁ 日本 😀"):
         own = segmentation.segment(segmentation.Lattices(vocabulary), [text], [1], 2)[0]
         assert all(vocabulary.decode(ids.tolist()) == text for ids, *_ in own)
 
 
+def test_tables_of_segmentations_decode(spark, docs, vocabulary):
+    samples = segmentation.sample_segmentations(docs, vocabulary).select("doc_id", "pieces")
+    rows = segmentation.decode_segmentations(samples.union(spark.createDataFrame([(-1, None)], samples.schema)), vocabulary)
+    texts = {r.doc_id: r.text or "" for r in docs.collect()} | {-1: None}
+    found = rows.collect()
+    assert {r.doc_id for r in found} == set(texts) and all(r.text == texts[r.doc_id] for r in found)
+
+
+def test_no_cut_parts_a_piece_of_the_models_own_encoding(vocabulary):
+    model = SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    spelling = vocabulary.spelling()
+    code = "def f(x):\n        if x:\n            return   x\n"
+    url = "https://example.org/" + "international-understanding/configurationmanagement/" * 40
+    for text in (code, url, "understanding" * 200, "x" * 3000, "a  b" + " " * 70):
+        starts = np.cumsum([0] + [len(spelling[i].decode()) for i in model.encode(text)])
+        parts, cuts = segmentation.units(text, vocabulary)
+        assert "".join(parts) == " " + text and set(cuts.tolist()) <= set(starts.tolist())
+        found = segmentation.segment(segmentation.Lattices(vocabulary), [text], [3], 3)[0]
+        assert len({tuple(ids.tolist()) for ids, *_ in found}) == 3
+        assert all(vocabulary.decode(ids.tolist()) == text and np.isfinite(log_p) for ids, log_p, _ in found)
+
+
+def test_probabilities_of_long_units_sum_exactly(vocabulary):
+    """In a lattice of equal letters the chance of a path is known from a plain recursion in logarithms."""
+    text = "x" * 400
+    ids, log_p, _ = segmentation.segment(segmentation.Lattices(vocabulary), [text], [1], 1)[0][0]
+    p, whole = {i: p for i, p in vocabulary.pieces.values()}, " " + text
+    mass = [0.0] * (len(whole) + 1)
+    for i in range(len(whole) - 1, -1, -1):
+        ends = [j for j in range(i + 1, min(len(whole), i + 20) + 1) if whole[i:j] in vocabulary.pieces]
+        mass[i] = np.logaddexp.reduce([np.log(vocabulary.pieces[whole[i:j]][1]) + mass[j] for j in ends])
+    assert abs(sum(np.log(p[i]) for i in ids.tolist()) - mass[0] - log_p) < 1e-6
+
+
 def test_samples_follow_the_probabilities(vocabulary):
     n = 4000
     found = segmentation.segment(segmentation.Lattices(vocabulary), ["then"] * n, list(range(n)), 2)

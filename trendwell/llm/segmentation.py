@@ -18,6 +18,7 @@ from math import exp, expm1, inf, log
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -25,7 +26,7 @@ from sentencepiece import SentencePieceProcessor
 from trendwell.llm.work import list_column, read_table, runs_by_length
 
 SAMPLES = 2
-MAX_UNIT = 48
+LONG_UNIT = 48
 MAX_CACHED_EDGES = 1_500_000
 CHUNK_CHARS = 1 << 18
 RANK_OFFSET = 10.0
@@ -56,6 +57,7 @@ class Vocabulary:
 
     ``hashes`` holds every beginning of a piece, sorted, ``ids`` and ``p`` the piece's id and
     probability where the beginning is a piece itself (otherwise the probability is zero).
+    ``pairs`` holds every two characters that follow each other in a piece, sorted.
     """
 
     pieces: dict[str, tuple[int, float]]
@@ -73,6 +75,7 @@ class Vocabulary:
         self.hashes = np.array(sorted(known), dtype=np.uint64)
         self.ids = np.array([known[h][0] for h in self.hashes.tolist()], dtype=np.int64)
         self.p = np.array([known[h][1] for h in self.hashes.tolist()])
+        self.pairs = np.array(sorted({ord(a) << 32 | ord(b) for p in self.pieces for a, b in zip(p, p[1:])} or {0}), dtype=np.uint64)
 
     @classmethod
     def load(cls, path: str) -> Vocabulary:
@@ -90,17 +93,46 @@ class Vocabulary:
         """The text that a segmentation spells."""
         return b"".join(map(self.spelling().__getitem__, ids)).decode()[1:]
 
+    def parted(self, pairs: np.ndarray) -> np.ndarray:
+        """For each two characters, whether no piece holds them one after the other."""
+        return self.pairs[np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)] != pairs
 
-def units(text: str) -> list[str]:
-    """Cut a text, with a space put before it, where no piece may cross: before spaces and around line ends.
 
-    The mark used for cutting is a character that the text lacks.
+class Decoder:
+    """Spells out whole columns of segmentations."""
+
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        spelling = vocabulary.spelling()
+        self.spelled = pa.array([spelling.get(i) for i in range(max(spelling) + 1)], pa.binary())
+
+    def texts(self, pieces: pa.ListArray) -> pa.Array:
+        """The text of each list of piece ids; null for a null list."""
+        ends = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(pieces), 0).to_numpy(zero_copy_only=False))])
+        parts = self.spelled.take(pieces.flatten())
+        _, offsets, data = parts.buffers()
+        ends = np.frombuffer(offsets, dtype=np.int32)[ends] if len(parts) else ends.astype(np.int32)
+        joined = pa.StringArray.from_buffers(len(pieces), pa.py_buffer(ends), data or pa.py_buffer(b""))
+        return pc.if_else(pieces.is_valid(), pc.utf8_slice_codeunits(joined, 1), None)
+
+
+def units(text: str, vocabulary: Vocabulary) -> tuple[list[str], np.ndarray]:
+    """Cut a text, with a space put before it, where no piece can cross, and tell where each part starts.
+
+    Cuts lie before spaces and around line ends, and within parts of more than
+    ``LONG_UNIT`` characters wherever the vocabulary allows them.
     """
-    mark = "\0" if "\0" not in text else "\U0010ffff"
-    parts = (" " + text).replace(" ", f"{mark} ").replace("\n", f"{mark}\n{mark}").split(mark)
-    if max(map(len, parts)) > MAX_UNIT:
-        parts = [p[i : i + MAX_UNIT] for p in parts for i in range(0, max(1, len(p)), MAX_UNIT)]
-    return parts
+    text = " " + text
+    codes = _codes(text)
+    pairs = codes[:-1] << np.uint64(32) | codes[1:]
+    line_end = codes == 10
+    at = np.flatnonzero((codes[1:] == 32) | line_end[1:] | line_end[:-1])
+    cuts = np.concatenate([[0], at[vocabulary.parted(pairs[at])] + 1, [len(codes)]])
+    sizes = np.diff(cuts)
+    if sizes.max() > LONG_UNIT:
+        at = np.flatnonzero(np.repeat(sizes > LONG_UNIT, sizes)[1:])
+        cuts = np.union1d(cuts, at[vocabulary.parted(pairs[at])] + 1)
+    places = cuts.tolist()
+    return [text[a:b] for a, b in zip(places, places[1:])], cuts[:-1].astype(np.uint64)
 
 
 class Lattices:
@@ -160,22 +192,29 @@ class Lattices:
             taken[at] += 1
             source[slot], target[slot], piece[slot], p[slot] = at, at + length, ids, chance
 
-        # mass of all ways from a position to its unit's end, from the ends backwards
-        mass = np.ones(len(codes) + 1)
+        # mass of all ways from a position to its unit's end, from the ends backwards; in long units
+        # the masses still needed are divided by the latest one now and then, as they would vanish
+        mass, sums = np.ones(len(codes) + 1), np.zeros(len(codes))
         left = ends - np.arange(len(codes))
         inner = target < ends[source]
-        by_distance = np.argsort(left.astype(np.int16), kind="stable")
-        for nodes in np.split(by_distance, np.cumsum(np.bincount(left))[:-1]):
+        share = np.empty(total)
+        by_distance = np.argsort(left.astype(np.min_scalar_type(int(left.max()))), kind="stable")
+        reach = max(len(found), LONG_UNIT // 2)
+        for distance, nodes in enumerate(np.split(by_distance, np.cumsum(np.bincount(left))[:-1])):
             if len(nodes):
-                sums, todo, edge = np.zeros(len(nodes)), np.arange(len(nodes)), first[nodes]
+                todo, edge = nodes, first[nodes]
                 last = edge + degree[nodes]
                 while len(todo):
-                    sums[todo] += p[edge] * np.where(inner[edge], mass[target[edge]], 1.0)
+                    share[edge] = p[edge] * np.where(inner[edge], mass[target[edge]], 1.0)
+                    sums[todo] += share[edge]
                     edge = edge + 1
                     more = np.flatnonzero(edge < last)
                     todo, edge, last = todo[more], edge[more], last[more]
-                mass[nodes] = sums
-        share = p * np.where(inner, mass[target], 1.0) / mass[source]
+                mass[nodes] = sums[nodes]
+                if distance % reach == 0:
+                    for later in range(len(found) - 1, -1, -1):
+                        mass[nodes + later] /= mass[nodes]
+        share /= sums[source]
         summed = np.cumsum(share)
         upto = summed - (summed[first] - share[first])[source]
         upto[first + degree - 1] = 1.0
@@ -241,15 +280,15 @@ class Rest:
 Draw = Generator[tuple[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray], list[tuple[np.ndarray, float, float]]]
 
 
-def sample(lattices: Lattices, nodes: np.ndarray, seed: np.uint64, k: int) -> Draw:
-    """Up to ``k`` different segmentations of the units that start at ``nodes``.
+def sample(lattices: Lattices, nodes: np.ndarray, starts: np.ndarray, seed: np.uint64, k: int) -> Draw:
+    """Up to ``k`` different segmentations of the units with first ``nodes`` that lie at ``starts`` in the text.
 
     Yields the nodes and keys of paths to draw and is sent those paths, so that a caller
     can draw for many texts at once.  Returns piece ids, log-probability and the log of
     the chance to be in the sample, by falling perturbed value.
     """
     log_p, upto = lattices.log_p, lattices.upto
-    places = np.arange(len(nodes), dtype=np.uint64)
+    places = np.arange(len(nodes))
     chances = iter(uniforms(seed - np.arange(1, 8 * k + 8, dtype=np.uint64)).tolist())
     queue: list[Rest] = []
 
@@ -264,8 +303,8 @@ def sample(lattices: Lattices, nodes: np.ndarray, seed: np.uint64, k: int) -> Dr
             heapq.heappush(queue, Rest(float(value), path, lo, hi, barred))
 
     bound = -log(-log(next(chances)))
-    edges, counts = yield nodes, seed + places * np.uint64(MAX_UNIT + 1)
-    path = Path(edges, np.repeat(places.astype(np.int64), counts), np.cumsum(log_p[edges]))
+    edges, counts = yield nodes, seed + starts
+    path = Path(edges, np.repeat(places, counts), np.cumsum(log_p[edges]))
     found = [path]
     push(path, 0, len(edges), frozenset(), bound)
     while len(found) < k and queue:
@@ -290,9 +329,9 @@ def sample(lattices: Lattices, nodes: np.ndarray, seed: np.uint64, k: int) -> Dr
         later = nodes[unit:].copy()
         later[0] = lattices.next[edge]
         turn = np.uint64(len(found) << 40)
-        edges, counts = yield later, seed + (places[unit:] + turn) * np.uint64(MAX_UNIT + 1)
+        edges, counts = yield later, seed + starts[unit:] + turn
         edges = np.concatenate([old.edges[:t], [edge], edges])
-        path = Path(edges, np.concatenate([old.units[: t + 1], np.repeat(places[unit:].astype(np.int64), counts)]), np.cumsum(log_p[edges]))
+        path = Path(edges, np.concatenate([old.units[: t + 1], np.repeat(places[unit:], counts)]), np.cumsum(log_p[edges]))
         found.append(path)
         push(old, r.lo, t, r.barred, bound)
         push(old, t, t + 1, barred | {edge}, bound)
@@ -309,10 +348,10 @@ def sample(lattices: Lattices, nodes: np.ndarray, seed: np.uint64, k: int) -> Dr
 
 def segment(lattices: Lattices, texts: list[str], keys: list[int], k: int) -> list[list[tuple[np.ndarray, float, float]]]:
     """For each text up to ``k`` different segmentations: piece ids, log-probability, log inclusion chance."""
-    parts = [units(t) for t in texts]
-    lattices.add(list(set().union(*parts) - lattices.start.keys()))
+    parts = [units(t, lattices.vocabulary) for t in texts]
+    lattices.add(list(set().union(*(p for p, _ in parts)) - lattices.start.keys()))
     seeds = uniforms(np.array(keys, dtype=np.int64).view(np.uint64)).view(np.uint64) * _M3
-    running = {i: sample(lattices, np.array(list(map(lattices.start.__getitem__, p)), dtype=np.int64), s, k) for i, (p, s) in enumerate(zip(parts, seeds))}
+    running = {i: sample(lattices, np.array(list(map(lattices.start.__getitem__, p)), dtype=np.int64), at, s, k) for i, ((p, at), s) in enumerate(zip(parts, seeds))}
     out: list = [None] * len(texts)
     asked = {i: next(r) for i, r in running.items()}
     while asked:
@@ -338,13 +377,12 @@ def sample_segmentations(docs: DataFrame, vocabulary: Vocabulary, k: int = SAMPL
 
     ``docs`` needs ``doc_id`` (long) and ``text``.  Returns ``doc_id, sample`` (from 1), ``pieces`` (ids),
     ``log_p`` and ``log_included``, the logarithms of the segmentation's probability and of its chance to
-    be in the sample.  Texts with fewer segmentations get fewer rows.  A null text counts as
-    empty, and a null key as zero; rows with equal keys and texts get equal samples.  Pieces
-    do not cross line ends, the start of a word, or ``MAX_UNIT`` characters without a space.
+    be in the sample, and ``decodes``, whether the pieces spell the text again.  Texts with fewer segmentations get fewer rows.  A null text counts as
+    empty, and a null key as zero; rows with equal keys and texts get equal samples.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattices = Lattices(vocabulary)
+        lattices, decoder = Lattices(vocabulary), Decoder(vocabulary)
         for batch in batches:
             for rows in runs_by_length(batch, "text", CHUNK_CHARS):
                 if len(lattices) > MAX_CACHED_EDGES:
@@ -352,30 +390,33 @@ def sample_segmentations(docs: DataFrame, vocabulary: Vocabulary, k: int = SAMPL
                 found = segment(lattices, rows.column("text").to_pylist(), rows.column("key").to_pylist(), k)
                 flat = [x for own in found for x in own]
                 sizes = [len(own) for own in found]
+                row = pa.array(np.repeat(np.arange(len(found)), sizes))
+                pieces = list_column([x[0] for x in flat], pa.int32())
                 yield pa.RecordBatch.from_pydict({
-                    "doc_id": rows.column("doc_id").take(pa.array(np.repeat(np.arange(len(found)), sizes))),
+                    "doc_id": rows.column("doc_id").take(row),
                     "sample": pa.array([n for size in sizes for n in range(1, size + 1)], pa.int32()),
-                    "pieces": list_column([x[0] for x in flat], pa.int32()),
+                    "pieces": pieces,
                     "log_p": pa.array([x[1] for x in flat], pa.float64()),
                     "log_included": pa.array([x[2] for x in flat], pa.float64()),
+                    "decodes": pc.equal(decoder.texts(pieces), rows.column("text").take(row)),
                 })
 
     texts = docs.select("doc_id", F.coalesce("doc_id", F.lit(0)).cast("long").alias("key"), F.coalesce("text", F.lit("")).alias("text"))
-    return texts.mapInArrow(run, "doc_id long, sample int, pieces array<int>, log_p double, log_included double")
+    return texts.mapInArrow(run, "doc_id long, sample int, pieces array<int>, log_p double, log_included double, decodes boolean")
 
 
 def decode_segmentations(samples: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``samples`` with ``text``, which their ``pieces`` spell, in place of these; null pieces have a null text."""
-    spelled = vocabulary.spelling()
+    decoder = Decoder(vocabulary)
 
     @F.arrow_udf("string")
     def text(pieces: pa.Array) -> pa.Array:
-        return pa.array([None if ids is None else b"".join(map(spelled.__getitem__, ids)).decode()[1:] for ids in pieces.to_pylist()], pa.string())
+        return decoder.texts(pieces)
 
     return samples.select(*(text("pieces").alias("text") if c == "pieces" else c for c in samples.columns))
 
 
 def document_segmentations(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
-    """Two sampled segmentations of every document; the vocabulary lies in the folder ``TOKENIZER_DIR``, unless given."""
+    """Two sampled segmentations of every document, each decoded again; the vocabulary lies in the folder ``TOKENIZER_DIR``, unless given."""
     model_path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return sample_segmentations(read_table(spark, data_dir, "documents"), Vocabulary.load(model_path))
