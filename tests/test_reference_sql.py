@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from oracle import differences, duck, rows_of_spark, rows_of_sql
 
-from trendwell.plans import backfill, feed, history, landing, log_reports
+from trendwell.plans import backfill, context, feed, history, landing, log_reports
 from trendwell.plans.sql import load_sql
 from trendwell.streaming import ingest
 
@@ -54,6 +54,8 @@ JOBS = {
     "first_hashtag_drop_stats": log_reports.first_hashtag_drop_stats,
     "stopword_share": log_reports.stopword_share,
     "hashtag_case_variants": log_reports.hashtag_case_variants,
+    "trend_breadth": context.trend_breadth,
+    "trend_explanations": context.trend_explanations,
     "deleted_statuses": feed.deleted_status_matches,
     "duplicate_statuses": feed.duplicate_status_report,
     "renamed_accounts": feed.author_name_case_variants,

@@ -136,6 +136,11 @@ def screen_name(parsed: Column) -> Column:
     return as_string(F.variant_get(parsed["user"], "$.screen_name", "variant"))
 
 
+def user_id(parsed: Column) -> Column:
+    """``user.id`` when ``user`` is an object and the id an integer."""
+    return as_integer(F.variant_get(parsed["user"], "$.id", "variant"))
+
+
 def deleted_status_id(parsed: Column) -> Column:
     """``delete.status.id`` of a delete notice."""
     return as_integer(F.variant_get(parsed["delete"], "$.status.id", "variant"))
