@@ -93,9 +93,10 @@ class Vocabulary:
         """The text that a segmentation spells."""
         return b"".join(map(self.spelling().__getitem__, ids)).decode()[1:]
 
-    def parted(self, pairs: np.ndarray) -> np.ndarray:
-        """For each two characters, whether no piece holds them one after the other."""
-        return self.pairs[np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)] != pairs
+    def cuts(self, codes: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """The places among ``at`` whose character and the one before follow each other in no piece."""
+        pairs = codes[at - 1].astype(np.uint64) << np.uint64(32) | codes[at]
+        return at[self.pairs[np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)] != pairs]
 
 
 class Decoder:
@@ -122,15 +123,16 @@ def units(text: str, vocabulary: Vocabulary) -> tuple[list[str], np.ndarray]:
     ``LONG_UNIT`` characters wherever the vocabulary allows them.
     """
     text = " " + text
-    codes = _codes(text)
-    pairs = codes[:-1] << np.uint64(32) | codes[1:]
+    codes = np.frombuffer(text.encode("utf-32-le"), dtype="<u4")
     line_end = codes == 10
-    at = np.flatnonzero((codes[1:] == 32) | line_end[1:] | line_end[:-1])
-    cuts = np.concatenate([[0], at[vocabulary.parted(pairs[at])] + 1, [len(codes)]])
+    here = codes == 32
+    here |= line_end
+    here[1:] |= line_end[:-1]
+    cuts = np.concatenate([[0], vocabulary.cuts(codes, np.flatnonzero(here[1:]) + 1), [len(codes)]])
     sizes = np.diff(cuts)
     if sizes.max() > LONG_UNIT:
-        at = np.flatnonzero(np.repeat(sizes > LONG_UNIT, sizes)[1:])
-        cuts = np.union1d(cuts, at[vocabulary.parted(pairs[at])] + 1)
+        inside = np.flatnonzero(np.repeat(sizes > LONG_UNIT, sizes)[1:]) + 1
+        cuts = np.union1d(cuts, vocabulary.cuts(codes, inside))
     places = cuts.tolist()
     return [text[a:b] for a, b in zip(places, places[1:])], cuts[:-1].astype(np.uint64)
 
