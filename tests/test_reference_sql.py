@@ -7,7 +7,7 @@ from oracle import differences, duck, rows_of_spark, rows_of_sql
 
 from trendwell.plans import backfill, context, feed, history, landing, log_reports
 from trendwell.plans.sql import load_sql
-from trendwell.streaming import ingest
+from trendwell.streaming import alerts, ingest
 
 JOBS = {
     "hashtag_summary": backfill.hashtag_batches,
@@ -65,6 +65,7 @@ JOBS = {
 STREAMS = {
     "ingested_trend_summaries": ingest.ingest_trend_topic,
     "ingested_people_summaries": ingest.ingest_people_topic,
+    "trend_alerts": alerts.trend_alerts,
 }
 
 

@@ -41,10 +41,14 @@ def replace_partitions(rows: DataFrame, path: str, partition_cols: list[str], to
         write_table(rows.where(F.lit(False)).drop(*partition_cols), f"{path}/{folder}")
 
 
-def read_if_stored(spark: SparkSession, path: str) -> DataFrame | None:
-    """The stored table at ``path``, or None before its first write."""
+def read_if_stored(spark: SparkSession, path: str, table: str | None = None) -> DataFrame | None:
+    """The stored table at ``path``, or None before its first write.
+
+    ``path`` may be a pattern for some partition folders of ``table``; their names give columns, too.
+    """
+    reader = spark.read if table is None else spark.read.option("basePath", table)
     try:
-        return spark.read.parquet(path)
+        return reader.parquet(path)
     except AnalysisException as missing:
         if missing.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise

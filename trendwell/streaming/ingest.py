@@ -29,7 +29,6 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from trendwell.functions import posts as P
 from trendwell.functions.stopwords import STOP_WORDS
@@ -75,6 +74,16 @@ class IngestFolders:
     def summaries(self) -> str:
         return f"{self.root}/summaries"
 
+    @property
+    def leaders(self) -> str:
+        """The leading terms at every batch time."""
+        return f"{self.root}/leaders"
+
+    @property
+    def alerts(self) -> str:
+        """Those leading terms that did not lead before."""
+        return f"{self.leaders}/entered=true"
+
     @property
     def merges(self) -> str:
         """List of days whose runs were merged into one."""
@@ -99,7 +108,8 @@ def decoded_stream(stream: DataFrame) -> DataFrame:
     )
 
 
-def _epoch_tag(epoch_id: int) -> str:
+def epoch_tag(epoch_id: int) -> str:
+    """The run that a micro-batch stores its rows under."""
     return f"e{epoch_id:012d}"
 
 
@@ -180,11 +190,8 @@ def _stage(rows: DataFrame, folders: IngestFolders, spans: dict[int, Span], tag:
 def _staged(spark: SparkSession, folders: IngestFolders, spans: dict[int, Span]) -> DataFrame | None:
     """What micro-batches staged for the batches within ``spans``."""
     wanted = ",".join(slot for s in spans.values() for slot in s.slots)
-    try:
-        stored = spark.read.option("basePath", folders.staged).parquet(f"{folders.staged}/slot={{{wanted}}}")
-    except AnalysisException as missing:
-        if missing.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise
+    stored = read_if_stored(spark, f"{folders.staged}/slot={{{wanted}}}", folders.staged)
+    if stored is None:
         return None
     low, high = min(s.first for s in spans.values()), max(s.last for s in spans.values())
     times = F.col("batch_ts").between(F.timestamp_seconds(F.lit(low)), F.timestamp_seconds(F.lit(high)))
@@ -198,16 +205,17 @@ def _epoch_handler(folders: IngestFolders, partials: Callable[[DataFrame], DataF
     micro-batch's run; readers take each batch's newest run.  Messages may so arrive in any
     order and at any time.  A redelivered message repeats its arrival time, hence it is
     looked for among the messages of the same times only.  Every write replaces what an earlier
-    attempt at the same micro-batch left.
+    attempt at the same micro-batch left.  Returns the micro-batch's last batch time in seconds, or None without messages.
     """
 
-    def handle(batch: DataFrame, epoch_id: int) -> None:
-        spark, tag = batch.sparkSession, _epoch_tag(epoch_id)
+    def handle(batch: DataFrame, epoch_id: int) -> int | None:
+        spark, tag = batch.sparkSession, epoch_tag(epoch_id)
         batch = batch.dropDuplicates(["seq"]).persist()
         try:
             spans = _spans(batch)
             if not spans:
-                return
+                return None
+            last = max(s.last for s in spans.values())
             prior = _staged(spark, folders, spans)
             new = batch
             if prior is not None:
@@ -217,18 +225,21 @@ def _epoch_handler(folders: IngestFolders, partials: Callable[[DataFrame], DataF
             _stage(partials(new).unionByName(_rows(new.select("seq", "batch_ts"), SEEN)), folders, spans, tag)
             staged = _staged(spark, folders, spans)
             if staged is None:
-                return
+                return last
             staged = staged.where((F.col("summary") != SEEN) & (F.col("run") <= tag))
             touched = staged.where(F.col("run") == tag).select("summary", "batch_ts").distinct()
             merged = staged.join(touched, ["summary", "batch_ts"], "left_semi").select(*ROW_COLUMNS)
             parts = [_rows(finish(merged.where(F.col("summary") == name)), name) for name, finish in finishers.items()]
             _write(reduce(DataFrame.unionByName, parts), folders.summaries, tag)
+            return last
         finally:
             batch.unpersist()
 
     return handle
 
 
+TREND_SUMMARIES = ("hashtag", "keyword")
+
 # The two topics ---------------------------------------------------------------------------------
 
 
@@ -259,7 +270,7 @@ def trend_consumer(folders: IngestFolders, k: int | None = 50, stop_words: Itera
     def capped(staged: DataFrame) -> DataFrame:
         return _sum_then_cap([F.col("total").desc(), F.col("term").asc()], k)(staged)
 
-    finishers = {"hashtag": capped, "keyword": capped}
+    finishers = dict.fromkeys(TREND_SUMMARIES, capped)
     return _epoch_handler(folders, partials, finishers)
 
 
