@@ -79,6 +79,12 @@ def test_words_of_one_event_share_a_theme(spark, scratch):
     rows = themes.theme_shares(spark.createDataFrame(texts, "seq bigint, hour_start timestamp, text string"), scratch, themes=2).collect()
     top = {r["hour_start"].hour: set(r["words"][:3]) for r in rows if r["share"] > 0.6}
     assert sorted(map(sorted, top.values())) == [["flood", "rain", "storm"], ["goal", "match", "stadium"]]
+    # posts without a recurring word keep their part of the hour
+    texts += [(200 + i, at("2026-03-02", "10:00:00"), f"rare{i}") for i in range(100)]
+    rows = themes.theme_shares(spark.createDataFrame(texts, "seq bigint, hour_start timestamp, text string"), f"{scratch}/rare", themes=2).collect()
+    first = [r for r in rows if r["hour_start"].hour == 10]
+    assert abs(sum(r["share"] for r in first) - 1) < 1e-6
+    assert [round(r["share"], 6) for r in first if r["theme"] is None] == [0.5]
     empty = spark.createDataFrame([], "seq bigint, hour_start timestamp, text string")
     assert themes.theme_shares(empty, f"{scratch}/none").count() == 0
 
