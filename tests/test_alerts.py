@@ -54,3 +54,13 @@ def test_an_empty_topic_raises_no_alert(spark, scratch):
     folders = ingest.IngestFolders(scratch)
     alerts.alert_rest(spark, folders)
     assert alerts.stored_alerts(spark, folders).count() == 0
+
+
+def test_each_hour_is_ranked_in_a_task_of_its_own(spark):
+    # made-up counts of two summaries over five hours
+    rows = spark.range(300).selectExpr("if(id % 2 = 0, 'hashtag', 'keyword') summary", "concat('t', id % 7) term",
+                                       "timestamp_seconds(1500000000 + 60 * id) batch_ts", "id total")
+    held = spark.createDataFrame([], "summary string, term string, batch_ts timestamp")
+    plan = alerts.leading_terms(rows, held)._jdf.queryExecution().optimizedPlan().toString()
+    hours = rows.select("summary", F.date_trunc("hour", "batch_ts")).distinct().count()
+    assert hours == 12 and any("RepartitionByExpression [summary" in line and line.rstrip().endswith(f", {hours}") for line in plan.splitlines())

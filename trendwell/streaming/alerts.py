@@ -45,15 +45,17 @@ def leading_terms(rows: DataFrame, held: DataFrame, k: int = LEADERS, lookback:
     times = rows.select("summary", F.col("batch_ts").alias("t")).distinct().join(past, "summary", "left").where("past IS NULL OR t > past")
     earlier = F.lag("t").over(Window.partitionBy("summary").orderBy("t"))
     times = times.select("summary", "t", F.coalesce(earlier, "past").alias("before"), hour_start(F.col("t")).alias("hour"))
-    # a row counts at times of its own hour and of the hours that its reach touches
+    # a row counts at times of its own hour and of the hours that its reach touches; the rows are few but meet every
+    # batch time of an hour, so each hour gets a task of its own, whatever the rows' size
     until = F.timestamp_micros(F.unix_micros("batch_ts") + F.lit(lookback // timedelta(microseconds=1)))
     hours = F.sequence(hour_start(F.col("batch_ts")), hour_start(until), F.expr("INTERVAL 1 HOUR"))
     reach = rows.select("summary", "term", "batch_ts", "total", until.alias("until"), F.explode(hours).alias("hour"))
+    n_hours = rows.select("summary", hour_start(F.col("batch_ts"))).distinct().count()
     sums = (
-        reach.join(times, ["summary", "hour"]).where("t BETWEEN batch_ts AND until")
-        .groupBy("summary", "t", "before", "term").agg(F.sum("total").cast("bigint").alias("total"))
+        reach.repartition(max(1, n_hours), "summary", "hour").join(times, ["summary", "hour"]).where("t BETWEEN batch_ts AND until")
+        .groupBy("summary", "hour", "t", "before", "term").agg(F.sum("total").cast("bigint").alias("total"))
     )
-    top = top_k_per_group(sums, ["summary", "t"], [F.col("total").desc(), F.col("term").asc()], k, rank_col="rank")
+    top = top_k_per_group(sums, ["summary", "hour", "t"], [F.col("total").desc(), F.col("term").asc()], k, rank_col="rank")
     known = held.withColumnRenamed("batch_ts", "t")
     led = F.lag("t").over(Window.partitionBy("summary", "term").orderBy("t"))
     marked = top.unionByName(known, allowMissingColumns=True).withColumn("entered", F.coalesce(led != F.col("before"), F.lit(True)))
