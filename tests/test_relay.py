@@ -9,6 +9,7 @@ from fixtures import messages
 from pyspark.sql import functions as F
 
 from trendwell.plans import feed
+from trendwell.plans.feed import encode_delivery
 from trendwell.sources.tables import read_feed
 from trendwell.sources.topic import Topic, messages_of_records, records_of_messages
 from trendwell.streaming import ingest, relay
@@ -136,3 +137,10 @@ def test_relayed_json_is_laid_out_by_column_expressions(spark):
     expected = {"seq": 1, "text": text, "tags": [{"a": "x"}, None, {"a": text, "b": [1, None]}], "none": [], "empty": {}}
     assert value == json.dumps(expected, indent=6)
     assert "Python" not in encoded._jdf.queryExecution().toString()
+
+
+def test_encoding_names_each_text_once(spark, sf001):
+    feed = read_feed(spark, sf001)
+    plan = feed.select(encode_delivery(feed).alias("value"))._jdf.queryExecution().analyzed().toString()
+    texts = ["received_ts", "kind", "created_at", "text", "full_text", "lang", "screen_name", "name", "hashtag text", "mentioned screen_name", "url", "expanded_url"]
+    assert plan.count("to_json(") == len(texts)
