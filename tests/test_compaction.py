@@ -98,3 +98,13 @@ def test_a_micro_batch_opens_only_files_of_its_times(spark, people):
     assert {r["run"] for r in read.select("run").distinct().collect()} == {"e000000000000", "e000000000001"}
     scanned = read.select("_metadata.file_path").distinct().count()
     assert scanned < read_if_stored(spark, folders.staged).select("_metadata.file_path").distinct().count()
+
+
+def test_appends_are_landed_by_several_tasks(spark, scratch):
+    # made-up posts in two files
+    rows = [(i, f"{10 + i}:00:00", post("swamp", "ana")) for i in range(8)]
+    for part in (rows[::2], rows[1::2]):
+        messages(spark, part, topics=("people_in",)).coalesce(1).write.mode("append").parquet(f"{scratch}/stream_messages.parquet")
+    compaction.compact_summary_tables(spark, scratch, 2, f"{scratch}/work")
+    log = spark.read.parquet(f"{scratch}/work/log")
+    assert log.count() == 8 and log.select("_metadata.file_path").distinct().count() == 4

@@ -82,8 +82,15 @@ def replaced_files(spark: SparkSession, folders: IngestFolders) -> DataFrame:
 def compact_summary_tables(spark: SparkSession, root: str, appends: int = 3, work_dir: str | None = None) -> DataFrame:
     """Ingest both topics of the log in ``root`` in several appends, then merge the files of all closed days."""
     work = work_dir or fresh_folder(spark, "compaction")
-    read_messages(spark, root).repartitionByRange(appends, "arrival_ts").write.parquet(f"{work}/log")
+    log = read_messages(spark, root)
+    arrived = F.unix_micros("arrival_ts")
+    shares = [i / appends for i in range(1, appends)]
+    edges = log.agg(F.percentile_approx(arrived, shares)).first()[0] if shares else None
+    part = sum((F.coalesce(arrived > edge, F.lit(False)).cast("int") for edge in edges or []), F.lit(0))
     trends, people = IngestFolders(f"{work}/trends"), IngestFolders(f"{work}/people")
-    ingest.ingest_trend(spark, Topic("trends_in", path=f"{work}/log"), trends, max_files_per_trigger=1)
-    ingest.ingest_people(spark, Topic("people_in", path=f"{work}/log"), people, max_files_per_trigger=1)
+    for i in range(appends):
+        # every task lands a file of its own, and both consumers take what is new
+        log.where(part == i).write.mode("append").parquet(f"{work}/log")
+        ingest.ingest_trend(spark, Topic("trends_in", path=f"{work}/log"), trends)
+        ingest.ingest_people(spark, Topic("people_in", path=f"{work}/log"), people)
     return compact(spark, [trends, people])
