@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trendwell.plans import backfill
 from trendwell.sources.tables import read_messages
-from trendwell.sources.topic import Topic
+from trendwell.sources.topic import Topic, read_topic_stream
 from trendwell.streaming import ingest
 
 
@@ -147,3 +147,13 @@ def test_event_time_windows_close_behind_the_watermark(spark, scratch):
     # the 10:41 post moves the watermark to 10:31: windows up to 10:30 close, the late 10:05 post is dropped,
     # and the 10:40 window stays open when the input ends
     assert got == [("10:00", "Alpha", 2), ("10:10", "Bravo", 1), ("10:20", "Alpha", 1)]
+
+
+def test_many_small_files_are_one_micro_batch(spark, scratch):
+    # made-up messages, one in each file
+    rows = spark.range(70).selectExpr("id seq", "'trends_in' topic", "timestamp_seconds(1500000000 + id) arrival_ts", "'{}' value")
+    rows.repartitionByRange(70, "seq").write.parquet(f"{scratch}/log")
+    taken = []
+    stream = read_topic_stream(spark, Topic("trends_in", path=f"{scratch}/log")).writeStream.option("checkpointLocation", f"{scratch}/state")
+    stream.foreachBatch(lambda batch, _: taken.append(batch.count())).trigger(availableNow=True).start().awaitTermination()
+    assert taken == [70]
