@@ -320,3 +320,13 @@ def test_good_documents_not_trained_on_are_kept(spark, sf001):
     judged = perplexity.judge_perplexity(docs, good.where("known")).join(good.where("NOT known"), "doc_id")
     shares = {r.lang: r.kept for r in judged.groupBy("lang").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
     assert len(shares) == 4 and min(shares.values()) >= 0.9
+
+
+def test_passages_with_every_eighth_word_replaced(spark):
+    rng = random.Random(8)
+    texts = []
+    for _ in range(40):
+        passage = _text(rng, 60)
+        changed = " ".join("new" if i % 8 == 4 else w for i, w in enumerate(passage.split()))
+        texts += [f"{_text(rng, 100)} {passage} {_text(rng, 100)}", f"{_text(rng, 100)} {changed} {_text(rng, 100)}"]
+    assert len({s[0] for s in _spans(spark, texts)}) >= 36

@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 from trendwell.llm.work import broadcast_if_small, list_column, read_table, runs_by_length, staged
 
 SEED_WORDS = 5
-WINDOW = 12
+WINDOW = 6
 GAP_COST = 0.05
 MARGIN = 64
 MAX_GAP = 2 * MARGIN
